@@ -4,6 +4,8 @@ A *month index* counts months from January of year 0, so month arithmetic is int
 needs neither dates nor a time zone.
 """
 
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,3 +47,15 @@ def is_calendar_month(month: ColumnOrName) -> Column:
 def tidy_month(month: ColumnOrName) -> Column:
     """Strip outer spaces and the one ``.0`` that spreadsheets append to numbers."""
     return F.regexp_replace(F.trim(month), r"\.0\z", "")
+
+
+def tidies_to_month_in(month: ColumnOrName, years: range) -> Column:
+    """Whether ``tidy_month`` makes text a calendar month of ``years``; null for null.
+
+    It takes one match on the raw text, because Spark repeats the tidying for every use in a filter.
+    """
+    decades = (
+        f"{decade:03d}[{''.join(str(year % 10) for year in within)}]"
+        for decade, within in groupby(years, lambda year: year // 10)
+    )
+    return as_column(month).rlike(rf"\A *(?:{'|'.join(decades)})(?:0[1-9]|1[0-2])(?:\.0)? *\z")

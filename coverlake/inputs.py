@@ -1,11 +1,13 @@
-"""The inputs that many queries share, derived from an export folder."""
+"""The inputs that many queries share, derived from an export folder or read from a lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlake.operators.merge import upsert
 from coverlake.operators.routing import route_periods, silver_periods
 from coverlake.operators.versions import current_versions
+from coverlake.schema import DETAIL_COLUMNS, KEY
 from coverlake.sources.export import Export, read_export, read_next_export
+from coverlake.sources.lake import Dataset, Lake
 from coverlake.sources.scratch import materialise
 
 REPORTED_COLUMNS = ("so_so_bhxh", "ma_don_vi", "tu_thang", "den_thang", "muc_luong")
@@ -16,6 +18,13 @@ def read_periods(spark: SparkSession, export_dir: str) -> DataFrame:
     return silver_periods(read_export(spark, export_dir))
 
 
+def read_lake_periods(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The Silver periods of a built lake, ready for any report: ids that are text become numbers."""
+    periods = Lake(spark, lake_dir).live(Dataset.SILVER_DETAIL)
+    ids = [name for name, declared in DETAIL_COLUMNS.items() if declared == KEY]
+    return periods.withColumns({name: F.col(name).try_cast("bigint") for name in ids})
+
+
 def read_routed(spark: SparkSession, export_dir: str) -> DataFrame:
     """All periods of the full export, cleaned, each with its quarantine reason or none."""
     master, detail = read_export(spark, export_dir)

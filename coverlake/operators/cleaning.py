@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.columns import all_true
 from coverlake.functions.money import SALARY
-from coverlake.functions.months import is_calendar_month, tidy_month
+from coverlake.functions.months import tidies_to_month_in, tidy_month
 from coverlake.functions.parsing import (
     UNSIGNED_FORM,
     declared_number,
@@ -23,18 +23,18 @@ VALUE_FLAGS = (*MONTH_FLAGS, "valid_muc_luong")
 
 def clean_months(detail: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
     """Tidy both months of each period and add ``MONTH_FLAGS``, which are null for a null month."""
-
-    def is_valid(month: str) -> Column:
-        return F.col(month).between(f"{FIRST_YEAR}01", f"{last_year}12") & is_calendar_month(month)
-
-    tidied = detail.withColumns({month: tidy_month(month) for month in ("tu_thang", "den_thang")})
-    return tidied.withColumns(
+    if not FIRST_YEAR <= last_year <= 9999:
+        raise ValueError(f"the last year must lie between {FIRST_YEAR} and 9999")
+    years = range(FIRST_YEAR, last_year + 1)
+    tidied = detail.withColumns(
         {
-            "valid_tu_thang": is_valid("tu_thang"),
-            "valid_den_thang": is_valid("den_thang"),
-            "valid_period_range": F.col("tu_thang") <= F.col("den_thang"),
+            "valid_tu_thang": tidies_to_month_in("tu_thang", years),
+            "valid_den_thang": tidies_to_month_in("den_thang", years),
+            "tu_thang": tidy_month("tu_thang"),
+            "den_thang": tidy_month("den_thang"),
         }
     )
+    return tidied.withColumn("valid_period_range", F.col("tu_thang") <= F.col("den_thang"))
 
 
 def clean_salary(detail: DataFrame) -> DataFrame:
@@ -65,8 +65,8 @@ def has_valid_values() -> Column:
 
 
 def normalise_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Strip the given text columns and turn their blanks and "no value" words into null."""
-    return rows.withColumns({name: normalise_null(name) for name in columns})
+    """Strip text ``columns`` and null their blanks and "no value" words, as ``nulled_values``."""
+    return _convert(rows, {name: normalise_null(name) for name in columns}, "nulled_values")
 
 
 def apply_declared_types(rows: DataFrame, declared: Mapping[str, Declared]) -> DataFrame:
@@ -78,6 +78,11 @@ def apply_declared_types(rows: DataFrame, declared: Mapping[str, Declared]) -> D
                 converted[name] = declared_number(name, number)
             case Time():
                 converted[name] = readable_time(name)
+    return _convert(rows, converted, "bad_values")
+
+
+def _convert(rows: DataFrame, converted: Mapping[str, Column], counter: str) -> DataFrame:
+    """Replace columns, and add a ``counter`` of each row's values that became null."""
     filled = F.expr(" + ".join(f"int(`{name}` IS NOT NULL)" for name in converted) or "0")
-    typed = rows.withColumns({**converted, "bad_values": filled})
-    return typed.withColumn("bad_values", F.col("bad_values") - filled)
+    replaced = rows.withColumns({**converted, counter: filled})
+    return replaced.withColumn(counter, F.col(counter) - filled)

@@ -15,6 +15,7 @@ from coverlake.inputs import read_periods, read_routed, read_updated_export, sto
 from coverlake.operators.calendar import month_dimension
 from coverlake.operators.cleaning import VALUE_FLAGS
 from coverlake.operators.joins import lookup, stack, stack_labelled
+from coverlake.operators.partitioning import spread
 from coverlake.operators.routing import silver_periods
 from coverlake.plans import bronze, deliveries, evidence, gold, run, silver, validate
 from coverlake.sources import csv_text
@@ -228,6 +229,15 @@ def lake_rebuild_overwrite(
     return lake.read(Dataset.GOLD_MONTHS).join(lake.read(Dataset.GOLD_REPORT), "thang_id", "left")
 
 
+def lake_incremental_run(
+    spark: SparkSession, export_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Build a lake, merge the next export into all its layers, and return that run's row counts."""
+    lake = open_lake(spark, lake_dir)
+    run.rebuild_lake(read_export(spark, export_dir), lake, stages=["bronze", "silver", "gold"])
+    return run_report(spark, run.apply_export(read_next_export(spark, export_dir), lake))
+
+
 def layer_evidence_samples(
     spark: SparkSession, export_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
@@ -284,9 +294,8 @@ def delivery_monthly_report(
 ) -> DataFrame:
     """Build and validate a lake from the accepted deliveries, and return its monthly report."""
     lake, received = open_lake(spark, lake_dir), read_deliveries(spark, export_dir)
-    run.run_stages(
-        lake, run.STAGES, lambda: deliveries.load_deliveries(received, lake, skip_repeats=True)
-    )
+    jobs = {"bronze": lambda: deliveries.load_deliveries(received, lake, skip_repeats=True)}
+    run.run_stages(lake, run.STAGES, jobs)
     return lake.read(Dataset.GOLD_REPORT)
 
 
@@ -298,4 +307,4 @@ def _with_silver(spark: SparkSession, export_dir: str, lake_dir: str | None) ->
 
 def _split_files(spark: SparkSession, export_dir: str, *kinds: str) -> DataFrame:
     files = deliveries.delivered_files(read_deliveries(spark, export_dir), *kinds)
-    return csv_text.split_files(files)
+    return csv_text.split_files(spread(files))

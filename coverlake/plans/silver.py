@@ -15,6 +15,7 @@ from coverlake.errors import CheckFailed
 from coverlake.operators.joins import lookup, stack
 from coverlake.operators.merge import soft_delete
 from coverlake.operators.ordering import latest_per_key
+from coverlake.operators.partitioning import spread
 from coverlake.operators.routing import route_periods
 from coverlake.operators.versions import current_versions
 from coverlake.plans.run_log import Metrics, logged_stage
@@ -34,7 +35,7 @@ def build_silver(bronze: Export, lake: Lake, last_year: int = LAST_YEAR) -> Metr
     """Replace Silver master, Silver detail and the quarantine by those of ``bronze``."""
     with logged_stage("SILVER") as metrics, lake.update() as update:
         master = update.write(Dataset.SILVER_MASTER, silver_master(bronze.master))
-        routed = _route(bronze.detail, master, last_year)
+        routed = _route(spread(bronze.detail), master, last_year)
         metrics.update(_stage_detail(update, routed, master, bronze))
     return metrics
 
@@ -45,35 +46,27 @@ def merge_into_silver(
     """Bring stored Silver in line with a ``bronze`` into which ``arrivals`` have been merged.
 
     The result equals a rebuild, but versions are ranked again only for the people whom the arrivals
-    touch, and only resent periods and those of a version that gained or lost its place are judged
-    again. All other rows are carried over as stored.
+    touch, and periods are judged again only for the versions that they touch. All other rows are
+    carried over as stored.
     """
     with logged_stage("SILVER") as metrics, lake.update() as update:
         stored = lake.silver()
-        # A resent version may now name another person, which touches its former one too.
-        former = lookup(stored.master, arrivals.master.select("id").distinct(), ["id"], "semi")
-        touched = stack(former.select("so_so_bhxh"), arrivals.master.select("so_so_bhxh"))
-        touched = materialise(touched.distinct(), "touched-people")
+        people = _touched_people(stored.master, arrivals.master)
 
-        def of_touched(versions: DataFrame, how: str = "semi") -> DataFrame:
-            return lookup(versions, touched, ["so_so_bhxh"], how)
+        def of_people(versions: DataFrame, how: str = "semi") -> DataFrame:
+            return lookup(versions, people, ["so_so_bhxh"], how)
 
         master = update.write(
             Dataset.SILVER_MASTER,
-            stack(of_touched(stored.master, "anti"), silver_master(of_touched(bronze.master))),
+            stack(of_people(stored.master, "anti"), silver_master(of_people(bronze.master))),
         )
-        versions = stack(of_touched(stored.master), of_touched(master))
-        versions = materialise(versions.selectExpr("id AS master_id").distinct(), "moved-versions")
-        resent = arrivals.detail.select("id").distinct()
-
-        def affected(detail: DataFrame, wanted: bool) -> DataFrame:
-            marked = lookup(detail, versions.selectExpr("*", "1 AS _moved"), ["master_id"], "left")
-            marked = lookup(marked, resent.selectExpr("*", "1 AS _resent"), ["id"], "left")
-            is_affected = F.coalesce("_moved", "_resent").isNotNull()
-            return marked.where(is_affected == wanted).drop("_moved", "_resent")
-
-        kept = affected(stack(stored.detail, lake.read(Dataset.QUARANTINE)), False)
-        judged = _route(affected(bronze.detail, True), master, last_year)
+        periods = stack(stored.detail, lake.read(Dataset.QUARANTINE))
+        ranked_again = of_people(stack(stored.master, master))
+        versions = _touched_versions(ranked_again, periods, arrivals.detail)
+
+        kept = lookup(periods, versions, ["master_id"], "anti")
+        listed = lookup(bronze.detail, versions, ["master_id"], "semi")
+        judged = _route(spread(listed), master, last_year)
         metrics.update(_stage_detail(update, stack(kept, judged), master, bronze))
     return metrics
 
@@ -87,7 +80,7 @@ def refresh_silver_softly(
     """
     with logged_stage("SILVER") as metrics, lake.update() as update:
         master = materialise(silver_master(bronze.master), "current-versions")
-        routed = _route(bronze.detail, master, last_year)
+        routed = _route(spread(bronze.detail), master, last_year)
         detail = update.write_split(routed, "layer", {**DETAIL_FOLDERS, "SILVER": None})["SILVER"]
 
         def refresh(folder: str, snapshot: DataFrame) -> list[int]:
@@ -111,13 +104,31 @@ def replay_quarantine(
     with logged_stage("REPLAY") as metrics, lake.update() as update:
         held = quarantine.groupBy("id").agg(F.min("quarantine_reason").alias("old_reason"))
         current = current_versions(bronze.master)
-        judged = _route(lookup(bronze.detail, held, ["id"]), current, last_year)
+        judged = _route(lookup(spread(bronze.detail), held, ["id"]), current, last_year)
         folders = {"SILVER": Dataset.RELEASED, "QUARANTINE": Dataset.STILL_HELD}
         written = update.write_split(judged, "layer", folders)
         metrics["RELEASED_ROWS"], metrics["HELD_ROWS"] = count_rows(*written.values())
     return metrics
 
 
+def _touched_people(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The people of the arriving versions, and those whose current version now names another."""
+    former = lookup(stored, arrivals.select("id").distinct(), ["id"], "semi")
+    people = former.select("so_so_bhxh").union(arrivals.select("so_so_bhxh"))
+    return materialise(people.distinct(), "touched-people")
+
+
+def _touched_versions(ranked_again: DataFrame, stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The versions that may have gained or lost their place, or that gain or lose a period."""
+    former = lookup(stored, arrivals.select("id").distinct(), ["id"], "semi")
+    versions = stack(
+        ranked_again.selectExpr("id AS master_id"),
+        former.select("master_id"),
+        arrivals.select("master_id"),
+    )
+    return materialise(versions.distinct(), "touched-versions")
+
+
 def _route(detail: DataFrame, current: DataFrame, last_year: int) -> DataFrame:
     """Route periods. Should two people's versions share an id, only one of them gets its periods."""
     keys = current.select("id", "nld_id", "so_so_bhxh")

@@ -5,12 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from coverlake.inputs import read_periods, read_routed
 from coverlake.operators import cleaning
 from coverlake.operators.joins import stack_labelled
+from coverlake.operators.partitioning import spread
 from coverlake.operators.routing import attach_master, silver_periods
 from coverlake.operators.versions import current_versions
 from coverlake.quality import columns, history, keys, reconciliation, rejections
-from coverlake.schema import DECLARED_COLUMNS, LAST_YEAR, MASTER_COLUMNS
+from coverlake.schema import DECLARED_COLUMNS, DETAIL_COLUMNS, LAST_YEAR, MASTER_COLUMNS
 from coverlake.sources.export import read_detail, read_export, read_master
 
+HAND_TYPED = ("ma_don_vi", "ten_don_vi", "chuc_danh_cv", "noi_lam_viec", "noi_dung", "ghi_chu")
+
 
 def period_cleaning(spark: SparkSession, export_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """The cleaned months of every period, with flags for what is still invalid."""
@@ -29,6 +32,22 @@ def typed_master(spark: SparkSession, export_dir: str) -> DataFrame:
     return cleaning.apply_declared_types(read_master(spark, export_dir), MASTER_COLUMNS)
 
 
+def typed_detail(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The detail table in its declared types, with a count of the values that did not convert."""
+    return cleaning.apply_declared_types(spread(read_detail(spark, export_dir)), DETAIL_COLUMNS)
+
+
+def null_normalisation(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The hand-typed text of every period, stripped, with blanks and "no value" words as null."""
+    typed_in = read_detail(spark, export_dir).select("id", *HAND_TYPED)
+    return cleaning.normalise_nulls(typed_in, HAND_TYPED)
+
+
+def constraint_report(spark: SparkSession, export_dir: str) -> DataFrame:
+    """How many rows break each primary key, not-null rule and link that the source declares."""
+    return keys.constraint_violations(read_export(spark, export_dir))
+
+
 def current_detail_selection(spark: SparkSession, export_dir: str) -> DataFrame:
     """The periods of each person's current version, unchecked and uncleaned."""
     master, detail = read_export(spark, export_dir)

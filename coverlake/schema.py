@@ -198,6 +198,12 @@ DETAIL_COLUMNS: dict[str, Declared] = {
 
 DECLARED_COLUMNS = {"master": MASTER_COLUMNS, "detail": DETAIL_COLUMNS}
 
+# Columns that the source declares to be never null.
+NOT_NULL_COLUMNS = {
+    "master": ("id", "nld_id", "created_at"),
+    "detail": ("id", "master_id", "nld_id", "created_at"),
+}
+
 # Columns without which a file is refused.
 REQUIRED_COLUMNS = {
     "master": ("id", "nld_id", "created_at"),

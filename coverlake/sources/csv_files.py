@@ -1,29 +1,52 @@
 """CSV exports as files, read and written without changing a value."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-# The dialect of the exports: a header, quotes doubled inside quoted fields, nothing trimmed.
-DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-# A ragged record, a stray quote or a part file with another header fails the read.
-STRICT = {
-    "multiLine": True,
-    "mode": "FAILFAST",
-    "unescapedQuoteHandling": "RAISE_ERROR",
-    "enforceSchema": False,
-}
-
-
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file, or a folder of them, with one text column per header name, in lower case."""
-    rows = spark.read.options(**DIALECT, **STRICT).csv(path)
+from coverlake.actions import side_by_side
+from coverlake.sources.csv_splits import read_record_texts
+
+# The dialect of the exports: quotes are doubled inside quoted fields, and nothing is trimmed.
+DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A ragged record or a stray quote fails the read.
+STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+
+# Spark reads a file with multi-line records in one task. Larger files than this are read in splits.
+MAX_WHOLE_FILE_BYTES = 128 * 1024 * 1024
+
+
+def read_text_csv(
+    spark: SparkSession, path: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
+    """A CSV file, or a folder of parts, with one text column per header name, in lower case.
+
+    Only empty fields become null. Every part must have the same header.
+    """
+    reader = spark.read.options(**DIALECT, **STRICT)
+    files = spark.read.format("binaryFile").load(path)
+    rows, (largest,) = side_by_side(
+        spark,
+        lambda: reader.csv(path, header=True, multiLine=True, enforceSchema=False),
+        files.agg(F.max("length")).first,
+    )
+    if largest and largest > max_whole_file_bytes:
+        rows = _parse(read_record_texts(spark, path), rows.schema)
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
 def write_text_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files that ``read_text_csv`` reads back exactly."""
-    rows.write.options(**DIALECT).csv(path)
+    rows.write.options(**DIALECT).csv(path, header=True)
+
+
+def _parse(records: DataFrame, schema: StructType) -> DataFrame:
+    """The fields of the data records, after checking that each header is that of ``schema``."""
+    fields = F.from_csv("text", schema.toDDL(), {**DIALECT, **STRICT})
+    header = F.struct(*(F.lit(name).alias(name) for name in schema.names))
+    is_data = (
+        F.when(~F.col("is_first"), True)
+        .when(fields == header, False)
+        .otherwise(F.raise_error(F.concat(F.lit("a part has another header: "), "text")))
+    )
+    return records.where(is_data).select(fields.alias("fields")).select("fields.*")

@@ -1,6 +1,8 @@
 """Folder operations on whatever file system Spark is configured for."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -8,6 +10,12 @@ def join_path(root: str, *parts: str) -> str:
     return "/".join([str(root).rstrip("/"), *parts])
 
 
+def input_sizes(rows: DataFrame) -> list[int]:
+    """The size in bytes of each file that ``rows`` are read from."""
+    paths = map(unquote, rows.inputFiles())
+    return [Storage(rows.sparkSession, path).size(path) for path in paths]
+
+
 class Storage:
     """The Hadoop file system that holds ``root``."""
 
@@ -19,6 +27,9 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._fs.getFileStatus(self._path(path)).getLen()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
