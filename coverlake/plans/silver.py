@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from coverlake.actions import count_rows, side_by_side
 from coverlake.errors import CheckFailed
+from coverlake.operators.checks import require_columns
 from coverlake.operators.joins import lookup, stack
 from coverlake.operators.merge import soft_delete
 from coverlake.operators.ordering import latest_per_key
@@ -19,7 +20,7 @@ from coverlake.operators.partitioning import spread
 from coverlake.operators.routing import route_periods
 from coverlake.operators.versions import current_versions
 from coverlake.plans.run_log import Metrics, logged_stage
-from coverlake.schema import LAST_YEAR
+from coverlake.schema import LAST_YEAR, REPORTING_COLUMNS
 from coverlake.sources.export import Export
 from coverlake.sources.lake import Dataset, Lake, Update
 from coverlake.sources.scratch import materialise
@@ -34,6 +35,8 @@ def silver_master(master: DataFrame) -> DataFrame:
 def build_silver(bronze: Export, lake: Lake, last_year: int = LAST_YEAR) -> Metrics:
     """Replace Silver master, Silver detail and the quarantine by those of ``bronze``."""
     with logged_stage("SILVER") as metrics, lake.update() as update:
+        for kind, rows in bronze.tables().items():
+            require_columns(rows, REPORTING_COLUMNS[kind], f"Bronze {kind}")
         master = update.write(Dataset.SILVER_MASTER, silver_master(bronze.master))
         routed = _route(spread(bronze.detail), master, last_year)
         metrics.update(_stage_detail(update, routed, master, bronze))

@@ -209,3 +209,6 @@ REQUIRED_COLUMNS = {
     "master": ("id", "nld_id", "created_at"),
     "detail": ("id", "master_id", "nld_id", "tu_thang", "den_thang", "created_at"),
 }
+
+# Further columns that Bronze can do without, but Silver and Gold cannot.
+REPORTING_COLUMNS = {"master": ("so_so_bhxh",), "detail": ("ma_don_vi", "muc_luong")}

@@ -24,13 +24,14 @@ def read_text_csv(
     Only empty fields become null. Every part must have the same header.
     """
     reader = spark.read.options(**DIALECT, **STRICT)
-    files = spark.read.format("binaryFile").load(path)
-    rows, (largest,) = side_by_side(
+    rows, (largest,), first_line = side_by_side(
         spark,
         lambda: reader.csv(path, header=True, multiLine=True, enforceSchema=False),
-        files.agg(F.max("length")).first,
+        spark.read.format("binaryFile").load(path).agg(F.max("length")).first,
+        spark.read.text(path, lineSep="\n").first,
     )
-    if largest and largest > max_whole_file_bytes:
+    # In a file with CRLF line ends, Spark's reader would also turn those inside fields into LF.
+    if first_line and (largest > max_whole_file_bytes or first_line.value.endswith("\r")):
         rows = _parse(read_record_texts(spark, path), rows.schema)
     return rows.toDF(*(name.lower() for name in rows.columns))
 

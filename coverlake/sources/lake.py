@@ -70,7 +70,13 @@ class Lake:
         return self.spark.read.parquet(self.path(folder))
 
     def bronze(self) -> Export:
-        return Export(self.read(Dataset.BRONZE_MASTER), self.read(Dataset.BRONZE_DETAIL))
+        """Bronze with all its columns, of which each batch of a streamed load may add some."""
+
+        def read(folder: str) -> DataFrame:
+            is_streamed = self.exists(f"{folder}/batch_id=0")
+            return self.spark.read.parquet(self.path(folder), mergeSchema=is_streamed)
+
+        return Export(read(Dataset.BRONZE_MASTER), read(Dataset.BRONZE_DETAIL))
 
     def silver(self) -> Export:
         """The live rows of Silver, which leaves out those marked as deleted."""

@@ -6,11 +6,13 @@ stands for the text of another file.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 PACKAGE = Path(__file__).parent
 
 
+@cache
 def sql_files(*roots: Path) -> dict[str, Path]:
     """The library's SQL files, and those under ``roots``, by name."""
     return {path.stem: path for root in (PACKAGE, *roots) for path in root.rglob("*.sql")}
@@ -18,10 +20,9 @@ def sql_files(*roots: Path) -> dict[str, Path]:
 
 def load_sql(name: str, *roots: Path) -> str:
     """The statement ``name`` with all the parts that it refers to filled in."""
-    files = sql_files(*roots)
+    return fill_in(sql_files(*roots)[name].read_text(encoding="utf-8").strip(), *roots)
 
-    def text_of(part: str) -> str:
-        text = files[part].read_text(encoding="utf-8").strip()
-        return re.sub(r"\{\{(\w+)\}\}", lambda match: text_of(match[1]), text)
 
-    return text_of(name)
+def fill_in(statement: str, *roots: Path) -> str:
+    """Replace each ``{{name}}`` in a statement by that file's text."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: load_sql(match[1], *roots), statement)

@@ -33,6 +33,10 @@ def merge_versions(lake: Lake, versions: DataFrame, buckets: int = BUCKETS) -> N
     bucket = F.pmod(F.xxhash64("so_so_bhxh"), F.lit(buckets)).cast("int")
     candidates = versions.withColumn(column, bucket)
     touched = candidates.agg(F.collect_set(column)).first()[0]
+    if not touched:
+        if not names:
+            lake.replace(f"{Dataset.SILVER_MASTER}/{column}=0", silver_master(versions))
+        return
     if names:
         stored = lake.read(Dataset.SILVER_MASTER).where(F.col(column).isin(touched))
         candidates = stack(stored, candidates)

@@ -2,13 +2,18 @@
 
 import math
 import os
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coverlake.schema import DECLARED_COLUMNS, KEY
 from coverlake.sources.export import Export
@@ -80,6 +85,17 @@ def export_of(spark: SparkSession, versions: list[dict], periods: list[dict]) ->
     return Export(frame(spark, "master", versions), frame(spark, "detail", periods))
 
 
+def evaluate(spark: SparkSession, expression: Callable[[str], Column], texts: Iterable) -> list:
+    """What ``expression`` makes of each text, in order."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+    return rows.select(expression("text")).toArrow().column(0).to_pylist()
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows that fail in the task that reads them, as a lost disk would."""
+    return rows.where(F.assert_true(F.col("id").isNull(), "made-up outage").isNull())
+
+
 def write_export(folder: Path, **tables: list[dict]) -> str:
     """An export folder with the given rows and all declared columns. Other tables are empty."""
     for name in TABLES:
@@ -88,6 +104,51 @@ def write_export(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_csv_export(folder: Path, master_csv: str, detail_csv: str, prefix: str = "raw") -> str:
+    (folder / f"{prefix}_master.csv").write_bytes(master_csv.encode())
+    (folder / f"{prefix}_detail.csv").write_bytes(detail_csv.encode())
+    return str(folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def files_in(folder: str) -> dict[Path, int]:
+    """Every file under a local folder with the time it was written, to tell if any has changed."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def run_selected(
+    request: pytest.FixtureRequest, compute: Callable[..., DataFrame]
+) -> Iterator[dict[str, Future]]:
+    """Start ``compute`` on the parameters of every selected test that uses the calling fixture.
+
+    Tiny jobs keep one core busy, so running several at once makes the suite a few times faster.
+    """
+    tests = [
+        test
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
+
+    def result_of(test: pytest.Function) -> pa.Table:
+        return compute(**test.callspec.params).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {test.nodeid: pool.submit(result_of, test) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
 def run_sql(statement: str, export_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
