@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverlake.operators.partitioning import hot_keys, will_be_broadcast
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``table`` to ``rows`` on equally named ``keys``, where null matches null.
@@ -23,6 +25,35 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``lookup`` for the stored tables, in which very many rows may be copies of one.
+
+    Adaptive execution judges a partition by its compressed size, and copies compress to almost
+    nothing. So hot keys are found first. Their rows get the number of their input partition as a
+    salt, which a repeated task gets again, and their few ``table`` rows are repeated for every salt.
+    """
+    hot = [] if will_be_broadcast(table) else hot_keys(rows, key)
+    if not hot:
+        return lookup(rows, table, [key], how)
+
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col(key).isin(hot) | (F.col(key).isNull() & F.lit(None in hot))
+    ways = F.when(is_hot, salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return lookup(salted, repeated, [key, "_salt"], how).drop("_salt")
+
+
+def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs among ``others``."""
+    return salted_lookup(rows, others.select(key).distinct(), key, "semi")
+
+
+def with_key_not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` does not occur among ``others``."""
+    return salted_lookup(rows, others.select(key).distinct(), key, "anti")
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames by column name, with null where a frame lacks a column."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.columns import ColumnOrName, as_column
 from coverlake.operators.joins import lookup
+from coverlake.operators.partitioning import HOT_ROWS
 from coverlake.sources.scratch import materialise
 
-# Groups with more rows than this are cut into slices that are ordered by separate tasks.
-TASK_ROWS = 50_000
-
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
@@ -37,12 +35,13 @@ def with_neighbours(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     carry: Sequence[str],
-    task_rows: int = TASK_ROWS,
+    task_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Add each row's ``position`` in its group and its ``previous`` and ``following`` rows.
 
     The neighbours are structs of the ``carry`` columns, null at the ends of a group. ``order`` must
-    tell all rows of a group apart.
+    tell all rows of a group apart. Groups of more than ``task_rows`` are cut into slices that are
+    ordered by separate tasks.
     """
     rows = materialise(rows, "groups")
     hot_keys = rows.groupBy(*keys).count().where(F.col("count") > task_rows)

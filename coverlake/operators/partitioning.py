@@ -1,6 +1,7 @@
-"""Keeping every core busy when the input comes in only a few files."""
+"""Looking at an input before working on it: how large it is, and which of its keys are hot."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coverlake.sources.storage import input_sizes
 
@@ -9,6 +10,12 @@ MIN_TASK_BYTES = 128 * 1024
 # Spark's default size of a Parquet row group and of an input split.
 SPLIT_BYTES = 128 * 1024 * 1024
 
+# A key with more rows than this is hot: its rows are shared out over several tasks.
+HOT_ROWS = 20_000
+# Hot keys are looked for in this share of the rows, and only the hottest get special treatment.
+SAMPLED_SHARE = 0.01
+MAX_HOT_KEYS = 200
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores ahead of costly work on each, such as parsing or a wide write.
@@ -17,9 +24,25 @@ def spread(rows: DataFrame) -> DataFrame:
     the cores by itself, as any large table does, is returned as it is and never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not 0 < len(rows.inputFiles()) <= cores // 2:
+    sizes = input_sizes(rows, max_files=cores // 2)
+    if not sizes:
         return rows
-    sizes = input_sizes(rows)
     splits = sum(size // SPLIT_BYTES + 1 for size in sizes)
     tasks = min(cores, sum(sizes) // MIN_TASK_BYTES)
     return rows.repartition(tasks) if tasks >= 2 * splits else rows
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of ``key`` with the most rows, if any are hot.
+
+    The answer only decides where rows are processed, never what becomes of them.
+    """
+    counts = rows.select(key).sample(SAMPLED_SHARE, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") > HOT_ROWS * SAMPLED_SHARE)
+    return [row[key] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's broadcast limit."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.operators.cleaning import VALUE_FLAGS, clean_values, has_valid_values
-from coverlake.operators.joins import lookup
+from coverlake.operators.joins import salted_lookup
 from coverlake.operators.versions import current_versions
 from coverlake.schema import LAST_YEAR
 from coverlake.sources.export import Export
@@ -20,7 +20,7 @@ def attach_master(detail: DataFrame, versions: DataFrame, *extra: str) -> DataFr
     parents = versions.where("id IS NOT NULL").selectExpr(
         "id AS master_id", "so_so_bhxh", "nld_id AS master_nld_id", "true AS has_master", *extra
     )
-    attached = lookup(detail, parents, ["master_id"], "left")
+    attached = salted_lookup(detail, parents, "master_id", "left")
     return attached.withColumn("has_master", F.col("has_master").isNotNull())
 
 

@@ -8,7 +8,6 @@ from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coverlake.actions import summary_frame
 from coverlake.inputs import read_periods, read_routed, read_updated_export, store_periods

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from coverlake.actions import count_rows, side_by_side
 from coverlake.errors import CheckFailed
 from coverlake.operators.checks import require_columns
-from coverlake.operators.joins import lookup, stack
+from coverlake.operators.joins import salted_lookup, stack, with_key_in
 from coverlake.operators.merge import soft_delete
 from coverlake.operators.ordering import latest_per_key
 from coverlake.operators.partitioning import spread
@@ -57,7 +57,7 @@ def merge_into_silver(
         people = _touched_people(stored.master, arrivals.master)
 
         def of_people(versions: DataFrame, how: str = "semi") -> DataFrame:
-            return lookup(versions, people, ["so_so_bhxh"], how)
+            return salted_lookup(versions, people, "so_so_bhxh", how)
 
         master = update.write(
             Dataset.SILVER_MASTER,
@@ -67,8 +67,8 @@ def merge_into_silver(
         ranked_again = of_people(stack(stored.master, master))
         versions = _touched_versions(ranked_again, periods, arrivals.detail)
 
-        kept = lookup(periods, versions, ["master_id"], "anti")
-        listed = lookup(bronze.detail, versions, ["master_id"], "semi")
+        kept = salted_lookup(periods, versions, "master_id", "anti")
+        listed = salted_lookup(bronze.detail, versions, "master_id", "semi")
         judged = _route(spread(listed), master, last_year)
         metrics.update(_stage_detail(update, stack(kept, judged), master, bronze))
     return metrics
@@ -106,8 +106,8 @@ def replay_quarantine(
     """Judge the quarantined ids again by a newer ``bronze`` and store the released and held rows."""
     with logged_stage("REPLAY") as metrics, lake.update() as update:
         held = quarantine.groupBy("id").agg(F.min("quarantine_reason").alias("old_reason"))
-        current = current_versions(bronze.master)
-        judged = _route(lookup(spread(bronze.detail), held, ["id"]), current, last_year)
+        listed = salted_lookup(spread(bronze.detail), materialise(held, "held-ids"), "id")
+        judged = _route(listed, current_versions(bronze.master), last_year)
         folders = {"SILVER": Dataset.RELEASED, "QUARANTINE": Dataset.STILL_HELD}
         written = update.write_split(judged, "layer", folders)
         metrics["RELEASED_ROWS"], metrics["HELD_ROWS"] = count_rows(*written.values())
@@ -116,14 +116,14 @@ def replay_quarantine(
 
 def _touched_people(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The people of the arriving versions, and those whose current version now names another."""
-    former = lookup(stored, arrivals.select("id").distinct(), ["id"], "semi")
+    former = with_key_in(stored, arrivals, "id")
     people = former.select("so_so_bhxh").union(arrivals.select("so_so_bhxh"))
     return materialise(people.distinct(), "touched-people")
 
 
 def _touched_versions(ranked_again: DataFrame, stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The versions that may have gained or lost their place, or that gain or lose a period."""
-    former = lookup(stored, arrivals.select("id").distinct(), ["id"], "semi")
+    former = with_key_in(stored, arrivals, "id")
     versions = stack(
         ranked_again.selectExpr("id AS master_id"),
         former.select("master_id"),

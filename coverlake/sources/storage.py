@@ -10,10 +10,12 @@ def join_path(root: str, *parts: str) -> str:
     return "/".join([str(root).rstrip("/"), *parts])
 
 
-def input_sizes(rows: DataFrame) -> list[int]:
-    """The size in bytes of each file that ``rows`` are read from."""
-    paths = map(unquote, rows.inputFiles())
-    return [Storage(rows.sparkSession, path).size(path) for path in paths]
+def input_sizes(rows: DataFrame, max_files: int) -> list[int] | None:
+    """The bytes of each file that ``rows`` are read from, or ``None`` if there are too many."""
+    files = rows._jdf.inputFiles()
+    if len(files) > max_files:
+        return None
+    return [Storage(rows.sparkSession, path).size(path) for path in map(unquote, files)]
 
 
 class Storage:
