@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,7 +17,10 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     An error is raised only after all have ended, so the caller never cleans up under a running job.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]
 
 

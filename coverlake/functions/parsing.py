@@ -13,6 +13,7 @@ from coverlake.schema import Number
 TIME_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 NUMBER_FORM = r"\A-?[0-9]+(\.[0-9]+)?\z"
 UNSIGNED_FORM = r"\A[0-9]+(\.[0-9]+)?\z"
+PLAIN_FORM = r"\A[0-9]{1,%d}(\.[0-9]+)?\z"
 
 # What clerks type for "no value", in any case.
 NULL_WORDS = ("", "NULL", "N/A")
@@ -48,10 +49,19 @@ def declared_number(text: ColumnOrName, declared: Number) -> Column:
     return F.when(has_number_form(text, declared), value)
 
 
+def is_plain_number(text: ColumnOrName, declared: Number) -> Column:
+    """A quick test that most valid numbers pass: no sign or comma, and room to be rounded up."""
+    text, digits = as_column(text), declared.precision - declared.scale
+    is_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    return is_digit if digits == 1 else is_digit | text.rlike(PLAIN_FORM % (digits - 1))
+
+
 def normalise_null(text: ColumnOrName) -> Column:
     """Strip outer spaces and turn blanks and the words for "no value" into null."""
     trimmed = F.trim(text)
-    return F.when(~F.upper(trimmed).isin(*NULL_WORDS), trimmed)
+    # Changing case is slow, and most values are too long to be one of the words.
+    is_long = F.octet_length(trimmed) > max(map(len, NULL_WORDS))
+    return F.when(is_long | ~F.upper(trimmed).isin(*NULL_WORDS), trimmed)
 
 
 def fold_spelling(text: ColumnOrName) -> Column:

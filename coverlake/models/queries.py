@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlake.inputs import read_periods
-from coverlake.models import forecast, risks, salary, segments
+from coverlake.models import anomalies, forecast, risks, salary, segments
 from coverlake.reports.careers import summaries
 
 
@@ -14,7 +14,7 @@ def salary_model(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def salary_anomaly_scores(spark: SparkSession, export_dir: str) -> DataFrame:
     """How unusual each salary is, to find keying slips and under-reporting."""
-    return salary.anomaly_scores(read_periods(spark, export_dir))
+    return anomalies.anomaly_scores(read_periods(spark, export_dir))
 
 
 def error_flag_model(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -38,10 +38,9 @@ def bronze_gate_refusal(
     gates: bronze.Gates = STANDARD_GATES,
 ) -> DataFrame:
     """Try to load the export with all gates enforced, and report what each gate saw."""
+    export, lake = read_export(spark, export_dir), open_lake(spark, lake_dir)
     try:
-        counts = bronze.load_bronze(read_export(spark, export_dir), open_lake(spark, lake_dir), gates)
-        results = [bronze.GateResult(gate, count, count) for gate, count in counts.items()]
-        cause = None
+        results, cause = gates.judge(bronze.load_bronze(export, lake, gates)), None
     except bronze.LoadRefused as refusal:
         results, cause = refusal.results, refusal.cause
     rows = [

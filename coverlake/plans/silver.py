@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.actions import count_rows, side_by_side
-from coverlake.errors import CheckFailed
+from coverlake.errors import CheckFailed, LakeError
 from coverlake.operators.checks import require_columns
 from coverlake.operators.joins import salted_lookup, stack, with_key_in
 from coverlake.operators.merge import soft_delete
@@ -53,7 +53,9 @@ def merge_into_silver(
     carried over as stored.
     """
     with logged_stage("SILVER") as metrics, lake.update() as update:
-        stored = lake.silver()
+        stored = Export(lake.read(Dataset.SILVER_MASTER), lake.read(Dataset.SILVER_DETAIL))
+        if "is_deleted" in stored.master.columns:
+            raise LakeError("a merge would lose Silver's deleted rows; refresh it softly instead")
         people = _touched_people(stored.master, arrivals.master)
 
         def of_people(versions: DataFrame, how: str = "semi") -> DataFrame:

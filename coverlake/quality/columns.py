@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.functions.columns import total
-from coverlake.functions.parsing import declared_number, has_number_form, readable_time
+from coverlake.functions.parsing import (
+    declared_number,
+    has_number_form,
+    is_plain_number,
+    readable_time,
+)
 from coverlake.operators.joins import stack
 from coverlake.schema import Declared, Number, Text, Time
 
@@ -64,14 +69,13 @@ def _violation(declared: Declared | None) -> Column | None:
     """How a cell's ``value`` breaks its type, or ``None`` for a type that any value meets."""
     match declared:
         case Text(length=int(length)):
-            return F.when(F.length("value") > length, "TOO_LONG")
+            has_many_bytes = F.octet_length("value") > length
+            return F.when(has_many_bytes & (F.length("value") > length), "TOO_LONG")
         case Time():
             return F.when(readable_time("value").isNull(), "NOT_A_TIME")
         case Number():
-            # Single digits are most of the cells and fit every number, so they skip the parsing.
-            is_digit = F.expr("octet_length(value) = 1 AND value BETWEEN '0' AND '9'")
             return (
-                F.when(is_digit, None)
+                F.when(is_plain_number("value", declared), None)
                 .when(~has_number_form("value", declared), "NOT_A_NUMBER")
                 .when(declared_number("value", declared).isNull(), "TOO_LARGE")
             )

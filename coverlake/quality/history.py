@@ -1,6 +1,6 @@
 """What changes from one version of a person to the next, and what only old versions know."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.functions.months import month_text
@@ -46,28 +46,31 @@ def period_changes(export: Export, last_year: int = LAST_YEAR) -> DataFrame:
     history = version_history(export.master.where("so_so_bhxh IS NOT NULL"))
     periods = sound_periods(export.detail, history, "previous_id", "next_id", last_year=last_year)
     sides = periods.selectExpr(
+        "id",
         "tu_thang",
         "ma_don_vi",
         "so_so_bhxh",
-        "struct(id, den_thang, muc_luong) AS period",
-        "stack(2, true, master_id, previous_id, false, next_id, master_id)"
-        " AS (is_new, master_id, previous_id)",
+        "int(den_thang) AS den_thang",
+        "muc_luong",
+        "stack(2, 'new', master_id, previous_id, 'old', next_id, master_id)"
+        " AS (side, master_id, previous_id)",
     ).where("master_id IS NOT NULL AND previous_id IS NOT NULL")
 
-    def highest_id(side: Column) -> Column:
-        return F.max(F.when(side, F.col("period")))
-
-    identity = ["master_id", "tu_thang", "ma_don_vi", "so_so_bhxh", "previous_id"]
-    compared = sides.groupBy(*identity).agg(
-        highest_id(~F.col("is_new")).alias("old"), highest_id(F.col("is_new")).alias("new")
+    # With only numbers to keep, Spark aggregates in a hash table instead of sorting.
+    of_highest_id = (
+        F.expr(f"max_by({value}, if(side = '{side}', id, NULL)) AS {side}_{value}")
+        for value in ("den_thang", "muc_luong")
+        for side in ("old", "new")
     )
-    is_same = "old.den_thang <=> new.den_thang AND old.muc_luong <=> new.muc_luong"
+    identity = ["master_id", "tu_thang", "ma_don_vi", "so_so_bhxh", "previous_id"]
+    compared = sides.groupBy(*identity).agg(*of_highest_id)
+    is_same = "old_den_thang <=> new_den_thang AND old_muc_luong <=> new_muc_luong"
     return compared.where(f"NOT ({is_same})").selectExpr(
         *identity,
-        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
-        " AS change_type",
-        "old.den_thang AS old_den_thang",
-        "new.den_thang AS new_den_thang",
-        "old.muc_luong AS old_muc_luong",
-        "new.muc_luong AS new_muc_luong",
+        "CASE WHEN old_den_thang IS NULL THEN 'added' WHEN new_den_thang IS NULL THEN 'removed'"
+        " ELSE 'changed' END AS change_type",
+        "string(old_den_thang) AS old_den_thang",
+        "string(new_den_thang) AS new_den_thang",
+        "old_muc_luong",
+        "new_muc_luong",
     )

@@ -12,7 +12,7 @@ DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhi
 # A ragged record or a stray quote fails the read.
 STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 
-# Spark reads a file with multi-line records in one task. Larger files than this are read in splits.
+# Spark reads a file with multi-line records in one task. Up to this size that does no harm.
 MAX_WHOLE_FILE_BYTES = 128 * 1024 * 1024
 
 
@@ -24,14 +24,13 @@ def read_text_csv(
     Only empty fields become null. Every part must have the same header.
     """
     reader = spark.read.options(**DIALECT, **STRICT)
-    rows, (largest,), first_line = side_by_side(
+    rows, *reasons_to_split = side_by_side(
         spark,
         lambda: reader.csv(path, header=True, multiLine=True, enforceSchema=False),
-        spark.read.format("binaryFile").load(path).agg(F.max("length")).first,
-        spark.read.text(path, lineSep="\n").first,
+        lambda: _has_straggler(spark, path, max_whole_file_bytes),
+        lambda: _has_crlf_line_ends(spark, path),
     )
-    # In a file with CRLF line ends, Spark's reader would also turn those inside fields into LF.
-    if first_line and (largest > max_whole_file_bytes or first_line.value.endswith("\r")):
+    if any(reasons_to_split):
         rows = _parse(read_record_texts(spark, path), rows.schema)
     return rows.toDF(*(name.lower() for name in rows.columns))
 
@@ -41,6 +40,19 @@ def write_text_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT).csv(path, header=True)
 
 
+def _has_straggler(spark: SparkSession, path: str, max_bytes: int) -> bool:
+    """Whether some file is above ``max_bytes`` and also more than one core's share of all files."""
+    files = spark.read.format("binaryFile").load(path)
+    largest, in_all = files.agg(F.max("length"), F.sum("length")).first()
+    return bool(largest) and largest > max(max_bytes, in_all / spark.sparkContext.defaultParallelism)
+
+
+def _has_crlf_line_ends(spark: SparkSession, path: str) -> bool:
+    """In such a file, Spark's reader would also turn the CRLF inside a field into LF."""
+    first_line = spark.read.text(path, lineSep="\n").first()
+    return first_line is not None and first_line.value.endswith("\r")
+
+
 def _parse(records: DataFrame, schema: StructType) -> DataFrame:
     """The fields of the data records, after checking that each header is that of ``schema``."""
     fields = F.from_csv("text", schema.toDDL(), {**DIALECT, **STRICT})

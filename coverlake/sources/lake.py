@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverlake.errors import LakeBusy
 from coverlake.sources.export import Export
-from coverlake.sources.scratch import scratch_dir
+from coverlake.sources.scratch import scratch_dir, scratch_scope
 from coverlake.sources.storage import Storage, join_path
 
 LOCK = "_lock"
@@ -106,7 +106,7 @@ class Lake:
     @contextmanager
     def update(self) -> Iterator["Update"]:
         """Stage datasets in the block and publish all of them at its end, or none if it fails."""
-        with self.locked():
+        with self.locked(), scratch_scope(self.spark):
             update = Update(self, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
             try:
                 yield update

@@ -7,12 +7,17 @@ executor, later steps read only the columns they need, and the planner knows the
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlake.errors import LakeError
 from coverlake.sources.storage import Storage, join_path
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -26,12 +31,26 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """Make a new shared folder that lasts as long as the application."""
+    """Make a new shared folder that lasts as long as its ``scratch_scope`` or the application."""
     path = join_path(_shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
     Storage(spark, path).make_temporary_folder(path)
+    _scoped_folders.get([]).append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the block makes when it ends, so a long run gathers none."""
+    made: list[str] = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for path in made:
+            Storage(spark, path).remove_own(path)
+
+
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage."""
     spark = rows.sparkSession

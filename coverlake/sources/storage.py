@@ -64,7 +64,8 @@ class Storage:
             stream.close()
 
     def remove_own(self, path: str) -> None:
-        """Remove a lock file or staging folder that the calling run has made itself."""
+        """Remove a lock file, staging folder or scratch table that the calling run has made."""
+        self._fs.cancelDeleteOnExit(self._path(path))
         self._fs.delete(self._path(path), True)
 
     def make_temporary_folder(self, path: str) -> None:

@@ -103,6 +103,15 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_an_update_releases_its_own_scratch_tables_and_no_others(spark, lake):
+    earlier = materialise(spark.range(3), "earlier")
+    with lake.update() as update:
+        (own,) = side_by_side(spark, lambda: materialise(earlier, "own"))
+        update.write("a", own)
+    assert not any(Storage(spark, file).exists(file) for file in own.inputFiles())
+    assert [earlier.count()] == counts(lake, "a") == [3]
+
+
 def test_an_error_is_raised_only_after_all_actions_have_ended(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import PySparkException
 
-from coverlake.errors import CheckFailed, MissingColumns
+from coverlake.errors import CheckFailed, LakeError, MissingColumns
 from coverlake.inputs import read_routed, read_updated_export
 from coverlake.plans import silver
 from coverlake.quality.rejections import conservation
@@ -90,6 +90,8 @@ def test_soft_deletes_keep_their_first_time_and_can_be_revived(spark, lake):
             (3, True, datetime(2026, 11, 3)),
         ]
     assert [rows_of(live, "id") for live in lake.silver()] == [[(2,)], [(2,)]]
+    with pytest.raises(LakeError, match="deleted rows"):
+        silver.merge_into_silver(only(2), only(2), lake)
 
 
 @pytest.mark.parametrize(
