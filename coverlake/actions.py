@@ -28,7 +28,9 @@ def count_rows(*frames: DataFrame) -> list[int]:
     return side_by_side(frames[0].sparkSession, *(frame.count for frame in frames))
 
 
-def summary_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], columns: str) -> DataFrame:
+def summary_frame(
+    spark: SparkSession, rows: Sequence[Mapping[str, Any]], columns: str
+) -> DataFrame:
     """A job's summary rows as a DataFrame that needs no Python worker to be read."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{columns}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))

@@ -20,7 +20,7 @@ def read_periods(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def read_lake_periods(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The Silver periods of a built lake, ready for any report: ids that are text become numbers."""
+    """The Silver periods of a built lake, with ids as numbers so that any report can take them."""
     periods = Lake(spark, lake_dir).live(Dataset.SILVER_DETAIL)
     ids = [name for name, declared in DETAIL_COLUMNS.items() if declared == KEY]
     return periods.withColumns({name: F.col(name).try_cast("bigint") for name in ids})

@@ -43,7 +43,8 @@ def without_gaps(totals: DataFrame, last: Column) -> DataFrame:
     names = totals.drop("month").columns
     entries = F.collect_list(F.struct("month", F.struct(*names)))
     packed = totals.agg(
-        F.sequence(F.min("month"), last).alias("months"), F.map_from_entries(entries).alias("totals")
+        F.sequence(F.min("month"), last).alias("months"),
+        F.map_from_entries(entries).alias("totals"),
     )
     return packed.withColumn("month", F.explode("months")).selectExpr(
         "month", *(f"coalesce(totals[month].{name}, 0) AS {name}" for name in names)

@@ -30,7 +30,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner
 
     Adaptive execution judges a partition by its compressed size, and copies compress to almost
     nothing. So hot keys are found first. Their rows get the number of their input partition as a
-    salt, which a repeated task gets again, and their few ``table`` rows are repeated for every salt.
+    salt, which a repeated task gets again, and their few ``table`` rows are repeated per salt.
     """
     hot = [] if will_be_broadcast(table) else hot_keys(rows, key)
     if not hot:

@@ -54,13 +54,13 @@ def monthly_measures(periods: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def yearly_postings(periods: DataFrame) -> DataFrame:
-    """One row per year, ``employer`` and ``person``: the grain that every longer report rolls up."""
+    """One row per year, ``employer`` and ``person``: the grain that longer reports roll up."""
     months = F.bit_count("months")
     salary = F.col("muc_luong")
-    keys = ["report_year", F.col("ma_don_vi").alias("employer"), F.col("so_so_bhxh").alias("person")]
+    employer, person = F.col("ma_don_vi").alias("employer"), F.col("so_so_bhxh").alias("person")
     return (
         split_into_years(periods)
-        .groupBy(*keys)
+        .groupBy("report_year", employer, person)
         .agg(
             F.sum(salary * months).alias("payroll"),
             F.sum(F.when(salary > 0, months)).alias("paid"),

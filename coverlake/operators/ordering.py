@@ -95,7 +95,8 @@ def _neighbours_by_slice(
         F.lag("_last").over(in_turn).alias("_before"),
         F.lead("_first").over(in_turn).alias("_after"),
     )
-    return lookup(_neighbours_in_window(sliced, slice_keys, order, carry), seams, slice_keys).select(
+    within_slices = _neighbours_in_window(sliced, slice_keys, order, carry)
+    return lookup(within_slices, seams, slice_keys).select(
         *rows.columns,
         (F.col("position") + F.col("_rows_before")).alias("position"),
         F.coalesce("previous", "_before").alias("previous"),

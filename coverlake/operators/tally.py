@@ -50,7 +50,7 @@ def tally_by_month(
 def _weighted_masks(
     spans: DataFrame, by: Sequence[str], distinct: Mapping[str, Column], sums: Mapping[str, Column]
 ) -> DataFrame:
-    """Masks with one weight per measure: kind 0 carries the sums, kind n the nth count's members."""
+    """Masks with a weight per measure: kind 0 carries the sums, kind n the nth count's members."""
     values = spans.select(
         *by,
         "start",

@@ -25,7 +25,7 @@ def current_versions(master: DataFrame) -> DataFrame:
 
 
 def version_history(master: DataFrame) -> DataFrame:
-    """Each distinct version with its number, its neighbours and the time in which it was current."""
+    """Each distinct version with its number, its neighbours and the time when it was current."""
     versions = master.select(
         "id", "so_so_bhxh", "nld_id", readable_time("created_at").alias("valid_from")
     ).distinct()

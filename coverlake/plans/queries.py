@@ -102,7 +102,7 @@ def silver_soft_delete_refresh(
     """Build Silver, refresh it after the next export, and return its live and deleted rows."""
     lake = _with_silver(spark, export_dir, lake_dir)
     silver.refresh_silver_softly(read_updated_export(spark, export_dir), lake, run_time)
-    tables = {"master": lake.read(Dataset.SILVER_MASTER), "detail": lake.read(Dataset.SILVER_DETAIL)}
+    tables = lake.silver(with_deleted=True).tables()
     return stack_labelled("dataset", tables).select(
         "dataset", "id", "nld_id", "so_so_bhxh", "master_id", *VALUES, "is_deleted", "deleted_at"
     )

@@ -53,7 +53,7 @@ def merge_into_silver(
     carried over as stored.
     """
     with logged_stage("SILVER") as metrics, lake.update() as update:
-        stored = Export(lake.read(Dataset.SILVER_MASTER), lake.read(Dataset.SILVER_DETAIL))
+        stored = lake.silver(with_deleted=True)
         if "is_deleted" in stored.master.columns:
             raise LakeError("a merge would lose Silver's deleted rows; refresh it softly instead")
         people = _touched_people(stored.master, arrivals.master)
@@ -105,7 +105,7 @@ def refresh_silver_softly(
 def replay_quarantine(
     quarantine: DataFrame, bronze: Export, lake: Lake, last_year: int = LAST_YEAR
 ) -> Metrics:
-    """Judge the quarantined ids again by a newer ``bronze`` and store the released and held rows."""
+    """Judge the quarantined ids again by a newer ``bronze``; store the released and held rows."""
     with logged_stage("REPLAY") as metrics, lake.update() as update:
         held = quarantine.groupBy("id").agg(F.min("quarantine_reason").alias("old_reason"))
         listed = salted_lookup(spread(bronze.detail), materialise(held, "held-ids"), "id")
@@ -135,7 +135,7 @@ def _touched_versions(ranked_again: DataFrame, stored: DataFrame, arrivals: Data
 
 
 def _route(detail: DataFrame, current: DataFrame, last_year: int) -> DataFrame:
-    """Route periods. Should two people's versions share an id, only one of them gets its periods."""
+    """Route periods. Should two people's versions share an id, only one gets its periods."""
     keys = current.select("id", "nld_id", "so_so_bhxh")
     one_per_id = latest_per_key(keys, ["id"], ["so_so_bhxh"])
     return route_periods(detail, one_per_id, last_year=last_year)

@@ -16,7 +16,8 @@ def lost_months(export: Export, last_year: int = LAST_YEAR) -> DataFrame:
     """The people with months that a sound period of an old version covers but no current one."""
     master = export.master.where("so_so_bhxh IS NOT NULL")
     current = current_versions(master).selectExpr("so_so_bhxh", "id AS current_id")
-    versions = lookup(master.select("id", "nld_id", "so_so_bhxh").distinct(), current, ["so_so_bhxh"])
+    distinct = master.select("id", "nld_id", "so_so_bhxh").distinct()
+    versions = lookup(distinct, current, ["so_so_bhxh"])
     periods = sound_periods(export.detail, versions, "current_id", last_year=last_year)
 
     kept = F.when(F.col("master_id") == F.col("current_id"), F.col("months")).otherwise(0)

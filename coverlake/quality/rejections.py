@@ -45,13 +45,14 @@ def conservation(export: Export, routed: DataFrame) -> DataFrame:
     counts = dict.fromkeys(OUTCOMES, (0, 0)) | {name: (rows, ids) for name, rows, ids in counted}
     accounted = sum(rows for rows, _ in counts.values())
     if accounted != received:
-        raise CheckFailed(f"Silver and the quarantine hold {accounted} of {received} Bronze periods")
+        raise CheckFailed(f"Silver and quarantine hold {accounted} of {received} Bronze periods")
 
     summary = [
         {"outcome": name, "detail_rows": rows, "master_ids": ids}
         for name, (rows, ids) in counts.items()
     ]
-    outcomes = summary_frame(spark, summary, "outcome string, detail_rows bigint, master_ids bigint")
+    columns = "outcome string, detail_rows bigint, master_ids bigint"
+    outcomes = summary_frame(spark, summary, columns)
     return outcomes.withColumn("row_share", ratio("detail_rows", F.lit(received)))
 
 
@@ -85,7 +86,8 @@ def people_without_periods(export: Export, last_year: int = LAST_YEAR) -> DataFr
     older = master.distinct().join(current, "id", "anti").join(lists, "id", "semi")
     fallbacks = current_versions(older).selectExpr("so_so_bhxh", "id AS fallback_id")
 
-    return lookup(unreported.join(lists, "id", "left"), fallbacks, ["so_so_bhxh"], "left").selectExpr(
+    counted = unreported.join(lists, "id", "left")
+    return lookup(counted, fallbacks, ["so_so_bhxh"], "left").selectExpr(
         "id",
         "so_so_bhxh",
         "coalesce(listed, 0) AS listed_periods",

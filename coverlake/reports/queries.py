@@ -66,7 +66,7 @@ def approx_monthly_report(spark: SparkSession, export_dir: str) -> DataFrame:
 def approx_participant_rollup(
     spark: SparkSession, export_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch per employer and year, and estimate distinct people at every grain from them."""
+    """Store a sketch per employer and year, and estimate people at every grain from them."""
     sketches = estimates.people_sketches(read_periods(spark, export_dir))
     stored = open_lake(spark, lake_dir).replace(Dataset.PEOPLE_SKETCHES, sketches)
     return estimates.people_at_every_grain(stored)

@@ -44,7 +44,8 @@ def _has_straggler(spark: SparkSession, path: str, max_bytes: int) -> bool:
     """Whether some file is above ``max_bytes`` and also more than one core's share of all files."""
     files = spark.read.format("binaryFile").load(path)
     largest, in_all = files.agg(F.max("length"), F.sum("length")).first()
-    return bool(largest) and largest > max(max_bytes, in_all / spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    return bool(largest) and largest > max(max_bytes, in_all / cores)
 
 
 def _has_crlf_line_ends(spark: SparkSession, path: str) -> bool:

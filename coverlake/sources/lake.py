@@ -78,11 +78,12 @@ class Lake:
 
         return Export(read(Dataset.BRONZE_MASTER), read(Dataset.BRONZE_DETAIL))
 
-    def silver(self) -> Export:
-        """The live rows of Silver, which leaves out those marked as deleted."""
-        return Export(self.live(Dataset.SILVER_MASTER), self.live(Dataset.SILVER_DETAIL))
+    def silver(self, with_deleted: bool = False) -> Export:
+        read = self.read if with_deleted else self.live
+        return Export(read(Dataset.SILVER_MASTER), read(Dataset.SILVER_DETAIL))
 
     def live(self, folder: str) -> DataFrame:
+        """A dataset without the rows that a soft refresh has marked as deleted."""
         rows = self.read(folder)
         if "is_deleted" not in rows.columns:
             return rows

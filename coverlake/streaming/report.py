@@ -81,7 +81,8 @@ def _extend_log(
 
 def _before_and_after(rows: DataFrame) -> DataFrame:
     """Each row with ``sign`` 1, and with ``sign`` -1 as well if it was there before the batch."""
-    return rows.selectExpr("*", "explode(if(is_new, array(1), array(-1, 1))) AS sign").drop("is_new")
+    signed = rows.selectExpr("*", "explode(if(is_new, array(1), array(-1, 1))) AS sign")
+    return signed.drop("is_new")
 
 
 def _signed_periods(versions: DataFrame, periods: DataFrame, last_year: int) -> DataFrame:

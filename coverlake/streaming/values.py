@@ -43,7 +43,7 @@ def read_routed(lake: Lake) -> DataFrame:
 
 
 def daily_quality(periods: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
-    """Rows and faults per UTC day of creation, of a table or a stream. Unreadable times have none."""
+    """Rows and faults of a table or a stream per UTC day, which is null for unreadable times."""
     days = clean_values(periods, last_year).groupBy(readable_day("created_at").alias("event_day"))
     return days.agg(
         F.count("*").alias("detail_rows"),
@@ -56,7 +56,7 @@ def daily_quality(periods: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
 def start_daily_quality(
     periods: DataFrame, lake: Lake, interval: str | None = None, last_year: int = LAST_YEAR
 ) -> StreamingQuery:
-    """Keep ``daily_quality`` stored. Its state is one row per day, so Spark's state store holds it."""
+    """Keep ``daily_quality`` stored. Its state is a row per day, held in Spark's state store."""
 
     def store(days: DataFrame, _batch_id: int) -> None:
         lake.replace(DAILY_QUALITY, days)

@@ -7,6 +7,9 @@ from coverlake.sources.lake import Lake
 from tests.odd_export import ODD_TABLES
 from tests.support import data_dir, write_export
 
+# Short jobs end before the optimising compiler would pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,8 +18,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Short jobs end before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, to expose anything that depends on the session's zone.
             "spark.sql.session.timeZone": "Asia/Ho_Chi_Minh",

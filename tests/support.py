@@ -65,7 +65,7 @@ def delivery(id, master_csv, detail_csv, masters=1, details=1) -> dict:
 
 
 def table(kind: str, rows: list[dict], wide: bool = False) -> pa.Table:
-    """Master, detail or delivery rows, with the columns in use or, if ``wide``, all declared ones."""
+    """Master, detail or delivery rows, with the columns in use or, if ``wide``, all of them."""
     if kind == "deliveries":
         return pa.Table.from_pylist(rows, DELIVERY_SCHEMA)
     used = set(version(0) if kind == "master" else period(0, 0)).union(*rows)
@@ -162,11 +162,12 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
         result = (result.select(*columns) if columns else result).toArrow()
     elif columns:
         result = result.select(columns)
-    values = [
-        (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column).to_pylist()
-        for column in result.columns
-    ]
-    return in_order(zip(*values, strict=True))
+    return in_order(zip(*map(_values_of, result.columns), strict=True))
+
+
+def _values_of(column: pa.ChunkedArray) -> list:
+    is_time = pa.types.is_timestamp(column.type)
+    return (column.cast(pa.timestamp("us")) if is_time else column).to_pylist()
 
 
 def in_order(rows) -> list[tuple]:

@@ -38,7 +38,8 @@ def test_the_report_of_a_worked_example(spark, lake, caplog):
     in_file = pq.read_table(lake.path(Dataset.GOLD_MONTHS))["thang_id"].to_pylist()
     assert in_file == ["201912", "202001", "202002", "202003"]
     assert "LAYER=GOLD STATUS=SUCCESS REPORT_ROWS=3 DIM_MONTH_ROWS=4" in caplog.text
-    assert caplog.text.index("201912") < caplog.text.index("66.670000") < caplog.text.index("202003")
+    places = [caplog.text.index(shown) for shown in ("201912", "66.670000", "202003")]
+    assert places == sorted(places)
 
 
 def test_a_period_that_starts_after_its_end_stops_gold(spark, lake):

@@ -58,14 +58,16 @@ def test_similar_sets_are_all_found(spark, max_paired_size):
     chance = random.Random(2)
     sets = [{0, *chance.sample(range(60), chance.randint(1, 14))} for _ in range(30)]
     for original in chance.choices(sets, k=90):
-        sets.append(original ^ set(chance.sample([*original, *range(60, 64)], chance.randint(0, 4))))
+        changed = chance.sample([*original, *range(60, 64)], chance.randint(0, 4))
+        sets.append(original ^ set(changed))
     expected = [
         (a, b, len(one & other), len(one & other) / len(one | other))
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
         if min(len(one), len(other)) >= 3 and 5 * len(one & other) >= 3 * len(one | other)
     ]
     held = [(owner, str(item)) for owner, items in enumerate(sets) for item in [*items, *items]]
-    found = similar_sets(frame_of(spark, held, ["owner", "item"]), Fraction(3, 5), 3, max_paired_size)
+    items = frame_of(spark, held, ["owner", "item"])
+    found = similar_sets(items, Fraction(3, 5), 3, max_paired_size)
     assert rows_of(found) == expected
 
 

@@ -107,7 +107,8 @@ def test_neighbours_are_those_of_a_full_sort(spark, task_rows):
         padded = [None, *ids, None]
         expected += [(id, n + 1, padded[n], padded[n + 2]) for n, id in enumerate(ids)]
 
-    found = ordering.with_neighbours(frame_of(spark, rows), ["key"], ["at", "id"], ["id"], task_rows)
+    groups = frame_of(spark, rows)
+    found = ordering.with_neighbours(groups, ["key"], ["at", "id"], ["id"], task_rows)
     ids = found.selectExpr("id", "position", "previous.id AS before", "following.id AS after")
     assert rows_of(ids) == in_order(expected)
 
@@ -163,7 +164,12 @@ def test_lookup_matches_null_with_null_but_not_with_empty_text(spark):
 
 
 def test_ids_kept_as_text_rank_as_numbers(spark):
-    ids = {"A": ["9", "10"], "B": ["0011", "9", "x"], "C": ["9" * 19, "1" + "0" * 40], "D": ["z", "0"]}
+    ids = {
+        "A": ["9", "10"],
+        "B": ["0011", "9", "x"],
+        "C": ["9" * 19, "1" + "0" * 40],
+        "D": ["z", "0"],
+    }
     rows = [version(id, person) for person, held in ids.items() for id in held]
     current = dict(rows_of(current_versions(frame_of(spark, rows)), "so_so_bhxh", "id"))
     assert current == {"A": "10", "B": "0011", "C": "1" + "0" * 40, "D": "0"}

@@ -33,7 +33,7 @@ def test_every_period_lands_once_with_the_first_reason_that_applies(spark, lake)
     metrics = silver.build_silver(export_of(spark, versions, periods), lake)
 
     assert metrics == {"PERSON_ROWS": 2, "DETAIL_ROWS": 2, "QUARANTINE_ROWS": 4}
-    assert rows_of(lake.read(Dataset.SILVER_MASTER), "id", "layer") == [(2, "SILVER"), (3, "SILVER")]
+    assert rows_of(lake.silver().master, "id", "layer") == [(2, "SILVER"), (3, "SILVER")]
     valid = rows_of(lake.read(Dataset.SILVER_DETAIL), "id", "so_so_bhxh", "ghi_chu")
     assert valid == [(1, "P", "kept"), (2, "Q", None)]
     held = lake.read(Dataset.QUARANTINE)
