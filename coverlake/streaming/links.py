@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coverlake.actions import side_by_side
 from coverlake.functions.parsing import readable_time
 from coverlake.operators.joins import lookup, stack
 from coverlake.operators.routing import NLD_ID_MISMATCH, attach_master
 from coverlake.sources.export import Export
 from coverlake.sources.lake import Lake
-from coverlake.streaming.batches import BatchLog, interleave, separate, start_batches, unseen
+from coverlake.streaming.batches import (
+    BatchLog,
+    id_ranges,
+    interleave,
+    separate,
+    start_batches,
+    unseen,
+)
 
 MASTERS = "stream/links/masters"
 PAIRS = "stream/links/pairs"
@@ -36,15 +42,21 @@ def link_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     master, detail = separate(batch)
     masters, pairs, early = (BatchLog(lake, folder) for folder in (MASTERS, PAIRS, EARLY))
     known, waiting = masters.before(batch_id, master), early.before(batch_id, detail)
+    master_ids, detail_ids, named_ids = id_ranges(
+        batch, "master.id", "detail.id", "detail.master_id"
+    )
 
     with lake.update() as update:
-        new_masters, new_details = side_by_side(
-            lake.spark,
-            lambda: masters.append(update, batch_id, unseen(master, known)),
-            lambda: unseen(detail, stack(pairs.before(batch_id, detail), waiting)),
+        new_masters = masters.append(update, batch_id, unseen(master, known, master_ids))
+        new_details = unseen(detail, stack(pairs.before(batch_id, detail), waiting), detail_ids)
+        woken = lookup(
+            waiting.where(F.col("master_id").between(*master_ids)),
+            new_masters.selectExpr("id AS master_id"),
+            ["master_id"],
+            "semi",
         )
-        woken = lookup(waiting, new_masters.selectExpr("id AS master_id"), ["master_id"], "semi")
-        linked = _link(stack(new_details, woken), stack(known, new_masters))
+        partners = stack(known.where(F.col("id").between(*named_ids)), new_masters)
+        linked = _link(stack(new_details, woken), partners)
         folders = {"true": pairs.folder_of(batch_id), "false": early.folder_of(batch_id)}
         update.write_split(linked, "has_master", folders)
 

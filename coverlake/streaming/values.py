@@ -13,7 +13,7 @@ from coverlake.operators.joins import stack
 from coverlake.operators.routing import INVALID_VALUE
 from coverlake.schema import LAST_YEAR
 from coverlake.sources.lake import Lake
-from coverlake.streaming.batches import BatchLog, start_batches, unseen
+from coverlake.streaming.batches import BatchLog, id_ranges, start_batches, unseen
 
 ROUTES = {"VALID": "stream/valid_periods", INVALID_VALUE: "stream/rejected_periods"}
 DAILY_QUALITY = "stream/daily_quality"
@@ -31,7 +31,8 @@ def route_batch(lake: Lake, periods: DataFrame, batch_id: int, last_year: int =
     outputs = {route: BatchLog(lake, folder) for route, folder in ROUTES.items()}
     passed = stack(*(log.before(batch_id, periods.select("id")) for log in outputs.values()))
     route = F.when(has_valid_values(), "VALID").otherwise(INVALID_VALUE)
-    routed = clean_values(unseen(periods, passed), last_year).withColumn("route", route)
+    new = unseen(periods, passed, *id_ranges(periods, "id"))
+    routed = clean_values(new, last_year).withColumn("route", route)
     with lake.update() as update:
         folders = {route: log.folder_of(batch_id) for route, log in outputs.items()}
         update.write_split(routed, "route", folders)
