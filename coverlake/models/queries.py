@@ -8,27 +8,43 @@ from coverlake.reports.careers import summaries
 
 
 def salary_model(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The usual salary of each period by its time, job and employer, also where it has none."""
+    """The usual salary of each period by its time, job and employer, also where it has none.
+
+    One worker in five is ``held_out`` of training, so those rows show the model's real error.
+    """
     return salary.predict_salaries(read_periods(spark, export_dir))
 
 
 def salary_anomaly_scores(spark: SparkSession, export_dir: str) -> DataFrame:
-    """How unusual each salary is, to find keying slips and under-reporting."""
+    """How unusual each salary is, to find keying slips and under-reporting.
+
+    ``anomaly_score`` is the distance from ``expected_salary`` in robust standard deviations, and
+    ``finding`` says what kind of fault that suggests.
+    """
     return anomalies.anomaly_scores(read_periods(spark, export_dir))
 
 
 def error_flag_model(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Each period's risk of being faulty, to decide which unchecked ones to look at first."""
+    """Each period's risk of being faulty, to decide which unchecked ones to look at first.
+
+    It is learned from the source's own marks, the ``label``, on the rows that are not ``held_out``.
+    """
     return risks.error_risks(read_periods(spark, export_dir))
 
 
 def exit_risk_model(spark: SparkSession, export_dir: str, month: str = "202312") -> DataFrame:
-    """Each person's risk of being out of cover a year after ``month``."""
+    """Each person's risk of being out of cover a year after ``month``.
+
+    The risk uses nothing after ``month``. ``has_left`` is what really happened, to judge it by.
+    """
     return risks.exit_risks(read_periods(spark, export_dir), month)
 
 
 def career_segments(spark: SparkSession, export_dir: str) -> DataFrame:
-    """People clustered into five kinds of career."""
+    """People clustered into five kinds of career.
+
+    A career is described by its months of cover, periods, employers and mean salary.
+    """
     return segments.segment_careers(summaries(read_periods(spark, export_dir)))
 
 

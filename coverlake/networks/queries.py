@@ -9,20 +9,35 @@ from coverlake.sources.export import read_master
 
 
 def person_identity_clusters(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Worker ids that shared book numbers tie together: reissued, split or mixed-up identities."""
+    """Worker ids that shared book numbers tie together: reissued, split or mixed-up identities.
+
+    ``cluster_id`` is the lowest worker id of a cluster. A sound identity has one worker and one
+    book.
+    """
     return people.identity_clusters(read_master(spark, export_dir))
 
 
 def similar_history_pairs(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Book numbers with nearly the same work history: probably one person counted twice."""
+    """Book numbers with nearly the same work history: probably one person counted twice.
+
+    A history is the set of a person's employers with their first and last months. Every pair with
+    at least three periods each and a Jaccard similarity of 0.6 is found.
+    """
     return people.similar_histories(read_periods(spark, export_dir))
 
 
 def employer_flow_rank(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Employers ranked by how strongly the flow of workers leads to them."""
+    """Employers ranked by how strongly the flow of workers leads to them.
+
+    The ``score`` is the PageRank of the graph of moves, and the scores add up to 1.
+    """
     return employers.flow_rank(moves(read_periods(spark, export_dir)))
 
 
 def employer_communities(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Employers grouped into labour markets within which workers mostly move."""
+    """Employers grouped into labour markets within which workers mostly move.
+
+    ``community`` is the market's busiest employer, and ``inside_share`` the part of the employer's
+    moves that stay in its market.
+    """
     return employers.labour_markets(moves(read_periods(spark, export_dir)))

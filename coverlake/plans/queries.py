@@ -37,7 +37,11 @@ def bronze_gate_refusal(
     lake_dir: str | None = None,
     gates: bronze.Gates = STANDARD_GATES,
 ) -> DataFrame:
-    """Try to load the export with all gates enforced, and report what each gate saw."""
+    """Try to load the export with all gates enforced, and report what each gate saw.
+
+    All four gates are evaluated even after one fails. ``stops_load`` marks the one that refused the
+    load, in which case nothing is written.
+    """
     export, lake = read_export(spark, export_dir), open_lake(spark, lake_dir)
     try:
         results, cause = gates.judge(bronze.load_bronze(export, lake, gates)), None
@@ -52,7 +56,11 @@ def bronze_gate_refusal(
 
 
 def bronze_upsert(spark: SparkSession, export_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Load Bronze, merge the next export into it, and list what became of each row."""
+    """Load Bronze, merge the next export into it, and list what became of each row.
+
+    An arriving id replaces all stored rows with that id. ``merge_action`` is ``kept``,
+    ``inserted``, ``unchanged`` or ``updated``.
+    """
     lake = open_lake(spark, lake_dir)
     bronze.load_bronze(read_export(spark, export_dir), lake, gates=None)
     bronze.upsert_bronze(read_next_export(spark, export_dir), lake)
@@ -64,13 +72,21 @@ def bronze_upsert(spark: SparkSession, export_dir: str, lake_dir: str | None = N
 def silver_master_latest(
     spark: SparkSession, export_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Store and return each person's current version with all its columns."""
+    """Store and return each person's current version with all its columns.
+
+    Current is the latest readable ``created_at``, then the highest id. All null book numbers are
+    one person.
+    """
     current = silver.silver_master(read_master(spark, export_dir))
     return open_lake(spark, lake_dir).replace(Dataset.SILVER_MASTER, current)
 
 
 def silver_build(spark: SparkSession, export_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Build Silver and the quarantine, and return the Silver periods."""
+    """Build Silver and the quarantine, and return the Silver periods.
+
+    A Silver period belongs to a current version, names that version's worker, and has valid months
+    and a valid salary after cleaning. Copies of a period all stay.
+    """
     periods = _with_silver(spark, export_dir, lake_dir).read(Dataset.SILVER_DETAIL)
     return periods.select(*IDS, "so_so_bhxh", "ma_don_vi", *VALUES, "layer")
 
@@ -78,7 +94,11 @@ def silver_build(spark: SparkSession, export_dir: str, lake_dir: str | None = No
 def silver_quarantine(
     spark: SparkSession, export_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Build Silver and the quarantine, and return the rejected periods with flags and reason."""
+    """Build Silver and the quarantine, and return the rejected periods with flags and reason.
+
+    Each has the first reason that applies, and its salary also as it was sent. With the Silver
+    periods they make up all periods of the export.
+    """
     held = _with_silver(spark, export_dir, lake_dir).read(Dataset.QUARANTINE)
     return held.select(*IDS, *VALUES, "raw_muc_luong", *VALUE_FLAGS, "quarantine_reason", "layer")
 
@@ -86,7 +106,11 @@ def silver_quarantine(
 def silver_incremental_merge(
     spark: SparkSession, export_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Build Silver, apply the next export to it, and return the Silver periods."""
+    """Build Silver, apply the next export to it, and return the Silver periods.
+
+    Only the people and versions that the next export touches are judged again, yet the result is
+    that of a full rebuild.
+    """
     lake = _with_silver(spark, export_dir, lake_dir)
     arrivals = read_next_export(spark, export_dir)
     silver.merge_into_silver(read_updated_export(spark, export_dir), arrivals, lake)
@@ -99,7 +123,11 @@ def silver_soft_delete_refresh(
     lake_dir: str | None = None,
     run_time: datetime = REFRESH_TIME,
 ) -> DataFrame:
-    """Build Silver, refresh it after the next export, and return its live and deleted rows."""
+    """Build Silver, refresh it after the next export, and return its live and deleted rows.
+
+    A row that is no longer current stays with ``deleted_at`` set to ``run_time``, so that readers
+    can see what was withdrawn and when.
+    """
     lake = _with_silver(spark, export_dir, lake_dir)
     silver.refresh_silver_softly(read_updated_export(spark, export_dir), lake, run_time)
     tables = lake.silver(with_deleted=True).tables()
@@ -111,7 +139,11 @@ def silver_soft_delete_refresh(
 def quarantine_replay(
     spark: SparkSession, export_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Judge each quarantined id again after the next export, and say what became of it."""
+    """Judge each quarantined id again after the next export, and say what became of it.
+
+    A period is ``RELEASED`` if its master has since arrived or it was ``resent`` with valid values.
+    Otherwise its ``outcome`` is the reason why it is still held.
+    """
     lake = open_lake(spark, lake_dir)
     quarantine = read_routed(spark, export_dir).where("quarantine_reason IS NOT NULL")
     silver.replay_quarantine(quarantine, read_updated_export(spark, export_dir), lake)
@@ -131,7 +163,11 @@ def quarantine_replay(
 def gold_monthly_report(
     spark: SparkSession, export_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Build Gold and return participants, employers and pay for every covered month."""
+    """Build Gold and return participants, employers and pay for every covered month.
+
+    A period counts in every month from its first to its last. Overlapping periods and copies each
+    add to the payroll, but a person is counted once.
+    """
     lake = open_lake(spark, lake_dir)
     gold.build_gold(store_periods(read_export(spark, export_dir)), lake)
     return lake.read(Dataset.GOLD_REPORT)
@@ -140,7 +176,10 @@ def gold_monthly_report(
 def gold_month_dimension(
     spark: SparkSession, export_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Store and return the unbroken calendar over all Silver periods."""
+    """Store and return the unbroken calendar over all Silver periods.
+
+    Unlike the report, it includes the months that no period covers.
+    """
     months = month_dimension(read_periods(spark, export_dir)).sortWithinPartitions("thang_id")
     return open_lake(spark, lake_dir).replace(Dataset.GOLD_MONTHS, months)
 
@@ -148,7 +187,11 @@ def gold_month_dimension(
 def gold_incremental_refresh(
     spark: SparkSession, export_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Build Gold, refresh it after the next export, and show which months were restated."""
+    """Build Gold, refresh it after the next export, and show which months were restated.
+
+    ``change_type`` is ``added``, ``removed``, ``changed`` or ``unchanged``. The measures are the
+    new ones, and the two changes are new minus old.
+    """
     lake = open_lake(spark, lake_dir)
     gold.build_gold(store_periods(read_export(spark, export_dir)), lake)
     gold.refresh_gold(store_periods(read_updated_export(spark, export_dir)), lake)
@@ -156,7 +199,11 @@ def gold_incremental_refresh(
 
 
 def yearly_report(spark: SparkSession, export_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store and return the measures of every calendar year."""
+    """Store and return the measures of every calendar year.
+
+    People and employers are distinct over the whole year, and ``person_months`` counts each month
+    of each person once.
+    """
     lake = open_lake(spark, lake_dir)
     gold.build_yearly_mart(read_periods(spark, export_dir), lake)
     return lake.read(Dataset.YEARLY_MART)
@@ -165,7 +212,10 @@ def yearly_report(spark: SparkSession, export_dir: str, lake_dir: str | None = N
 def employer_month_report(
     spark: SparkSession, export_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Store and return the measures of every employer and month."""
+    """Store and return the measures of every employer and month.
+
+    A null employer has rows of its own, and a person with two employers counts at both.
+    """
     lake = open_lake(spark, lake_dir)
     gold.build_employer_mart(read_periods(spark, export_dir), lake)
     return gold.read_employer_mart(lake).drop("report_year")
@@ -177,7 +227,10 @@ def gold_year_backfill(
     lake_dir: str | None = None,
     years: Iterable[int] = OPEN_YEARS,
 ) -> DataFrame:
-    """Build the employer mart, rebuild only ``years`` after the next export, and return it all."""
+    """Build the employer mart, rebuild only ``years`` after the next export, and return it all.
+
+    Closed years keep their published figures, and their files are not rewritten.
+    """
     lake = open_lake(spark, lake_dir)
     gold.build_employer_mart(read_periods(spark, export_dir), lake)
     gold.backfill_employer_mart(silver_periods(read_updated_export(spark, export_dir)), lake, years)
@@ -220,7 +273,10 @@ def run_report(spark: SparkSession, summary: run.Summary) -> DataFrame:
 def lake_rebuild_overwrite(
     spark: SparkSession, export_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Build a lake, rebuild it from the next export alone, and return its calendar and report."""
+    """Build a lake, rebuild it from the next export alone, and return its calendar and report.
+
+    No row of the first run remains. Months that the report lacks have null measures.
+    """
     lake = open_lake(spark, lake_dir)
     run.rebuild_lake(read_export(spark, export_dir), lake, stages=["bronze", "silver", "gold"])
     run.rebuild_lake(read_next_export(spark, export_dir), lake)
@@ -239,19 +295,29 @@ def lake_incremental_run(
 def layer_evidence_samples(
     spark: SparkSession, export_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Build Silver, then store and return a repeatable sample of each dataset."""
+    """Build Silver, then store and return a repeatable sample of each dataset.
+
+    The same data always gives the same sample, so the evidence of two runs can be compared.
+    """
     lake = _with_silver(spark, export_dir, lake_dir)
     datasets = evidence.sampled_datasets(read_export(spark, export_dir), lake)
     return evidence.write_evidence(datasets, lake)
 
 
 def delivery_header_check(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Report missing required columns and schema drift for every delivered file."""
+    """Report missing required columns and schema drift for every delivered file.
+
+    Only headers are read. ``absent_known`` counts the declared columns that a file leaves out.
+    """
     return deliveries.check_headers(read_deliveries(spark, export_dir))
 
 
 def delivery_ragged_records(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Locate every record that makes a delivered file malformed."""
+    """Locate every record that makes a delivered file malformed.
+
+    ``record_no`` counts data records and not lines, so the sender can find the record even where
+    fields span several lines.
+    """
     return csv_text.ragged_records(_split_files(spark, export_dir), "delivery_id", "file_kind")
 
 
@@ -280,7 +346,11 @@ def delivery_detail_union(
 def delivery_bronze_gates(
     spark: SparkSession, export_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Load the deliveries that pass all gates into Bronze, and return the verdict on each."""
+    """Load the deliveries that pass all gates into Bronze, and return the verdict on each.
+
+    A delivery is accepted or refused as a whole. Its ``status`` is ``SUCCESS`` or the first gate
+    that it fails; the row counts are null if its files cannot be read.
+    """
     lake = open_lake(spark, lake_dir)
     deliveries.load_deliveries(read_deliveries(spark, export_dir), lake)
     verdicts = lake.read(Dataset.DELIVERY_LOG)
@@ -290,7 +360,10 @@ def delivery_bronze_gates(
 def delivery_monthly_report(
     spark: SparkSession, export_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Build and validate a lake from the accepted deliveries, and return its monthly report."""
+    """Build and validate a lake from the accepted deliveries, and return its monthly report.
+
+    A delivery that repeats an earlier one under a new number counts once.
+    """
     lake, received = open_lake(spark, lake_dir), read_deliveries(spark, export_dir)
     jobs = {"bronze": lambda: deliveries.load_deliveries(received, lake, skip_repeats=True)}
     run.run_stages(lake, run.STAGES, jobs)

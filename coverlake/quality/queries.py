@@ -16,13 +16,20 @@ HAND_TYPED = ("ma_don_vi", "ten_don_vi", "chuc_danh_cv", "noi_lam_viec", "noi_du
 
 
 def period_cleaning(spark: SparkSession, export_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
-    """The cleaned months of every period, with flags for what is still invalid."""
+    """The cleaned months of every period, with flags for what is still invalid.
+
+    Outer spaces and one trailing ``.0`` are removed. A flag is null where its month is null.
+    """
     cleaned = cleaning.clean_months(read_detail(spark, export_dir), last_year)
     return cleaned.select("id", "tu_thang", "den_thang", *cleaning.MONTH_FLAGS)
 
 
 def salary_cleaning(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The salary text of every period, its exact amount, and whether it is valid."""
+    """The salary text of every period, its exact amount, and whether it is valid.
+
+    Commas are dropped and the amount is rounded half up to two places. A missing salary is valid; a
+    blank, signed or oversized one is not.
+    """
     cleaned = cleaning.clean_salary(read_detail(spark, export_dir))
     return cleaned.select("id", "raw_muc_luong", "muc_luong", "valid_muc_luong")
 
@@ -67,12 +74,19 @@ def month_range_violations(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The keys that more than one row holds."""
+    """The keys that more than one row holds.
+
+    Repeated ids are copies, repeated people are versions, and a repeated person and time is a pair
+    of versions that only their ids put in order.
+    """
     return keys.duplicates(read_export(spark, export_dir))
 
 
 def period_deduplication(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The Silver periods, with those that a version lists more than once collapsed."""
+    """The Silver periods, with those that a version lists more than once collapsed.
+
+    Such repeats inflate the payroll. ``row_count`` says how often each period is listed.
+    """
     return keys.collapse_repeated_periods(read_periods(spark, export_dir))
 
 
@@ -93,37 +107,62 @@ def declared_type_violations(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def row_conservation(spark: SparkSession, export_dir: str) -> DataFrame:
-    """How many periods reached Silver, and how many were quarantined for which cause."""
+    """How many periods reached Silver, and how many were quarantined for which cause.
+
+    Periods of old versions are told apart from orphans, whose master never came. The query fails if
+    the counts do not add up to the export's.
+    """
     return rejections.conservation(read_export(spark, export_dir), read_routed(spark, export_dir))
 
 
 def employer_quality_scorecard(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Per employer, how many current periods are rejected and by which rule."""
+    """Per employer, how many current periods are rejected and by which rule.
+
+    A period counts under every rule that it breaks, but only once as ``rejected``.
+    """
     return rejections.employer_scorecard(read_routed(spark, export_dir))
 
 
 def masters_without_periods(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The people who are in Silver but in no report."""
+    """The people who are in Silver but in no report.
+
+    Their current version lists no period or only invalid ones. ``fallback_id`` is their latest
+    other version that lists any.
+    """
     return rejections.people_without_periods(read_export(spark, export_dir))
 
 
 def payload_reconciliation(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Per version, whether its JSON payload and its detail rows list the same periods."""
+    """Per version, whether its JSON payload and its detail rows list the same periods.
+
+    ``status`` is ``MATCH`` or ``DIFFERENT``, or else ``NO_PAYLOAD`` or ``UNREADABLE``. A difference
+    means that periods were lost or changed when the source stored them.
+    """
     return reconciliation.payloads_against_details(read_export(spark, export_dir))
 
 
 def declared_months_reconciliation(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The people whose stated total of insured time disagrees with their valid periods."""
+    """The people whose stated total of insured time disagrees with their valid periods.
+
+    Each month of social insurance counts once. People whose total cannot be read are listed too.
+    """
     export = read_export(spark, export_dir)
     current = current_versions(export.master)
     return reconciliation.stated_against_counted_months(current, silver_periods(export))
 
 
 def history_loss_check(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The months that are lost by keeping only each person's latest version."""
+    """The months that are lost by keeping only each person's latest version.
+
+    Each version should repeat the whole career. One row per person for whom it does not.
+    """
     return history.lost_months(read_export(spark, export_dir))
 
 
 def version_period_changes(spark: SparkSession, export_dir: str) -> DataFrame:
-    """A change feed of periods from each version of a person to the next."""
+    """A change feed of periods from each version of a person to the next.
+
+    A period is known by its start and employer, and is ``added``, ``removed`` or ``changed`` in its
+    end or salary.
+    """
     return history.period_changes(read_export(spark, export_dir))

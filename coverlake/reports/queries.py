@@ -22,14 +22,21 @@ def period_month_expansion(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def person_version_history(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Each person's versions with the interval in which each was the current one."""
+    """Each person's versions with the interval in which each was the current one.
+
+    A version holds from ``valid_from`` until before ``valid_to``, which allows look-ups as of any
+    time. Versions with unreadable times come first.
+    """
     return version_history(read_master(spark, export_dir)).drop("next_id")
 
 
 def report_as_of(
     spark: SparkSession, export_dir: str, days: Sequence[date] = QUARTER_STARTS
 ) -> DataFrame:
-    """The monthly report as it stood at the start of each of ``days``."""
+    """The monthly report as it stood at the start of each of ``days``.
+
+    Only versions stored before the day count, so later corrections never change an earlier report.
+    """
     return monthly.reports_as_of(read_export(spark, export_dir), days)
 
 
@@ -44,12 +51,18 @@ def monthly_joiners_leavers(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def fund_contributions(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Insured people and contributions due per month for each of the three funds."""
+    """Insured people and contributions due per month for each of the three funds.
+
+    A period owes its salary times its rate. Those that lack either are ``unpriced_periods``.
+    """
     return monthly.contributions(read_periods(spark, export_dir))
 
 
 def monthly_salary_percentiles(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The exact median and spread of salaries for every month."""
+    """The exact median and spread of salaries for every month.
+
+    Only salaries above zero count, and nothing is interpolated.
+    """
     return salaries.monthly_percentiles(read_periods(spark, export_dir))
 
 
@@ -73,7 +86,10 @@ def approx_participant_rollup(
 
 
 def kpi_cube(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The five measures by year and employer, with exact subtotals and a grand total."""
+    """The five measures by year and employer, with exact subtotals and a grand total.
+
+    ``grain`` tells a subtotal from the null employer. Distinct counts are not sums of finer rows.
+    """
     return employers.measures_cube(read_periods(spark, export_dir))
 
 
@@ -93,7 +109,10 @@ def employer_arrears(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def person_summary(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Each person's insured career in one row."""
+    """Each person's insured career in one row.
+
+    Overlapping months count once, and the mean salary is weighted by each period's months.
+    """
     return careers.summaries(read_periods(spark, export_dir))
 
 
@@ -113,7 +132,10 @@ def overlapping_periods(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def employer_moves(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The moves of workers from one employer to another."""
+    """The moves of workers from one employer to another.
+
+    A move is two consecutive periods of one person with different employers.
+    """
     return careers.moves(read_periods(spark, export_dir))
 
 
