@@ -9,6 +9,8 @@ from coverlake.sources.storage import input_sizes
 MIN_TASK_BYTES = 128 * 1024
 # Spark's default size of a Parquet row group and of an input split.
 SPLIT_BYTES = 128 * 1024 * 1024
+# More tasks than this per split would only leave tiny files behind.
+MAX_TASKS_PER_SPLIT = 8
 
 # A key with more rows than this is hot: its rows are shared out over several tasks.
 HOT_ROWS = 20_000
@@ -18,7 +20,7 @@ MAX_HOT_KEYS = 200
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores ahead of costly work on each, such as parsing or a wide write.
+    """Deal rows out to more cores ahead of costly work on each, such as parsing or a wide write.
 
     One task reads a whole row group, so a few modest files leave most cores idle. Input that fills
     the cores by itself, as any large table does, is returned as it is and never shuffled.
@@ -28,7 +30,7 @@ def spread(rows: DataFrame) -> DataFrame:
     if not sizes:
         return rows
     splits = sum(size // SPLIT_BYTES + 1 for size in sizes)
-    tasks = min(cores, sum(sizes) // MIN_TASK_BYTES)
+    tasks = min(cores, splits * MAX_TASKS_PER_SPLIT, sum(sizes) // MIN_TASK_BYTES)
     return rows.repartition(tasks) if tasks >= 2 * splits else rows
 
 
