@@ -7,7 +7,6 @@ needs neither dates nor a time zone.
 from itertools import groupby
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from coverlake.functions.columns import ColumnOrName, as_column, whole_quotient
 
@@ -44,13 +43,8 @@ def is_calendar_month(month: ColumnOrName) -> Column:
     return as_column(month).rlike(r"\A[0-9]{4}(?:0[1-9]|1[0-2])\z")
 
 
-def tidy_month(month: ColumnOrName) -> Column:
-    """Strip outer spaces and the one ``.0`` that spreadsheets append to numbers."""
-    return F.regexp_replace(F.trim(month), r"\.0\z", "")
-
-
 def tidies_to_month_in(month: ColumnOrName, years: range) -> Column:
-    """Whether ``tidy_month`` makes text a calendar month of ``years``; null for null.
+    """Whether ``tidy_code`` makes text a calendar month of ``years``; null for null.
 
     It takes one match on the raw text, because Spark repeats the tidying for every use in a filter.
     """

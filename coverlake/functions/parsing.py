@@ -56,6 +56,11 @@ def is_plain_number(text: ColumnOrName, declared: Number) -> Column:
     return is_digit if digits == 1 else is_digit | text.rlike(PLAIN_FORM % (digits - 1))
 
 
+def tidy_code(text: ColumnOrName) -> Column:
+    """A month or key without outer spaces and the one ``.0`` that spreadsheets append."""
+    return F.regexp_replace(F.trim(text), r"\.0\z", "")
+
+
 def normalise_null(text: ColumnOrName) -> Column:
     """Strip outer spaces and turn blanks and the words for "no value" into null."""
     trimmed = F.trim(text)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.columns import all_true
 from coverlake.functions.money import SALARY
-from coverlake.functions.months import tidies_to_month_in, tidy_month
+from coverlake.functions.months import tidies_to_month_in
 from coverlake.functions.parsing import (
     UNSIGNED_FORM,
     declared_number,
     normalise_null,
     number_text,
     readable_time,
+    tidy_code,
 )
 from coverlake.schema import FIRST_YEAR, LAST_YEAR, Declared, Number, Time
 
@@ -30,8 +31,8 @@ def clean_months(detail: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
         {
             "valid_tu_thang": tidies_to_month_in("tu_thang", years),
             "valid_den_thang": tidies_to_month_in("den_thang", years),
-            "tu_thang": tidy_month("tu_thang"),
-            "den_thang": tidy_month("den_thang"),
+            "tu_thang": tidy_code("tu_thang"),
+            "den_thang": tidy_code("den_thang"),
         }
     )
     return tidied.withColumn("valid_period_range", F.col("tu_thang") <= F.col("den_thang"))

@@ -4,11 +4,14 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.operators.partitioning import hot_keys, will_be_broadcast
 
+# About this many partners of a crowded key make one tile.
+TILE_ROWS = 256
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``table`` to ``rows`` on equally named ``keys``, where null matches null.
@@ -44,6 +47,33 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner
     return lookup(salted, repeated, [key, "_salt"], how).drop("_salt")
 
 
+def tiled_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """An inner join with distinct, stored ``partners``, for keys with many rows on both sides.
+
+    Such a key is small going in and huge coming out, so adaptive execution does not split it. Here
+    its partners are dealt out to tiles, and each tile meets the key's rows in a task of its own.
+    """
+    keys = list(keys)
+    sizes = partners.groupBy(keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
+    crowded = sizes.where("_tiles > 1")
+    if crowded.isEmpty():
+        return lookup(rows, partners, keys)
+
+    tiles = F.coalesce("_tiles", F.lit(1))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(side: DataFrame, tile: Column) -> DataFrame:
+        tiled = lookup(side, crowded, keys, "left").withColumn("_tile", tile)
+        placed = tiled.select(*side.columns, F.struct(*keys, "_tile").alias("_place"))
+        return placed.repartition(tasks, "_place")
+
+    in_every_tile = dealt(rows, F.explode(F.sequence(F.lit(0), tiles - 1)))
+    in_one_tile = dealt(partners, F.pmod(F.xxhash64(*partners.columns), tiles))
+    return in_every_tile.join(in_one_tile.drop(*keys), "_place").drop("_place")
+
+
 def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs among ``others``."""
     return salted_lookup(rows, others.select(key).distinct(), key, "semi")

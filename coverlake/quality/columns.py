@@ -1,21 +1,31 @@
 """Audits of single columns: what they hold, and whether it is what the source declares."""
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.functions.columns import total
+from coverlake.actions import count_rows
+from coverlake.functions.columns import ratio, total
 from coverlake.functions.parsing import (
+    NUMBER_FORM,
+    TIME_FORM,
     declared_number,
     has_number_form,
     is_plain_number,
+    normalise_null,
     readable_time,
 )
 from coverlake.operators.joins import stack
+from coverlake.operators.partitioning import spread
 from coverlake.schema import Declared, Number, Text, Time
 
+# A share may move this far between two exports, or by this many standard errors if that is more.
+MAX_DRIFT = 0.05
+CHANCE_ERRORS = 4
+
 
 def profile(rows: DataFrame) -> DataFrame:
     """Nulls, blanks, exact cardinality, length and the most frequent value of every column."""
@@ -65,6 +75,37 @@ def type_violations(rows: DataFrame, declared: Mapping[str, Declared]) -> DataFr
     )
 
 
+def drift(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per column and ``kind`` of value, its share of the rows of two exports of one table.
+
+    A source that starts to leave a column empty or to write it differently passes every gate.
+    ``has_drifted`` marks a share that moved by more than ``MAX_DRIFT`` and more than chance allows.
+    """
+    value = F.col("value")
+    kind = (
+        F.when(normalise_null(value).isNull(), "NO_VALUE")
+        .when(value.rlike(NUMBER_FORM), "NUMBER")
+        .when(value.rlike(TIME_FORM), "TIME")
+        .otherwise("TEXT")
+    )
+    both = stack(old.withColumn("_is_new", F.lit(False)), new.withColumn("_is_new", F.lit(True)))
+    columns = both.drop("_is_new").columns
+    old_rows, new_rows = count_rows(old, new)
+    shares = (
+        _filled_cells(spread(both), columns, "_is_new")
+        .groupBy("place", kind.alias("kind"))
+        .agg(
+            ratio(F.count_if(~F.col("_is_new")), F.lit(old_rows)).alias("old_share"),
+            ratio(F.count_if("_is_new"), F.lit(new_rows)).alias("new_share"),
+        )
+    )
+    # The standard error of a difference of two shares is largest where both are a half.
+    chance = CHANCE_ERRORS * math.sqrt(0.25 / max(old_rows, 1) + 0.25 / max(new_rows, 1))
+    has_drifted = F.abs(F.col("new_share") - F.col("old_share")) > max(MAX_DRIFT, chance)
+    named = shares.select(_name_at_place(columns), "kind", "old_share", "new_share")
+    return named.withColumn("has_drifted", has_drifted)
+
+
 def _violation(declared: Declared | None) -> Column | None:
     """How a cell's ``value`` breaks its type, or ``None`` for a type that any value meets."""
     match declared:

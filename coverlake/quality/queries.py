@@ -8,9 +8,9 @@ from coverlake.operators.joins import stack_labelled
 from coverlake.operators.partitioning import spread
 from coverlake.operators.routing import attach_master, silver_periods
 from coverlake.operators.versions import current_versions
-from coverlake.quality import columns, history, keys, reconciliation, rejections
+from coverlake.quality import columns, history, keys, reconciliation, rejections, repairs
 from coverlake.schema import DECLARED_COLUMNS, DETAIL_COLUMNS, LAST_YEAR, MASTER_COLUMNS
-from coverlake.sources.export import read_detail, read_export, read_master
+from coverlake.sources.export import read_detail, read_export, read_master, read_next_export
 
 HAND_TYPED = ("ma_don_vi", "ten_don_vi", "chuc_danh_cv", "noi_lam_viec", "noi_dung", "ghi_chu")
 
@@ -106,6 +106,36 @@ def declared_type_violations(spark: SparkSession, export_dir: str) -> DataFrame:
     return stack_labelled("table_name", findings)
 
 
+def export_drift(spark: SparkSession, export_dir: str) -> DataFrame:
+    """How the kinds of value in each column differ between the full export and the next one.
+
+    Run before a merge, it shows a source that has begun to fill or format a column differently.
+    """
+    old, new = read_export(spark, export_dir), read_next_export(spark, export_dir)
+    findings = {
+        "raw_master": columns.drift(old.master, new.master),
+        "raw_detail": columns.drift(old.detail, new.detail),
+    }
+    return stack_labelled("table_name", findings)
+
+
+def key_spelling_variants(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Book numbers and employer codes that are misspelt and so inflate the distinct counts."""
+    master, detail = read_export(spark, export_dir)
+    tables = {"so_so_bhxh": master, "ma_don_vi": detail}
+    variants = {key: keys.spelling_variants(rows, key) for key, rows in tables.items()}
+    return stack_labelled("column_name", variants)
+
+
+def quarantine_repair_suggestions(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The likely true months and salary of the periods that are quarantined for their values.
+
+    It reads other layouts, swaps reversed months, and works out a lost month from the stated
+    length. Nothing is applied: the suggestions are for the source to confirm.
+    """
+    return repairs.suggest_repairs(read_routed(spark, export_dir))
+
+
 def row_conservation(spark: SparkSession, export_dir: str) -> DataFrame:
     """How many periods reached Silver, and how many were quarantined for which cause.
 
