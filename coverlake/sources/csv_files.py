@@ -14,6 +14,8 @@ STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 
 # Spark reads a file with multi-line records in one task. Up to this size that does no harm.
 MAX_WHOLE_FILE_BYTES = 128 * 1024 * 1024
+# Files compressed like this can only be read from their start.
+UNSPLITTABLE = r"\.(deflate|gz|lz4|snappy|zst)\z"
 
 
 def read_text_csv(
@@ -43,7 +45,8 @@ def write_text_csv(rows: DataFrame, path: str) -> None:
 def _has_straggler(spark: SparkSession, path: str, max_bytes: int) -> bool:
     """Whether some file is above ``max_bytes`` and also more than one core's share of all files."""
     files = spark.read.format("binaryFile").load(path)
-    largest, in_all = files.agg(F.max("length"), F.sum("length")).first()
+    splittable = F.when(~F.col("path").rlike(UNSPLITTABLE), F.col("length"))
+    largest, in_all = files.agg(F.max(splittable), F.sum("length")).first()
     cores = spark.sparkContext.defaultParallelism
     return bool(largest) and largest > max(max_bytes, in_all / cores)
 

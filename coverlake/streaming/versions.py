@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coverlake.errors import LakeError
-from coverlake.operators.joins import stack
+from coverlake.operators.joins import lookup, stack
 from coverlake.plans.silver import silver_master
 from coverlake.sources.lake import Dataset, Lake
+from coverlake.sources.scratch import materialise
 from coverlake.streaming.batches import start_batches
 
 BUCKETS = 256
@@ -24,22 +25,28 @@ def start_latest_master(
 
 
 def merge_versions(lake: Lake, versions: DataFrame, buckets: int = BUCKETS) -> None:
-    """Rewrite the buckets that ``versions`` touch. Merging the same ones again changes nothing."""
-    column = f"bucket_of_{buckets}"
-    names = lake.storage.names(lake.path(Dataset.SILVER_MASTER))
-    if not all(name.startswith(f"{column}=") for name in names):
-        raise LakeError(f"the stored Silver master is not laid out in {buckets} buckets")
+    """Rewrite the buckets that ``versions`` touch. Merging the same ones again changes nothing.
 
+    Only the people among ``versions`` are ranked again. The others of their buckets are copied.
+    """
+    column = f"bucket_of_{buckets}"
     bucket = F.pmod(F.xxhash64("so_so_bhxh"), F.lit(buckets)).cast("int")
-    candidates = versions.withColumn(column, bucket)
-    touched = candidates.agg(F.collect_set(column)).first()[0]
-    if not touched:
-        if not names:
-            lake.replace(f"{Dataset.SILVER_MASTER}/{column}=0", silver_master(versions))
-        return
-    if names:
-        stored = lake.read(Dataset.SILVER_MASTER).where(F.col(column).isin(touched))
-        candidates = stack(stored, candidates)
     with lake.update() as update:
-        current = silver_master(candidates).hint("rebalance", column)
+        stored_buckets = lake.storage.names(lake.path(Dataset.SILVER_MASTER))
+        if not all(name.startswith(f"{column}=") for name in stored_buckets):
+            raise LakeError(f"the stored Silver master is not laid out in {buckets} buckets")
+
+        people = materialise(versions.select("so_so_bhxh").distinct(), "touched-people")
+        touched = people.agg(F.collect_set(bucket)).first()[0]
+        if not touched:
+            if not stored_buckets:
+                update.write(f"{Dataset.SILVER_MASTER}/{column}=0", silver_master(versions))
+            return
+
+        candidates, others = [versions.withColumn(column, bucket)], []
+        if stored_buckets:
+            stored = lake.read(Dataset.SILVER_MASTER).where(F.col(column).isin(touched))
+            candidates.append(lookup(stored, people, ["so_so_bhxh"], "semi"))
+            others.append(lookup(stored, people, ["so_so_bhxh"], "anti"))
+        current = stack(silver_master(stack(*candidates)).hint("rebalance", column), *others)
         update.write_partitioned(Dataset.SILVER_MASTER, current, column, only=touched)

@@ -1,5 +1,8 @@
 """Every query that has a SQL statement returns exactly what the statement does."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from coverlake.cli import export_queries
@@ -26,3 +29,8 @@ def test_query_matches_its_statement(request, results, exports, name, export):
 @pytest.mark.parametrize("export", ["empty"])
 def test_query_without_statement_has_no_rows_without_input(request, results, name, export):
     assert results[request.node.nodeid].result().num_rows == 0
+
+
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE)) == QUERIES.keys()
