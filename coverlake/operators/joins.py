@@ -19,7 +19,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Adaptive execution splits an oversized partition only if both sides come straight from a shuffle
     and no later step relies on the join's partitioning. A plain equality loses that next to an
     aggregate on the same key. A null-safe one is partitioned by expressions of its own, so a hot
-    key is always split. Nothing is hinted: Spark broadcasts a side only if its size allows.
+    key can be split. Nothing is hinted: Spark broadcasts a side only if its size allows.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = reduce(
