@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.operators.joins import lookup
-from coverlake.sources.scratch import materialise
+from coverlake.sources.scratch import materialise, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,12 +18,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves have no row.
     """
     pointing_down = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    links = pointing_down.where("node != root").distinct()
-    while True:
-        links = materialise(links, "component-links")
-        if _forms_stars(links):
-            return links
-        links = _small_star(_large_star(links))
+    links = materialise(pointing_down.where("node != root").distinct(), "component-links")
+    while not _forms_stars(links):
+        previous, links = links, materialise(_small_star(_large_star(links)), "component-links")
+        release(previous)
+    return links
 
 
 def _lowest_roots(links: DataFrame) -> DataFrame:

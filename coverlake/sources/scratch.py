@@ -6,17 +6,24 @@ executor, later steps read only the columns they need, and the planner knows the
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlake.errors import LakeError
 from coverlake.sources.storage import Storage, join_path
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_cleanup_switch = threading.Lock()
 _scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -53,7 +60,50 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage."""
-    spark = rows.sparkSession
-    path = join_path(scratch_dir(spark, purpose), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_dir(rows.sparkSession, purpose))
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    path = join_path(folder, "rows")
+    with _dropping_shuffle_files(rows.sparkSession):
+        rows.write.parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = folder
+    return table
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files at its end, not at some later garbage collection.
+
+    Of several writes at once, only the first changes the session's setting and puts it back.
+    """
+    if not _cleanup_switch.acquire(blocking=False):
+        yield
+        return
+    with ExitStack() as undo:
+        undo.callback(_cleanup_switch.release)
+        undo.callback(spark.conf.set, SHUFFLE_CLEANUP, spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        yield
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialise`` returned and nothing reads any more; ignore others."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            Storage(table.sparkSession, folder).remove_own(folder)
+
+
+def stores_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job on DataFrames materialise its result and remove the tables that led to it."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        inputs = (value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame))
+        spark = next(inputs).sparkSession
+        folder = scratch_dir(spark, job.__name__.strip("_"))
+        with scratch_scope(spark):
+            return _store(job(*args, **kwargs), folder)
+
+    return run
