@@ -1,40 +1,63 @@
-"""CSV exports as files, read and written without changing a value."""
+"""CSV exports as files, read and written without changing a value.
 
-from pyspark.sql import DataFrame, SparkSession
+Every file is read by one grammar, whatever its size: commas separate fields, LF or CRLF ends a
+record, empty lines are skipped, and a field that holds a comma, quote or line break is quoted, with
+its quotes doubled. Anything else, such as a stray quote, fails the read.
+
+Spark's own reader takes such a file in one task and rewrites CRLF inside fields, so it is not used.
+A task that starts in the middle of a file cannot see whether it is inside a field. But quotes come
+in pairs, so a line break ends a record exactly if an even number of quotes precedes it:
+
+1. Count the quotes of every split. A running sum over the splits says how each one begins.
+2. Each task parses the records that lie wholly in its split.
+3. Only the records that a split's edge has cut, two per split at most, are shuffled and mended.
+"""
+
+import csv
+import re
+from functools import partial
+
+from pyspark.errors import PythonException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from coverlake.actions import side_by_side
-from coverlake.sources.csv_splits import read_record_texts
+from coverlake.errors import CheckFailed
+from coverlake.sources.csv_splits import MAX_RECORD_BYTES, Layout, parse_records, parse_splits
+from coverlake.sources.scratch import materialise
 
 # The dialect of the exports: quotes are doubled inside quoted fields, and nothing is trimmed.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-# A ragged record or a stray quote fails the read.
-STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+IS_FILLED = r"text NOT IN ('', '\r')"
 
-# Spark reads a file with multi-line records in one task. Up to this size that does no harm.
-MAX_WHOLE_FILE_BYTES = 128 * 1024 * 1024
-# Files compressed like this can only be read from their start.
-UNSPLITTABLE = r"\.(deflate|gz|lz4|snappy|zst)\z"
 
-
-def read_text_csv(
-    spark: SparkSession, path: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file, or a folder of parts, with one text column per header name, in lower case.
 
-    Only empty fields become null. Every part must have the same header.
+    Only empty fields become null. Every part must have the same header, in any case. The files are
+    parsed once, into a scratch table, and a malformed one raises ``CheckFailed`` here.
     """
-    reader = spark.read.options(**DIALECT, **STRICT)
-    rows, *reasons_to_split = side_by_side(
-        spark,
-        lambda: reader.csv(path, header=True, multiLine=True, enforceSchema=False),
-        lambda: _has_straggler(spark, path, max_whole_file_bytes),
-        lambda: _has_crlf_line_ends(spark, path),
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "xxhash64(_metadata.file_path) AS file",
+        "_metadata.file_block_start AS offset",
+        "value AS text",
     )
-    if any(reasons_to_split):
-        rows = _parse(read_record_texts(spark, path), rows.schema)
-    return rows.toDF(*(name.lower() for name in rows.columns))
+    layout = _find_layout(lines, path)
+    fields = [f"field_{place}" for place in range(len(layout.header))]
+    columns = [f"{field} string" for field in fields]
+    columns.append("cut struct<file: long, offset: long, begins: boolean, text: string>")
+    try:
+        parsed = lines.mapInArrow(partial(parse_splits, layout=layout), ", ".join(columns))
+        rows = parsed = materialise(parsed, "csv-records")
+        if layout.begin_inside:
+            texts = _mend(parsed.where("cut IS NOT NULL").select("cut.*"))
+            mended = texts.mapInArrow(partial(parse_records, layout=layout), parsed.schema)
+            rows = parsed.where("cut.begins IS NULL").union(materialise(mended, "csv-mended"))
+    except PythonException as error:
+        if reason := re.search(r"MalformedCsv: (.*)", str(error)):
+            raise CheckFailed(f"{path} is MALFORMED: {reason[1]}") from error
+        raise
+    names = [name or f"_c{place}" for place, name in enumerate(layout.header)]
+    return rows.drop("cut").toDF(*names)
 
 
 def write_text_csv(rows: DataFrame, path: str) -> None:
@@ -42,28 +65,49 @@ def write_text_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT).csv(path, header=True)
 
 
-def _has_straggler(spark: SparkSession, path: str, max_bytes: int) -> bool:
-    """Whether some file is above ``max_bytes`` and also more than one core's share of all files."""
-    files = spark.read.format("binaryFile").load(path)
-    splittable = F.when(~F.col("path").rlike(UNSPLITTABLE), F.col("length"))
-    largest, in_all = files.agg(F.max(splittable), F.sum("length")).first()
-    cores = spark.sparkContext.defaultParallelism
-    return bool(largest) and largest > max(max_bytes, in_all / cores)
+def _find_layout(lines: DataFrame, path: str) -> Layout:
+    """What the tasks need to know. It has at most one entry per split, like Spark's task list."""
+    quotes = F.expr("""sum(octet_length(text) - octet_length(replace(text, '"')))""")
+    splits = lines.groupBy("file", "offset").agg(
+        quotes.alias("quotes"), F.count_if(F.expr(IS_FILLED)).alias("filled")
+    )
+    in_file = Window.partitionBy("file").orderBy("offset")
+    quotes, filled = (F.sum(name).over(in_file) for name in ("quotes", "filled"))
+    flags = {
+        "begins_inside": (quotes - F.col("quotes")) % 2 == 1,
+        "has_late_header": (F.col("offset") > 0) & (filled == F.col("filled")),
+        "stays_open": F.lead("offset").over(in_file).isNull() & (quotes % 2 == 1),
+    }
+    unusual = splits.withColumns(flags).where(" OR ".join(flags)).collect()
+    if any(split.stays_open for split in unusual):
+        raise CheckFailed(f"{path} is MALFORMED: a quote is never closed")
+    return Layout(
+        _header(lines, path),
+        {(split.file, split.offset) for split in unusual if split.begins_inside},
+        {(split.file, split.offset) for split in unusual if split.has_late_header},
+    )
 
 
-def _has_crlf_line_ends(spark: SparkSession, path: str) -> bool:
-    """In such a file, Spark's reader would also turn the CRLF inside a field into LF."""
-    first_line = spark.read.text(path, lineSep="\n").first()
-    return first_line is not None and first_line.value.endswith("\r")
+def _header(lines: DataFrame, path: str) -> list[str]:
+    """The names in the first line of one part. The tasks hold every part's header against them."""
+    filled = lines.where(IS_FILLED)
+    first = filled.where("offset = 0").first()
+    first = first or filled.orderBy("offset", F.monotonically_increasing_id()).first()
+    try:
+        names = next(csv.reader([first.text.lower()])) if first else []
+    except csv.Error as error:
+        raise CheckFailed(f"{path} is MALFORMED: its first line is no header") from error
+    if repeated := {name for name in names if name and names.count(name) > 1}:
+        raise CheckFailed(f"{path} is MALFORMED: its header repeats {', '.join(sorted(repeated))}")
+    return names
 
 
-def _parse(records: DataFrame, schema: StructType) -> DataFrame:
-    """The fields of the data records, after checking that each header is that of ``schema``."""
-    fields = F.from_csv("text", schema.toDDL(), {**DIALECT, **STRICT})
-    header = F.struct(*(F.lit(name).alias(name) for name in schema.names))
-    is_data = (
-        F.when(~F.col("is_first"), True)
-        .when(fields == header, False)
-        .otherwise(F.raise_error(F.concat(F.lit("a part has another header: "), "text")))
-    )
-    return records.where(is_data).select(fields.alias("fields")).select("fields.*")
+def _mend(cut: DataFrame) -> DataFrame:
+    """The ``text`` of each record whose pieces lie in several splits; null if it is too long."""
+    so_far = Window.partitionBy("file").orderBy("offset", "begins")
+    size = F.sum(F.octet_length("text")).over(Window.partitionBy("file", "record"))
+    numbered = cut.withColumn("record", F.count_if("begins").over(so_far)).withColumn("size", size)
+    fits = F.col("size") <= MAX_RECORD_BYTES
+    pieces = F.sort_array(F.collect_list(F.when(fits, F.struct("offset", "text"))))
+    text = F.when(fits, F.array_join(pieces["text"], "\n"))
+    return numbered.groupBy("file", "record", "size").agg(text.alias("text")).select("text")

@@ -1,84 +1,117 @@
-"""The records of a very large CSV file whose quoted fields hold line breaks, found in parallel.
+"""The part of reading CSV files that runs in a task, where a split's lines arrive in order."""
 
-A task that starts in the middle of such a file cannot tell whether it is inside a field. But quotes
-come in pairs, so a line break ends a record exactly if an even number of quotes precedes it:
+import sys
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
-1. Count the quotes of every split. A running sum over the splits says how each one begins.
-2. Within each split, join the lines of a record into one *piece*.
-3. Join the pieces of the records that a split's edge has cut. There are at most two per split.
-"""
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv
+from pyspark import cloudpickle
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from coverlake.errors import CheckFailed
-from coverlake.sources.scratch import materialise
+# These functions travel with their code, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
+RECORD = rf"\A{FIELD}(?:,{FIELD})*\r?\z"
 # A longer record is taken for the text between two stray quotes, and fails the read.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
+CUT = pa.struct({"file": pa.int64(), "offset": pa.int64(), "begins": pa.bool_(), "text": pa.string()})
 
-SPLIT = ["file", "offset"]
+Split = tuple[int, int]
 
 
-def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
-    """The ``text`` of each record without its line end, and whether it ``is_first`` in its file."""
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "xxhash64(_metadata.file_path) AS file",
-        "_metadata.file_block_start AS offset",
-        "value AS text",
-        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
-    )
-    splits = materialise(_quotes_before_splits(lines), "csv-splits")
-    if not splits.where("is_last AND (quotes_before + quotes) % 2 = 1").isEmpty():
-        raise CheckFailed(f"{path} has a quote that is never closed")
-
-    pieces = materialise(_pieces(lines, splits.select(*SPLIT, "quotes_before")), "csv-pieces")
-    is_whole = F.col("begins") & F.col("ends")
-    whole = pieces.where(is_whole).select("is_first", "text")
-    records = whole.unionByName(_mend(pieces.where(~is_whole)))
-    return records.withColumn("text", F.rtrim("text", F.lit("\r"))).where("text != ''")
-
-
-def _quotes_before_splits(lines: DataFrame) -> DataFrame:
-    in_file = Window.partitionBy("file").orderBy("offset")
-    splits = lines.groupBy(*SPLIT).agg(F.sum("quotes").alias("quotes"))
-    return splits.withColumns(
-        {
-            "quotes_before": F.sum("quotes").over(in_file) - F.col("quotes"),
-            "is_last": F.lead("offset").over(in_file).isNull(),
-        }
-    )
+class MalformedCsv(ValueError):
+    """A record breaks the grammar or does not fit the header."""
+
+
+class Layout(NamedTuple):
+    """The header, the splits that begin inside a field, and those after a file's blank start."""
+
+    header: list[str]
+    begin_inside: set[Split]
+    late_headers: set[Split]
+
+
+def parse_splits(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """The fields of every whole data record, and a row with a ``cut`` for each piece of another."""
+    for split, parts in groupby(_lines_by_split(batches), itemgetter(0)):
+        for rows in _parse_split(split, map(itemgetter(1), parts), layout):
+            yield from rows.to_batches()
+
+
+def parse_records(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """The fields of records that are given as their ``text``."""
+    for batch in batches:
+        yield from _fields(batch["text"].cast(pa.binary()), layout).to_batches()
+
+
+def _lines_by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Split, pa.Array]]:
+    for batch in batches:
+        files, offsets = batch["file"].to_numpy(), batch["offset"].to_numpy()
+        changes = np.flatnonzero((files[1:] != files[:-1]) | (offsets[1:] != offsets[:-1])) + 1
+        for start, end in pairwise([0, *changes, len(batch)]):
+            yield (int(files[start]), int(offsets[start])), batch["text"][start:end].cast("binary")
+
+
+def _parse_split(split: Split, parts: Iterable[pa.Array], layout: Layout) -> Iterator[pa.Table]:
+    continues = split in layout.begin_inside
+    awaits_header = split[1] == 0 or split in layout.late_headers
+    unfinished = pa.array([], pa.binary())
+    for part in parts:
+        lines = pa.concat_arrays([unfinished, part])
+        quotes = np.cumsum(pc.count_substring(lines, '"').to_numpy()) + continues
+        edges = np.concatenate([[0], np.flatnonzero(quotes % 2 == 0) + 1])
+        records, unfinished = _joined(lines, edges), lines[edges[-1] :]
+        if continues and len(records):
+            yield _cut(split, False, records[:1], layout)
+            records, continues = records[1:], False
+        rows = _fields(records, layout)
+        if awaits_header and len(rows):
+            names = [(column[0].as_py() or "").lower() for column in rows.columns[:-1]]
+            if names != layout.header:
+                raise MalformedCsv("a part has another header")
+            rows, awaits_header = rows[1:], False
+        yield rows
+    if len(unfinished):
+        if awaits_header:
+            raise MalformedCsv("a part has another header")
+        yield _cut(split, not continues, _joined(unfinished, [0, len(unfinished)]), layout)
+
+
+def _joined(lines: pa.Array, edges) -> pa.Array:
+    """The lines between each two consecutive ``edges`` as one text."""
+    return pc.binary_join(pa.ListArray.from_arrays(edges, lines), pa.scalar(b"\n"))
 
 
-def _pieces(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """What each split holds of each record, and whether the record ``begins`` and ``ends`` there.
+def _fields(records: pa.Array, layout: Layout) -> pa.Table:
+    if records.null_count or (pc.max(pc.binary_length(records)).as_py() or 0) > MAX_RECORD_BYTES:
+        raise MalformedCsv("a stray quote hides a record's end")
+    if len(broken := records.filter(pc.invert(pc.match_substring_regex(records, RECORD)))):
+        raise MalformedCsv(f"a quote or carriage return is out of place in {broken[0].as_py()[:200]}")
 
-    Piece 0 of a split is the rest of a record that began before it.
-    """
-    numbered = lines.withColumn("line", F.monotonically_increasing_id()).join(splits, SPLIT)
-    so_far = Window.partitionBy(*SPLIT).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    quotes_after = F.col("quotes_before") + F.sum("quotes").over(so_far)
-    marked = numbered.withColumns(
-        {"begins": (quotes_after - F.col("quotes")) % 2 == 0, "ends": quotes_after % 2 == 0}
+    names = [f"field_{place}" for place in range(len(layout.header))]
+    # The leading empty line keeps a first value's U+FEFF from being taken for a byte-order mark.
+    text = b"\n%s\n" % _joined(records, [0, len(records)])[0].as_py()
+    as_text = csv.ConvertOptions(
+        column_types=dict.fromkeys(names, pa.string()), null_values=[""], strings_can_be_null=True
     )
-    filled = marked.where(~(F.col("begins") & F.col("text").isin("", "\r")))
-    pieces = filled.withColumn("piece", F.count_if("begins").over(so_far)).groupBy(*SPLIT, "piece")
-    return pieces.agg(
-        F.bool_or("begins").alias("begins"), F.bool_or("ends").alias("ends"), _joined_by("line")
-    ).withColumn("is_first", F.expr("offset = 0 AND piece = 1"))
-
-
-def _mend(cut: DataFrame) -> DataFrame:
-    """The records whose pieces lie in more than one split."""
-    so_far = Window.partitionBy("file").orderBy("offset", "piece")
-    size = F.sum(F.octet_length("text")).over(Window.partitionBy("file", "record"))
-    numbered = cut.withColumn("record", F.count_if("begins").over(so_far)).withColumn("size", size)
-    fits = F.assert_true(F.col("size") <= MAX_RECORD_BYTES, "a stray quote hides a record's end")
-    records = numbered.where(fits.isNull()).groupBy("file", "record")
-    mended = records.agg(F.bool_or("is_first").alias("is_first"), _joined_by("offset"))
-    return mended.select("is_first", "text")
-
-
-def _joined_by(order: str) -> Column:
-    parts = F.sort_array(F.collect_list(F.struct(order, "text")))
-    return F.array_join(parts["text"], "\n").alias("text")
+    if text.isspace():
+        return pa.schema({**as_text.column_types, "cut": CUT}).empty_table().select([*names, "cut"])
+    in_one_block = csv.ReadOptions(column_names=names, use_threads=False, block_size=len(text) + 1)
+    try:
+        rows = csv.read_csv(
+            pa.BufferReader(text), in_one_block, csv.ParseOptions(newlines_in_values=True), as_text
+        )
+    except pa.ArrowInvalid as error:
+        raise MalformedCsv(str(error)) from None
+    return rows.append_column("cut", pa.nulls(len(rows), CUT))
+
+
+def _cut(split: Split, begins: bool, text: pa.Array, layout: Layout) -> pa.Table:
+    values = [[split[0]], [split[1]], [begins], text.view(pa.string())]
+    fields = {f"field_{place}": pa.nulls(1, pa.string()) for place in range(len(layout.header))}
+    return pa.table({**fields, "cut": pa.StructArray.from_arrays(values, fields=list(CUT))})

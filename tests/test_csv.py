@@ -1,17 +1,16 @@
 """CSV as files and as text in a column. The awkward and broken texts are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from coverlake.errors import CheckFailed
 from coverlake.plans.deliveries import delivered_files
 from coverlake.sources import csv_text
-from coverlake.sources.csv_files import MAX_WHOLE_FILE_BYTES, read_text_csv, write_text_csv
+from coverlake.sources.csv_files import read_text_csv, write_text_csv
 from tests.support import delivery, frame, in_order, period, rows_of, settings
 
 PARTS = ["", "007", " ", ",", '"', '""', "\\", '\\"', "\n", "\r\n", "\n\n", "#", "Đ🙂", "NULL"]
@@ -33,16 +32,16 @@ def as_csv(records, line_end="\n", quoting=csv.QUOTE_MINIMAL) -> str:
     return text.getvalue()
 
 
-@pytest.fixture(params=["whole", "in splits"])
+@pytest.fixture(params=["128m", "400", "7"], ids=["whole", "in splits", "in tiny splits"])
 def read(request, spark, tmp_path):
-    """Reads texts as the parts of one export, either way that a file can be read."""
+    """Reads texts as the parts of one export, in splits of several sizes."""
 
     def read_parts(*texts):
         for number, text in enumerate(texts):
             (tmp_path / f"part {number}.csv").write_bytes(text.encode())
-        limit = MAX_WHOLE_FILE_BYTES if request.param == "whole" else 0
-        with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
-            rows = read_text_csv(spark, str(tmp_path), limit)
+        split_bytes = request.param if sum(map(len, texts)) < 200 or request.param != "7" else "150"
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            rows = read_text_csv(spark, str(tmp_path))
         return rows.columns, rows_of(rows)
 
     return read_parts
@@ -67,15 +66,34 @@ def test_a_file_with_only_a_header_has_columns_but_no_rows(read):
         ["A,B\n1,2,3\n"],
         ['A,B\n"cut off,2\n'],
         ["A,B\n1,2\n", "B,A\n1,2\n"],
+        ['A,B\n1,5" pipe\n2,x\n'],
+        ['A,B,C\n1,5" pipe\n6" pipe,z\n'],
+        ['A,B\n"closed" early,2\n'],
+        ["A,a\n1,2\n"],
     ],
-    ids=["short record", "long record", "open quote", "other header"],
+    ids=["short", "long", "open quote", "other header", "stray", "two strays", "tail", "same name"],
 )
 def test_malformed_files_fail_the_read(read, parts):
-    errors = (Py4JJavaError, PySparkException, CheckFailed)
-    with pytest.raises(errors, match="MALFORMED|never closed|does not conform|another header"):
+    with pytest.raises(CheckFailed, match="MALFORMED"):
         read(*parts)
 
 
+def test_parts_may_differ_in_line_ends_and_in_the_case_of_their_header(read):
+    parts = 'A,B\n1,"a\r\nb"\n', "\r\n" * 6 + 'a,b\r\n﻿2,"a\nb"\r\n', ""
+    assert read(*parts) == (["a", "b"], [("1", "a\r\nb"), ("﻿2", "a\nb")])
+
+
+def test_a_large_file_is_parsed_by_many_tasks_and_a_compressed_one_alike(spark, tmp_path):
+    records = awkward_records(300)
+    (tmp_path / "plain.csv").write_bytes(as_csv(records).encode())
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(as_csv(records).encode()))
+    small = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    with settings(spark, small):
+        plain, packed = (read_text_csv(spark, str(file)) for file in sorted(tmp_path.iterdir())[::-1])
+    assert len(plain.inputFiles()) > 4
+    assert rows_of(plain) == rows_of(packed) == in_order(records)
+
+
 def test_written_files_read_back_exactly(spark, tmp_path):
     remarks = [first for first, _, _ in awkward_records(200)] + ["\r", "a\rb", "\t"]
     rows = frame(spark, "detail", [period(n, 1, ghi_chu=text) for n, text in enumerate(remarks)])
