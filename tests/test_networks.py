@@ -1,6 +1,7 @@
 """Graph and similarity analyses, against brute force and planted structure."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -90,6 +91,26 @@ def test_planted_markets_are_found_despite_a_hub(spark):
     assert groups == [*map(sorted, markets), ["away", "far"]]
 
 
+def test_large_sparse_markets_are_found_with_their_planted_modularity(spark):
+    chance = random.Random(4)
+
+    def destination(source: int) -> int:
+        is_inside = chance.random() < 0.95
+        return source // 1000 * 1000 + chance.randrange(1000) if is_inside else chance.randrange(6000)
+
+    pairs = [(source, destination(source)) for source in range(6000) for _ in range(3)]
+    pairs = [(str(source), str(target)) for source, target in pairs if source != target]
+
+    def modularity(market_of) -> float:
+        ends = Counter(market_of(employer) for pair in pairs for employer in pair)
+        inside = sum(market_of(source) == market_of(target) for source, target in pairs)
+        return inside / len(pairs) - sum((count / ends.total()) ** 2 for count in ends.values())
+
+    moves = frame_of(spark, [(*pair, 1) for pair in pairs], MOVE_COLUMNS)
+    found = dict(rows_of(labour_markets(moves), "ma_don_vi", "community"))
+    assert modularity(found.get) > modularity(lambda employer: int(employer) // 1000) - 0.02
+
+
 def test_most_moves_stay_within_a_market(spark):
     markets = queries.employer_communities(spark, data_dir("sf0.01")).toPandas()
     volume = markets.moves.sum()
