@@ -38,17 +38,19 @@ def clean_months(detail: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
     return tidied.withColumn("valid_period_range", F.col("tu_thang") <= F.col("den_thang"))
 
 
+def salary_amount(raw: Column) -> Column:
+    """The exact amount that a salary's text states, or null."""
+    text = number_text(raw, grouped=True)
+    return F.when(text.rlike(UNSIGNED_FORM), text.try_cast(SALARY))
+
+
 def clean_salary(detail: DataFrame) -> DataFrame:
     """Turn ``muc_luong`` into an exact amount, keeping the text in ``raw_muc_luong``.
 
     ``valid_muc_luong`` is true for a missing salary and for an unsigned number that fits.
     """
-    text = number_text("muc_luong", grouped=True)
     parsed = detail.withColumns(
-        {
-            "raw_muc_luong": F.col("muc_luong"),
-            "muc_luong": F.when(text.rlike(UNSIGNED_FORM), text.try_cast(SALARY)),
-        }
+        {"raw_muc_luong": F.col("muc_luong"), "muc_luong": salary_amount(F.col("muc_luong"))}
     )
     return parsed.withColumn(
         "valid_muc_luong", F.col("raw_muc_luong").isNull() | F.col("muc_luong").isNotNull()

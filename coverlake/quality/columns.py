@@ -1,6 +1,7 @@
 """Audits of single columns: what they hold, and whether it is what the source declares."""
 
 import math
+import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from coverlake.actions import count_rows
 from coverlake.functions.columns import ratio, total
+from coverlake.functions.months import tidies_to_month_in
 from coverlake.functions.parsing import (
     NUMBER_FORM,
     TIME_FORM,
@@ -18,13 +20,16 @@ from coverlake.functions.parsing import (
     normalise_null,
     readable_time,
 )
+from coverlake.operators.cleaning import salary_amount
 from coverlake.operators.joins import stack
 from coverlake.operators.partitioning import spread
-from coverlake.schema import Declared, Number, Text, Time
+from coverlake.schema import FIRST_YEAR, LAST_YEAR, Declared, Number, Text, Time
 
 # A share may move this far between two exports, or by this many standard errors if that is more.
 MAX_DRIFT = 0.05
 CHANCE_ERRORS = 4
+# Longer values are free text rather than a format; their length and shape are both "LONG".
+LONGEST_FORMAT = 32
 
 
 def profile(rows: DataFrame) -> DataFrame:
@@ -76,34 +81,67 @@ def type_violations(rows: DataFrame, declared: Mapping[str, Declared]) -> DataFr
 
 
 def drift(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per column and ``kind`` of value, its share of the rows of two exports of one table.
+    """Per column, ``aspect`` and ``kind`` of value, its share of the rows of two exports of a table.
 
-    A source that starts to leave a column empty or to write it differently passes every gate.
-    ``has_drifted`` marks a share that moved by more than ``MAX_DRIFT`` and more than chance allows.
+    A source that starts to leave a column empty or to write it differently passes every gate. The
+    aspects are a value's ``TYPE``, its ``LENGTH``, its ``SHAPE`` (``9/9`` for ``11/2019``) and, for
+    months and salaries, whether it passes ``CLEANING``. Lengths and shapes are listed only for text
+    columns and where they are common. ``has_drifted`` marks a share that moved by more than
+    ``MAX_DRIFT`` and more than chance allows.
     """
-    value = F.col("value")
-    kind = (
-        F.when(normalise_null(value).isNull(), "NO_VALUE")
-        .when(value.rlike(NUMBER_FORM), "NUMBER")
-        .when(value.rlike(TIME_FORM), "TIME")
-        .otherwise("TEXT")
-    )
     both = stack(old.withColumn("_is_new", F.lit(False)), new.withColumn("_is_new", F.lit(True)))
     columns = both.drop("_is_new").columns
     old_rows, new_rows = count_rows(old, new)
+    cells = _filled_cells(spread(both), columns, "_is_new").select("*", _name_at_place(columns))
+    forms = cells.groupBy("column_name", "_is_new", *_value_forms()).count()
+
+    mask = F.when(F.col("column_name").isin(_text_columns(old) & _text_columns(new)), F.col("mask"))
+    aspects = {
+        "TYPE": F.col("type"),
+        "CLEANING": F.col("cleaning"),
+        "LENGTH": F.when(mask == "LONG", mask).otherwise(F.length(mask).cast("string")),
+        "SHAPE": F.regexp_replace(mask, r"([9a])\1+", "$1"),
+    }
+    listed = F.explode(F.create_map(*(F.lit(part) for pair in aspects.items() for part in pair)))
     shares = (
-        _filled_cells(spread(both), columns, "_is_new")
-        .groupBy("place", kind.alias("kind"))
+        forms.select("*", listed.alias("aspect", "kind"))
+        .where("kind IS NOT NULL")
+        .groupBy("column_name", "aspect", "kind")
         .agg(
-            ratio(F.count_if(~F.col("_is_new")), F.lit(old_rows)).alias("old_share"),
-            ratio(F.count_if("_is_new"), F.lit(new_rows)).alias("new_share"),
+            ratio(F.expr("sum(if(_is_new, 0, count))"), F.lit(old_rows)).alias("old_share"),
+            ratio(F.expr("sum(if(_is_new, count, 0))"), F.lit(new_rows)).alias("new_share"),
         )
+        .where(f"aspect IN ('TYPE', 'CLEANING') OR greatest(old_share, new_share) > {MAX_DRIFT}")
     )
     # The standard error of a difference of two shares is largest where both are a half.
     chance = CHANCE_ERRORS * math.sqrt(0.25 / max(old_rows, 1) + 0.25 / max(new_rows, 1))
     has_drifted = F.abs(F.col("new_share") - F.col("old_share")) > max(MAX_DRIFT, chance)
-    named = shares.select(_name_at_place(columns), "kind", "old_share", "new_share")
-    return named.withColumn("has_drifted", has_drifted)
+    return shares.withColumn("has_drifted", has_drifted)
+
+
+def _text_columns(rows: DataFrame) -> set[str]:
+    return {name for name, kind in rows.dtypes if kind == "string"}
+
+
+def _value_forms() -> list[Column]:
+    """A cell's ``type``, its verdict in ``cleaning``, and its ``mask`` of digits and letters."""
+    value, name = F.col("value"), F.col("column_name")
+    kind = (
+        F.when(normalise_null(value).isNull(), "NO_VALUE")
+        .when(value.rlike(NUMBER_FORM), "NUMBER")
+        .when(value.rlike(TIME_FORM), "TIME")
+        .otherwise("TEXT")
+    )
+    is_month = tidies_to_month_in(value, range(FIRST_YEAR, LAST_YEAR + 1))
+    passes = F.when(name.isin("tu_thang", "den_thang"), is_month).when(
+        name == "muc_luong", salary_amount(value).isNotNull()
+    )
+    masked = F.translate(value, string.digits + string.ascii_letters, "9" * 10 + "a" * 52)
+    return [
+        kind.alias("type"),
+        F.when(passes, "VALID").when(~passes, "INVALID").alias("cleaning"),
+        F.when(F.length(value) <= LONGEST_FORMAT, masked).otherwise("LONG").alias("mask"),
+    ]
 
 
 def _violation(declared: Declared | None) -> Column | None:

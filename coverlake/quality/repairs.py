@@ -24,7 +24,8 @@ FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 
 # A plus sign, a final point, the currency and any white space say nothing about an amount.
 SALARY_DECORATION = r"(?iu)\A\+|(?:\.|đ|vnd)\z|\s"
-GROUPED_BY_POINTS = r"\A[0-9]{1,3}(\.[0-9]{3}){2,}\z"
+WITH_CURRENCY = r"(?iu)(?:đ|vnd)\s*\z"
+GROUPED_BY_POINTS = r"\A[1-9][0-9]{0,2}(\.[0-9]{3})+\z"
 WITH_EXPONENT = r"\A[0-9]+(\.[0-9]+)?[eE]\+?[0-9]{1,2}\z"
 
 
@@ -67,8 +68,12 @@ def _reread_month(name: str) -> Column:
 def _reread_salary(name: str) -> Column:
     text = F.regexp_replace(normalise_null(name), SALARY_DECORATION, "")
     written_out = F.coalesce(text.try_cast(SALARY).cast("string"), text)
+    # The currency has no fractions, so beside its mark even a single point groups thousands.
+    # Without the mark, 500.000 could mean either, and the text is left as it was sent.
+    is_thousands = (F.regexp_count(text, F.lit(r"\.")) > 1) | F.col(name).rlike(WITH_CURRENCY)
+    ungrouped = F.when(is_thousands, F.replace(text, F.lit("."))).otherwise(F.col(name))
     return (
-        F.when(text.rlike(GROUPED_BY_POINTS), F.replace(text, F.lit(".")))
+        F.when(text.rlike(GROUPED_BY_POINTS), ungrouped)
         .when(text.rlike(WITH_EXPONENT), written_out)
         .otherwise(text)
     )

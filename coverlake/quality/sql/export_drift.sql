@@ -13,18 +13,43 @@ size(table_name, old_rows, new_rows) AS (
     SELECT 'raw_master', count(*) FILTER (NOT is_new), count(*) FILTER (is_new) FROM master
     UNION ALL
     SELECT 'raw_detail', count(*) FILTER (NOT is_new), count(*) FILTER (is_new) FROM detail
+),
+described AS (
+    SELECT table_name, column_name, is_new,
+        CASE
+            WHEN upper(trim(value, ' ')) IN ('', 'NULL', 'N/A') THEN 'NO_VALUE'
+            WHEN regexp_full_match(value, '-?\d+(\.\d+)?') THEN 'NUMBER'
+            WHEN regexp_full_match(value, '\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?')
+                AND value >= '0001' THEN 'TIME'
+            ELSE 'TEXT'
+        END AS "TYPE",
+        CASE
+            WHEN column_name IN ('tu_thang', 'den_thang') THEN if(
+                regexp_full_match(value, ' *(19[6-9]\d|20[01]\d|202[0-6])(0[1-9]|1[0-2])(\.0)? *'),
+                'VALID', 'INVALID')
+            WHEN column_name = 'muc_luong' THEN if(
+                regexp_full_match(replace(trim(value, ' '), ',', ''), '\d+(\.\d+)?')
+                    AND try_cast(replace(value, ',', '') AS DECIMAL(38, 2)) < 10000000000000000,
+                'VALID', 'INVALID')
+        END AS "CLEANING",
+        CASE
+            WHEN column_name IN ('id', 'master_id', 'nld_id') THEN NULL
+            WHEN length(value) > 32 THEN 'LONG'
+            ELSE length(value)::VARCHAR
+        END AS "LENGTH",
+        CASE
+            WHEN column_name IN ('id', 'master_id', 'nld_id') THEN NULL
+            WHEN length(value) > 32 THEN 'LONG'
+            ELSE regexp_replace(regexp_replace(value, '[A-Za-z]+', 'a', 'g'), '\d+', '9', 'g')
+        END AS "SHAPE"
+    FROM cell
 )
-SELECT table_name, column_name,
-    CASE
-        WHEN upper(trim(value, ' ')) IN ('', 'NULL', 'N/A') THEN 'NO_VALUE'
-        WHEN regexp_full_match(value, '-?\d+(\.\d+)?') THEN 'NUMBER'
-        WHEN regexp_full_match(value, '\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?')
-            AND value >= '0001' THEN 'TIME'
-        ELSE 'TEXT'
-    END AS kind,
+SELECT table_name, column_name, aspect, kind,
     count(*) FILTER (NOT is_new) / nullif(old_rows, 0) AS old_share,
     count(*) FILTER (is_new) / nullif(new_rows, 0) AS new_share,
     abs(new_share - old_share)
         > greatest(0.05, 2 * sqrt(1 / greatest(old_rows, 1) + 1 / greatest(new_rows, 1))) AS has_drifted
-FROM cell JOIN size USING (table_name)
-GROUP BY table_name, column_name, kind, old_rows, new_rows
+FROM (FROM described UNPIVOT (kind FOR aspect IN ("TYPE", "CLEANING", "LENGTH", "SHAPE")))
+JOIN size USING (table_name)
+GROUP BY table_name, column_name, aspect, kind, old_rows, new_rows
+HAVING aspect IN ('TYPE', 'CLEANING') OR greatest(old_share, new_share) > 0.05

@@ -37,6 +37,11 @@ def test_damaged_periods_are_restored_exactly(spark):
     assert suggestions_for(spark, [{"salary": "N/A"}]) == [("201911", "202002", None)]
 
 
+def test_a_single_point_beside_the_currency_groups_thousands(spark):
+    found = suggestions_for(spark, [{"salary": "500.000 đ"}, {"salary": "850.000 VND"}])
+    assert [salary for *_, salary in found] == [500_000, 850_000]
+
+
 def test_nothing_is_suggested_where_the_meaning_is_open(spark):
     damages = [
         {"start": None},
@@ -45,6 +50,7 @@ def test_nothing_is_suggested_where_the_meaning_is_open(spark):
         {"start": None, "so_thang": "99999"},
         {"start": "2019-11", "salary": "-5"},
         {"salary": "1e30"},
+        {"salary": "+500.000"},
     ]
     assert suggestions_for(spark, damages) == [(None, None, None)] * len(damages)
 
@@ -65,9 +71,24 @@ def test_drift_shows_a_changed_format_and_a_dropped_column_and_nothing_else(spar
     old = read_export(spark, data_dir("sf0.01")).detail
     new = read_next_export(spark, data_dir("sf0.01")).detail
     changed = new.withColumn("muc_luong", F.concat("muc_luong", F.lit(" đ"))).drop("ma_don_vi")
-    assert rows_of(drift(old, changed).where("has_drifted"), "column_name", "kind") == [
+    flagged = rows_of(drift(old, changed).where("has_drifted"), "column_name", "aspect", "kind")
+    assert {column for column, *_ in flagged} == {"ma_don_vi", "muc_luong"}
+    assert [(column, kind) for column, aspect, kind in flagged if aspect == "TYPE"] == [
         ("ma_don_vi", "NUMBER"),
         ("ma_don_vi", "TEXT"),
         ("muc_luong", "NUMBER"),
         ("muc_luong", "TEXT"),
     ]
+
+
+def test_drift_shows_other_month_layouts_that_are_still_numbers(spark):
+    old = read_export(spark, data_dir("sf0.01")).detail.select("tu_thang", "den_thang")
+    new = old.selectExpr(
+        "tu_thang || '01' AS tu_thang", "right(den_thang, 2) || left(den_thang, 4) AS den_thang"
+    )
+    risen = drift(old, new).where("has_drifted AND new_share > old_share")
+    assert rows_of(risen, "column_name", "aspect", "kind") == [
+        ("den_thang", "CLEANING", "INVALID"),
+        ("tu_thang", "CLEANING", "INVALID"),
+        ("tu_thang", "LENGTH", "8"),
+    ]
