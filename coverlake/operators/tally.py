@@ -81,8 +81,14 @@ def _weighted_masks(
 
 def _steps(masks: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """The net change of each measure at each ``offset`` of a block."""
+    # Nearly every mask is one stretch of months, whose two edges need no search.
+    begin = "bit_count((months & -months) - 1)"
+    offsets = (
+        f"if(bit_count(months ^ shiftleft(months, 1)) = 2,"
+        f" array({begin}, {begin} + bit_count(months)), sequence(0, {BLOCK_MONTHS}))"
+    )
     edges = (
-        masks.selectExpr("*", f"explode(sequence(0, {BLOCK_MONTHS})) AS offset")
+        masks.selectExpr("*", f"explode({offsets}) AS offset")
         .where("getbit(months ^ shiftleft(months, 1), offset) = 1")
         .selectExpr("*", "getbit(months, offset) = 1 AS begins")
     )
