@@ -47,23 +47,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    gates = bronze.Gates(
-        options.expected_master_rows,
-        options.expected_detail_rows,
-        enforce_links=not options.allow_broken_links,
-        enforce_months=not options.allow_bad_months,
-    )
-    lake, files = _lake(spark, options), _files(options)
+    lake, gates, files = _lake(spark, options), _gates(options), _files(options)
     run.run_lake(options.input_dir, lake, gates, options.stages, files, options.last_year)
 
 
 def _apply(spark: SparkSession, options: argparse.Namespace) -> None:
-    arrivals = bronze.read_csv_export(spark, options.input_dir, _files(options))
-    run.apply_export(arrivals, _lake(spark, options), _files(options), options.last_year)
+    lake, gates, files = _lake(spark, options), _gates(options), _files(options)
+    arrivals = bronze.read_csv_export(spark, options.input_dir, files)
+    run.apply_export(arrivals, lake, gates, files, options.last_year)
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
-    run.run_stages(_lake(spark, options), options.layers, {}, options.last_year)
+    target = Lake(spark, options.output_dir or options.lake_dir, options.run_id)
+    run.rebuild_layers(Lake(spark, options.lake_dir), target, options.layers, options.last_year)
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -75,7 +71,7 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = export_queries()[options.name](spark, options.export_dir)
+    result = export_queries()[options.name](spark, options.export_dir or options.lake_dir)
     if options.output_dir:
         result.write.parquet(options.output_dir)
     else:
@@ -86,6 +82,15 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
     return Lake(spark, options.lake_dir, options.run_id)
 
 
+def _gates(options: argparse.Namespace) -> bronze.Gates:
+    return bronze.Gates(
+        options.expected_master_rows,
+        options.expected_detail_rows,
+        enforce_links=not options.allow_broken_links,
+        enforce_months=not options.allow_bad_months,
+    )
+
+
 def _files(options: argparse.Namespace) -> bronze.FileNames:
     return bronze.FileNames(options.master_file, options.detail_file)
 
@@ -103,27 +108,28 @@ def _parser() -> argparse.ArgumentParser:
     _add_csv_options(full, bronze.EXPORT_FILES)
     _add_writer_options(full)
     full.add_argument("--stages", nargs="+", choices=run.STAGES, default=run.STAGES)
-    full.add_argument("--expected-master-rows", type=int, default=bronze.Gates.master_rows)
-    full.add_argument("--expected-detail-rows", type=int, default=bronze.Gates.detail_rows)
-    full.add_argument("--allow-broken-links", action="store_true", help="count them but go on")
-    full.add_argument("--allow-bad-months", action="store_true", help="count them but go on")
+    _add_gate_options(full, bronze.Gates())
 
     later = command("apply", _apply, "merge a later CSV export into every layer")
     _add_csv_options(later, bronze.NEXT_EXPORT_FILES)
     _add_writer_options(later)
+    _add_gate_options(later, None)
 
     rebuild = command("rebuild", _rebuild, "rebuild layers from the stored one before them")
     rebuild.add_argument("layers", nargs="+", choices=["silver", "gold"])
     _add_writer_options(rebuild)
+    rebuild.add_argument("--output-dir", help="another lake to write the layers to")
 
     _add_writer_options(command("resume", _resume, "finish a run that stopped after Bronze"))
 
     check = command("validate", _validate, "check stored Silver and Gold, changing nothing")
     check.add_argument("--lake-dir", required=True)
 
-    query = command("query", _query, "run an audit, report or model on a Parquet export")
+    query = command("query", _query, "run an audit, report or model on a lake or an export")
     query.add_argument("name", choices=sorted(export_queries()), metavar="NAME", help="%(choices)s")
-    query.add_argument("--export-dir", required=True)
+    source = query.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lake-dir", help="a built lake, whose stored layers are read")
+    source.add_argument("--export-dir", help="a folder of Parquet tables")
     query.add_argument("--output-dir", help="a new folder for the result; else it is shown")
     return parser
 
@@ -134,6 +140,14 @@ def _add_csv_options(parser: argparse.ArgumentParser, files: bronze.FileNames) -
     parser.add_argument("--detail-file", default=files.detail, help="a file or a folder of parts")
 
 
+def _add_gate_options(parser: argparse.ArgumentParser, usual: bronze.Gates | None) -> None:
+    for kind in ("master", "detail"):
+        rows = getattr(usual, f"{kind}_rows", None)
+        parser.add_argument(f"--expected-{kind}-rows", type=int, default=rows, required=not usual)
+    parser.add_argument("--allow-broken-links", action="store_true", help="count them but go on")
+    parser.add_argument("--allow-bad-months", action="store_true", help="count them but go on")
+
+
 def _add_writer_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lake-dir", required=True)
     parser.add_argument("--last-year", type=int, default=LAST_YEAR, help="of a valid period")

@@ -1,13 +1,22 @@
-"""The inputs that many queries share, derived from an export folder or read from a lake."""
+"""The inputs that many queries share.
+
+Wherever a query takes an export folder, it takes a built lake as well. Silver is then read as it is
+stored, and is not derived again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from coverlake.operators.joins import stack
 from coverlake.operators.merge import upsert
 from coverlake.operators.routing import route_periods, silver_periods
 from coverlake.operators.versions import current_versions
-from coverlake.schema import DETAIL_COLUMNS, KEY
-from coverlake.sources.export import Export, read_export, read_next_export
+from coverlake.sources.export import (
+    Export,
+    as_exported,
+    read_export,
+    read_master,
+    read_next_export,
+)
 from coverlake.sources.lake import Dataset, Lake
 from coverlake.sources.scratch import materialise
 
@@ -15,26 +24,36 @@ REPORTED_COLUMNS = ("so_so_bhxh", "ma_don_vi", "tu_thang", "den_thang", "muc_luo
 
 
 def read_periods(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The Silver periods of the full export, computed as part of the reader's own plan."""
+    """The Silver periods. Those of an export are computed as part of the reader's own plan."""
+    if Lake(spark, export_dir).exists(Dataset.SILVER_DETAIL):
+        return read_lake_periods(spark, export_dir)
     return silver_periods(read_export(spark, export_dir))
 
 
 def read_lake_periods(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The Silver periods of a built lake, with ids as numbers so that any report can take them."""
-    periods = Lake(spark, lake_dir).live(Dataset.SILVER_DETAIL)
-    ids = [name for name, declared in DETAIL_COLUMNS.items() if declared == KEY]
-    return periods.withColumns({name: F.col(name).try_cast("bigint") for name in ids})
+    """The Silver periods of a built lake, in the form that any report takes."""
+    return as_exported(Lake(spark, lake_dir).live(Dataset.SILVER_DETAIL), "detail")
+
+
+def read_current_versions(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Each person's current version."""
+    if (lake := Lake(spark, export_dir)).exists(Dataset.SILVER_MASTER):
+        return as_exported(lake.live(Dataset.SILVER_MASTER), "master")
+    return current_versions(read_master(spark, export_dir))
 
 
 def read_routed(spark: SparkSession, export_dir: str) -> DataFrame:
-    """All periods of the full export, cleaned, each with its quarantine reason or none."""
+    """All periods, cleaned, each with its quarantine reason or none."""
+    if (lake := Lake(spark, export_dir)).exists(Dataset.QUARANTINE):
+        stored = stack(lake.live(Dataset.SILVER_DETAIL), lake.read(Dataset.QUARANTINE))
+        return as_exported(stored, "detail")
     master, detail = read_export(spark, export_dir)
     return route_periods(detail, current_versions(master))
 
 
-def store_periods(export: Export) -> DataFrame:
-    """The Silver periods' reported columns, stored once for a job that reads them several times."""
-    return materialise(silver_periods(export).select(*REPORTED_COLUMNS), "silver-periods")
+def store_periods(periods: DataFrame) -> DataFrame:
+    """The reported columns of Silver periods, stored once for a job that reads them several times."""
+    return materialise(periods.select(*REPORTED_COLUMNS), "silver-periods")
 
 
 def read_updated_export(spark: SparkSession, export_dir: str) -> Export:

@@ -7,10 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.operators.partitioning import hot_keys, will_be_broadcast
+from coverlake.operators.partitioning import hot_keys, shuffle_tasks, will_be_broadcast
 
 # About this many partners of a crowded key make one tile.
 TILE_ROWS = 256
+# The most memory that a measured list of keys may take when it is broadcast, and each key's overhead.
+BROADCAST_KEY_BYTES = 64 * 1024 * 1024
+BYTES_PER_ENTRY = 48
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,16 +38,34 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner
     nothing. So hot keys are found first. Their rows get the number of their input partition as a
     salt, which a repeated task gets again, and their few ``table`` rows are repeated per salt.
     """
-    hot = [] if will_be_broadcast(table) else hot_keys(rows, key)
-    if not hot:
+    hot = None if will_be_broadcast(table) else hot_keys(rows, key)
+    if hot is None:
         return lookup(rows, table, [key], how)
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(hot) | (F.col(key).isNull() & F.lit(None in hot))
-    ways = F.when(is_hot, salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return lookup(salted, repeated, [key, "_salt"], how).drop("_salt")
+    salts = F.broadcast(hot.withColumn("_salts", F.lit(shuffle_tasks(rows))))
+    ways = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return lookup(side, salts, [key], "left").withColumn("_salt", salt).drop("_salts")
+
+    dealt = salted(rows, F.spark_partition_id() % ways)
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return lookup(dealt, repeated, [key, "_salt"], how).drop("_salt")
+
+
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows with, or for ``anti`` without, one of the distinct, stored ``keys`` of one column.
+
+    The keys are measured. If they are few, they are broadcast and no row is shuffled.
+    """
+    if (keys.agg(key_bytes(keys)).first()[0] or 0) <= BROADCAST_KEY_BYTES:
+        return lookup(rows, F.broadcast(keys), keys.columns, how)
+    return salted_lookup(rows, keys, *keys.columns, how)
+
+
+def key_bytes(keys: DataFrame) -> Column:
+    """An aggregate for the memory that ``keys`` take in a broadcast."""
+    return F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + BYTES_PER_ENTRY)
 
 
 def tiled_join(
@@ -62,23 +83,17 @@ def tiled_join(
         return lookup(rows, partners, keys)
 
     tiles = F.coalesce("_tiles", F.lit(1))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def dealt(side: DataFrame, tile: Column) -> DataFrame:
         tiled = lookup(side, crowded, keys, "left").withColumn("_tile", tile)
         placed = tiled.select(*side.columns, F.struct(*keys, "_tile").alias("_place"))
-        return placed.repartition(tasks, "_place")
+        return placed.repartition(shuffle_tasks(rows), "_place")
 
     in_every_tile = dealt(rows, F.explode(F.sequence(F.lit(0), tiles - 1)))
     in_one_tile = dealt(partners, F.pmod(F.xxhash64(*partners.columns), tiles))
     return in_every_tile.join(in_one_tile.drop(*keys), "_place").drop("_place")
 
 
-def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs among ``others``."""
-    return salted_lookup(rows, others.select(key).distinct(), key, "semi")
-
-
 def with_key_not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` does not occur among ``others``."""
     return salted_lookup(rows, others.select(key).distinct(), key, "anti")

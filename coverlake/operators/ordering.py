@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.columns import ColumnOrName, as_column
 from coverlake.operators.joins import lookup
-from coverlake.operators.partitioning import HOT_ROWS
+from coverlake.operators.partitioning import HOT_ROWS, shuffle_tasks
 from coverlake.sources.scratch import materialise
 
 
@@ -50,8 +50,7 @@ def with_neighbours(
         return _neighbours_in_window(rows, keys, order, carry)
 
     hot_keys = materialise(hot_keys.select(*keys), "hot-keys")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(math.ceil(hot_rows / task_rows), tasks) * 4
+    slices = min(math.ceil(hot_rows / task_rows), shuffle_tasks(rows)) * 4
     ordinary = _neighbours_in_window(lookup(rows, hot_keys, keys, "anti"), keys, order, carry)
     hot = _neighbours_by_slice(lookup(rows, hot_keys, keys, "semi"), keys, order, carry, slices)
     return ordinary.unionByName(hot)

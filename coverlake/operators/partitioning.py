@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverlake.sources.scratch import materialise
 from coverlake.sources.storage import input_sizes
 
 # Compressed input below which another task costs more than it saves.
@@ -14,9 +15,10 @@ MAX_TASKS_PER_SPLIT = 8
 
 # A key with more rows than this is hot: its rows are shared out over several tasks.
 HOT_ROWS = 20_000
-# Hot keys are looked for in this share of the rows, and only the hottest get special treatment.
+# Hot keys are looked for in this share of the rows.
 SAMPLED_SHARE = 0.01
-MAX_HOT_KEYS = 200
+# A key with less than this part of an average task's rows cannot unbalance a shuffle.
+HARMLESS_TASK_SHARE = 0.1
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -34,14 +36,23 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks >= 2 * splits else rows
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` with the most rows, if any are hot.
+def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """All values of ``key`` that would unbalance a shuffle, or ``None`` if there are none.
 
-    The answer only decides where rows are processed, never what becomes of them.
+    By that measure there are fewer than ten per shuffle partition, so they can be broadcast. The
+    answer only decides where rows are processed, never what becomes of them.
     """
     counts = rows.select(key).sample(SAMPLED_SHARE, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") > HOT_ROWS * SAMPLED_SHARE)
-    return [row[key] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    most, sampled = counts.agg(F.max("count"), F.sum("count")).first()
+    per_task = (sampled or 0) / shuffle_tasks(rows)
+    harmless = max(HOT_ROWS * SAMPLED_SHARE, per_task * HARMLESS_TASK_SHARE)
+    if (most or 0) <= harmless:
+        return None
+    return materialise(counts.where(F.col("count") > harmless).select(key), "hot-keys")
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:

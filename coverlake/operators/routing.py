@@ -15,12 +15,14 @@ NLD_ID_MISMATCH = "NLD_ID_MISMATCH"
 INVALID_VALUE = "INVALID_VALUE"
 
 
-def attach_master(detail: DataFrame, versions: DataFrame, *extra: str) -> DataFrame:
+def attach_master(
+    detail: DataFrame, versions: DataFrame, *extra: str, how: str = "left"
+) -> DataFrame:
     """Add ``has_master`` and that version's ``so_so_bhxh``, ``master_nld_id`` and ``extra``."""
     parents = versions.where("id IS NOT NULL").selectExpr(
         "id AS master_id", "so_so_bhxh", "nld_id AS master_nld_id", "true AS has_master", *extra
     )
-    attached = salted_lookup(detail, parents, "master_id", "left")
+    attached = salted_lookup(detail, parents, "master_id", how)
     return attached.withColumn("has_master", F.col("has_master").isNotNull())
 
 
@@ -32,18 +34,23 @@ def route_periods(
     The reason is null, and the layer ``SILVER``, for a valid period of a ``current`` version.
     ``extra`` names further columns to take from that version.
     """
+    return _with_reason(clean_values(attach_master(detail, current, *extra), last_year))
+
+
+def route_cleaned(periods: DataFrame, current: DataFrame) -> DataFrame:
+    """``route_periods`` for rows that have their flags already, such as those routed before."""
+    return _with_reason(attach_master(periods.drop("so_so_bhxh"), current))
+
+
+def _with_reason(periods: DataFrame) -> DataFrame:
     reason = (
         F.when(~F.col("has_master"), MASTER_NOT_CURRENT)
         .when(~F.col("nld_id").eqNullSafe(F.col("master_nld_id")), NLD_ID_MISMATCH)
         .when(~has_valid_values(), INVALID_VALUE)
     )
     layer = F.when(F.col("quarantine_reason").isNull(), "SILVER").otherwise("QUARANTINE")
-    return (
-        clean_values(attach_master(detail, current, *extra), last_year)
-        .withColumn("quarantine_reason", reason)
-        .withColumn("layer", layer)
-        .drop("has_master", "master_nld_id")
-    )
+    routed = periods.withColumn("quarantine_reason", reason).withColumn("layer", layer)
+    return routed.drop("has_master", "master_nld_id")
 
 
 def sound_periods(
@@ -51,9 +58,10 @@ def sound_periods(
 ) -> DataFrame:
     """The periods that would be in Silver if ``versions`` were the current ones.
 
-    The reasons are tried in order, so the many rows of other versions are never cleaned.
+    The reason depends on both sides of the join, so the rows of other versions are never cleaned.
     """
-    routed = route_periods(detail, versions, *extra, last_year=last_year)
+    listed = attach_master(detail, versions, *extra, how="inner")
+    routed = _with_reason(clean_values(listed, last_year))
     return routed.where("quarantine_reason IS NULL").drop("quarantine_reason", *VALUE_FLAGS)
 
 

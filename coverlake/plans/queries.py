@@ -64,9 +64,11 @@ def bronze_upsert(spark: SparkSession, export_dir: str, lake_dir: str | None = N
     lake = open_lake(spark, lake_dir)
     bronze.load_bronze(read_export(spark, export_dir), lake, gates=None)
     bronze.upsert_bronze(read_next_export(spark, export_dir), lake)
-    return stack_labelled("dataset", lake.bronze().tables()).select(
-        "dataset", "id", "nld_id", "created_at", "so_so_bhxh", "master_id", *VALUES, "merge_action"
+    rows = stack_labelled("dataset", lake.bronze().tables()).select(
+        "dataset", "id", "nld_id", "created_at", "so_so_bhxh", "master_id", *VALUES
     )
+    logged = lookup(rows, lake.read(Dataset.MERGE_LOG), ["dataset", "id"], "left")
+    return logged.fillna({"merge_action": "kept"})
 
 
 def silver_master_latest(
@@ -169,7 +171,7 @@ def gold_monthly_report(
     add to the payroll, but a person is counted once.
     """
     lake = open_lake(spark, lake_dir)
-    gold.build_gold(store_periods(read_export(spark, export_dir)), lake)
+    gold.build_gold(store_periods(read_periods(spark, export_dir)), lake)
     return lake.read(Dataset.GOLD_REPORT)
 
 
@@ -193,8 +195,8 @@ def gold_incremental_refresh(
     new ones, and the two changes are new minus old.
     """
     lake = open_lake(spark, lake_dir)
-    gold.build_gold(store_periods(read_export(spark, export_dir)), lake)
-    gold.refresh_gold(store_periods(read_updated_export(spark, export_dir)), lake)
+    gold.build_gold(store_periods(read_periods(spark, export_dir)), lake)
+    gold.refresh_gold(store_periods(silver_periods(read_updated_export(spark, export_dir))), lake)
     return lake.read(Dataset.RESTATEMENTS)
 
 

@@ -5,7 +5,9 @@ the four validity flags and the reason. That lets one pass over the largest tabl
 spares Gold a join for the person.
 """
 
+from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +15,18 @@ from pyspark.sql import functions as F
 from coverlake.actions import count_rows, side_by_side
 from coverlake.errors import CheckFailed, LakeError
 from coverlake.operators.checks import require_columns
-from coverlake.operators.joins import salted_lookup, stack, with_key_in
+from coverlake.operators.cleaning import clean_values
+from coverlake.operators.joins import filter_by_keys, lookup, salted_lookup, stack
 from coverlake.operators.merge import soft_delete
 from coverlake.operators.ordering import latest_per_key
 from coverlake.operators.partitioning import spread
-from coverlake.operators.routing import route_periods
+from coverlake.operators.routing import route_cleaned, route_periods
 from coverlake.operators.versions import current_versions
 from coverlake.plans.run_log import Metrics, logged_stage
 from coverlake.schema import LAST_YEAR, REPORTING_COLUMNS
 from coverlake.sources.export import Export
 from coverlake.sources.lake import Dataset, Lake, Update
+from coverlake.sources.patch import Patch
 from coverlake.sources.scratch import materialise
 
 DETAIL_FOLDERS = {"SILVER": Dataset.SILVER_DETAIL, "QUARANTINE": Dataset.QUARANTINE}
@@ -39,7 +43,8 @@ def build_silver(bronze: Export, lake: Lake, last_year: int = LAST_YEAR) -> Metr
             require_columns(rows, REPORTING_COLUMNS[kind], f"Bronze {kind}")
         master = update.write(Dataset.SILVER_MASTER, silver_master(bronze.master))
         routed = _route(spread(bronze.detail), master, last_year)
-        metrics.update(_stage_detail(update, routed, master, bronze))
+        written = update.write_split(routed, "layer", DETAIL_FOLDERS)
+        metrics.update(_checked_counts(master, written.values(), bronze))
     return metrics
 
 
@@ -49,30 +54,16 @@ def merge_into_silver(
     """Bring stored Silver in line with a ``bronze`` into which ``arrivals`` have been merged.
 
     The result equals a rebuild, but versions are ranked again only for the people whom the arrivals
-    touch, and periods are judged again only for the versions that they touch. All other rows are
-    carried over as stored.
+    touch, and periods are judged again only for the versions that they touch. Of all other rows
+    only key columns are read, unless they share a file with a touched one and are copied with it.
     """
     with logged_stage("SILVER") as metrics, lake.update() as update:
-        stored = lake.silver(with_deleted=True)
-        if "is_deleted" in stored.master.columns:
+        if "is_deleted" in lake.read(Dataset.SILVER_MASTER).columns:
             raise LakeError("a merge would lose Silver's deleted rows; refresh it softly instead")
-        people = _touched_people(stored.master, arrivals.master)
-
-        def of_people(versions: DataFrame, how: str = "semi") -> DataFrame:
-            return salted_lookup(versions, people, "so_so_bhxh", how)
-
-        master = update.write(
-            Dataset.SILVER_MASTER,
-            stack(of_people(stored.master, "anti"), silver_master(of_people(bronze.master))),
-        )
-        periods = stack(stored.detail, lake.read(Dataset.QUARANTINE))
-        ranked_again = of_people(stack(stored.master, master))
-        versions = _touched_versions(ranked_again, periods, arrivals.detail)
-
-        kept = salted_lookup(periods, versions, "master_id", "anti")
-        listed = salted_lookup(bronze.detail, versions, "master_id", "semi")
-        judged = _route(spread(listed), master, last_year)
-        metrics.update(_stage_detail(update, stack(kept, judged), master, bronze))
+        arrivals = Export(*(stack(like.limit(0), rows) for like, rows in zip(bronze, arrivals)))
+        master, changed = _merge_master(update, lake, bronze.master, arrivals.master)
+        periods = _merge_periods(update, lake, master, changed, arrivals.detail, last_year)
+        metrics.update(_checked_counts(master, periods, bronze))
     return metrics
 
 
@@ -116,35 +107,69 @@ def replay_quarantine(
     return metrics
 
 
-def _touched_people(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The people of the arriving versions, and those whose current version now names another."""
-    former = with_key_in(stored, arrivals, "id")
-    people = former.select("so_so_bhxh").union(arrivals.select("so_so_bhxh"))
-    return materialise(people.distinct(), "touched-people")
+def _merge_master(
+    update: Update, lake: Lake, bronze: DataFrame, arrivals: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Stage the Silver master. Return it, and the ids of the touched people's old and new version."""
+    arrived = _stored_keys("id", arrivals)
+    # A resent version may name another person now, which touches the former one too.
+    former = filter_by_keys(lake.read(Dataset.SILVER_MASTER), arrived)
+    people = _stored_keys("so_so_bhxh", former, arrivals)
+    patch, winners = side_by_side(
+        lake.spark,
+        lambda: Patch(lake, Dataset.SILVER_MASTER, people),
+        lambda: _stored_keys("id", current_versions(filter_by_keys(bronze, people))),
+    )
+    before = patch.taken_rows()
+    at_hand = stack(filter_by_keys(before, arrived, "anti"), arrivals)
+    # Whole rows are fetched from Bronze only for the rare old version that is current again.
+    revived = _stored_keys("id", lookup(winners, at_hand.select("id"), ["id"], "anti"))
+    if not revived.isEmpty():
+        at_hand = stack(at_hand, filter_by_keys(filter_by_keys(bronze, revived), people))
+    return patch.stage(update, silver_master(at_hand)), stack(before.select("id"), winners)
+
+
+def _merge_periods(
+    update: Update,
+    lake: Lake,
+    master: DataFrame,
+    changed: DataFrame,
+    arrivals: DataFrame,
+    last_year: int,
+) -> list[DataFrame]:
+    """Stage and return Silver detail and the quarantine."""
+    arrived = _stored_keys("id", arrivals)
+    resent = filter_by_keys(stack(*map(lake.read, DETAIL_FOLDERS.values())), arrived)
+    versions = _stored_keys("master_id", changed.selectExpr("id AS master_id"), resent)
+    patches = side_by_side(
+        lake.spark, *(partial(Patch, lake, folder, versions) for folder in DETAIL_FOLDERS.values())
+    )
+    taken = filter_by_keys(stack(*(patch.taken_rows() for patch in patches)), arrived, "anti")
+    cleaned = stack(taken, clean_values(spread(arrivals), last_year))
+    routed = materialise(route_cleaned(cleaned, _one_per_id(master)), "touched-periods")
+    stagings = (
+        partial(patch.stage, update, routed.where(F.col("layer") == layer))
+        for patch, layer in zip(patches, DETAIL_FOLDERS, strict=True)
+    )
+    return side_by_side(lake.spark, *stagings)
 
 
-def _touched_versions(ranked_again: DataFrame, stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The versions that may have gained or lost their place, or that gain or lose a period."""
-    former = with_key_in(stored, arrivals, "id")
-    versions = stack(
-        ranked_again.selectExpr("id AS master_id"),
-        former.select("master_id"),
-        arrivals.select("master_id"),
-    )
-    return materialise(versions.distinct(), "touched-versions")
+def _stored_keys(key: str, *frames: DataFrame) -> DataFrame:
+    return materialise(stack(*(rows.select(key) for rows in frames)).distinct(), "touched-keys")
+
+
+def _one_per_id(current: DataFrame) -> DataFrame:
+    """Should two people's versions share an id, only one gets its periods."""
+    return latest_per_key(current.select("id", "nld_id", "so_so_bhxh"), ["id"], ["so_so_bhxh"])
 
 
 def _route(detail: DataFrame, current: DataFrame, last_year: int) -> DataFrame:
-    """Route periods. Should two people's versions share an id, only one gets its periods."""
-    keys = current.select("id", "nld_id", "so_so_bhxh")
-    one_per_id = latest_per_key(keys, ["id"], ["so_so_bhxh"])
-    return route_periods(detail, one_per_id, last_year=last_year)
+    return route_periods(detail, _one_per_id(current), last_year=last_year)
 
 
-def _stage_detail(update: Update, routed: DataFrame, master: DataFrame, bronze: Export) -> Metrics:
-    """Stage Silver detail and the quarantine, and check that they hold every Bronze period."""
-    written = update.write_split(routed, "layer", DETAIL_FOLDERS)
-    people, valid, held, received = count_rows(master, *written.values(), bronze.detail)
+def _checked_counts(master: DataFrame, periods: Iterable[DataFrame], bronze: Export) -> Metrics:
+    """Count Silver and the quarantine, and check that they hold every Bronze period."""
+    people, valid, held, received = count_rows(master, *periods, bronze.detail)
     if valid + held != received:
         raise CheckFailed(f"{valid} Silver and {held} quarantined rows are not Bronze's {received}")
     return {"PERSON_ROWS": people, "DETAIL_ROWS": valid, "QUARANTINE_ROWS": held}

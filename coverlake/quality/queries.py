@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverlake.inputs import read_periods, read_routed
+from coverlake.inputs import read_current_versions, read_periods, read_routed
 from coverlake.operators import cleaning
 from coverlake.operators.joins import stack_labelled
 from coverlake.operators.partitioning import spread
-from coverlake.operators.routing import attach_master, silver_periods
-from coverlake.operators.versions import current_versions
+from coverlake.operators.routing import attach_master
 from coverlake.quality import columns, history, keys, reconciliation, rejections, repairs
 from coverlake.schema import DECLARED_COLUMNS, DETAIL_COLUMNS, LAST_YEAR, MASTER_COLUMNS
 from coverlake.sources.export import read_detail, read_export, read_master, read_next_export
@@ -57,8 +56,8 @@ def constraint_report(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def current_detail_selection(spark: SparkSession, export_dir: str) -> DataFrame:
     """The periods of each person's current version, unchecked and uncleaned."""
-    master, detail = read_export(spark, export_dir)
-    listed = attach_master(detail, current_versions(master)).where("has_master")
+    current = read_current_versions(spark, export_dir)
+    listed = attach_master(read_detail(spark, export_dir), current, how="inner")
     values = ["ma_don_vi", "tu_thang", "den_thang", "muc_luong", "created_at"]
     return listed.select("id", "master_id", "nld_id", "so_so_bhxh", *values)
 
@@ -176,9 +175,8 @@ def declared_months_reconciliation(spark: SparkSession, export_dir: str) -> Data
 
     Each month of social insurance counts once. People whose total cannot be read are listed too.
     """
-    export = read_export(spark, export_dir)
-    current = current_versions(export.master)
-    return reconciliation.stated_against_counted_months(current, silver_periods(export))
+    current, periods = read_current_versions(spark, export_dir), read_periods(spark, export_dir)
+    return reconciliation.stated_against_counted_months(current, periods)
 
 
 def history_loss_check(spark: SparkSession, export_dir: str) -> DataFrame:

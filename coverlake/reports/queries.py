@@ -5,9 +5,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverlake.inputs import read_periods
+from coverlake.inputs import read_current_versions, read_periods
 from coverlake.operators.calendar import expand_months
-from coverlake.operators.versions import current_versions, version_history
+from coverlake.operators.versions import version_history
 from coverlake.reports import careers, employers, estimates, monthly, salaries
 from coverlake.sources.export import read_export, read_master
 from coverlake.sources.lake import Dataset, open_lake
@@ -105,7 +105,7 @@ def employer_dimension(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def employer_arrears(spark: SparkSession, export_dir: str) -> DataFrame:
     """The employers that owe contributions for their present workers."""
-    return employers.arrears(current_versions(read_master(spark, export_dir)))
+    return employers.arrears(read_current_versions(spark, export_dir))
 
 
 def person_summary(spark: SparkSession, export_dir: str) -> DataFrame:

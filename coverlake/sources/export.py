@@ -1,11 +1,12 @@
-"""The tables of an export folder."""
+"""The tables of an export folder. A lake's Bronze can stand in for the full export."""
 
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverlake.sources.storage import join_path
+from coverlake.schema import DECLARED_COLUMNS, KEY
+from coverlake.sources.storage import Storage, join_path
 
 
 class Export(NamedTuple):
@@ -25,12 +26,31 @@ def read_table(spark: SparkSession, export_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(export_dir, f"{name}.parquet"))
 
 
+def as_exported(rows: DataFrame, kind: str) -> DataFrame:
+    """Stored master or detail rows with ids as numbers, and null for a column that a CSV left out."""
+    present, declared = rows.columns, DECLARED_COLUMNS[kind]
+
+    def column(name: str) -> str:
+        value = f"`{name}`" if name in present else "string(NULL)"
+        return f"try_cast({value} AS bigint)" if declared.get(name) == KEY else value
+
+    names = dict.fromkeys([*declared, *present])
+    return rows.selectExpr(*(f"{column(name)} AS `{name}`" for name in names))
+
+
 def read_master(spark: SparkSession, export_dir: str) -> DataFrame:
-    return read_table(spark, export_dir, "raw_master")
+    return _read_raw(spark, export_dir, "master")
 
 
 def read_detail(spark: SparkSession, export_dir: str) -> DataFrame:
-    return read_table(spark, export_dir, "raw_detail")
+    return _read_raw(spark, export_dir, "detail")
+
+
+def _read_raw(spark: SparkSession, export_dir: str, kind: str) -> DataFrame:
+    bronze = join_path(export_dir, "bronze", kind)
+    if Storage(spark, bronze).exists(bronze):
+        return as_exported(spark.read.parquet(bronze), kind).select(*DECLARED_COLUMNS[kind])
+    return read_table(spark, export_dir, f"raw_{kind}")
 
 
 def read_export(spark: SparkSession, export_dir: str) -> Export:

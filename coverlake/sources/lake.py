@@ -1,8 +1,9 @@
 """A lake: plain Parquet folders under one root, replaced only when their successors are ready.
 
 A job writes its datasets under ``_staging``, checks them, and then swaps them in by renaming. What
-they replace is kept under ``_replaced`` to roll back to. The library never deletes stored data;
-expire that folder with the retention rules of the storage.
+they replace waits under ``_replaced`` until the swap has succeeded, and is then deleted if the same
+run wrote it. The library never deletes another run's data: that stays under ``_replaced``, out of
+every reader's sight, for the retention rules of the storage.
 """
 
 import uuid
@@ -10,11 +11,13 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from enum import StrEnum
+from pathlib import PurePosixPath
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlake.errors import LakeBusy
+from coverlake.operators.versions import current_versions
 from coverlake.sources.export import Export
 from coverlake.sources.scratch import scratch_dir, scratch_scope
 from coverlake.sources.storage import Storage, join_path
@@ -23,6 +26,8 @@ LOCK = "_lock"
 STAGING = "_staging"
 REPLACED = "_replaced"
 READY = "_ready"
+# Marks an entry of an update that goes without a successor.
+DROPPED = "-"
 
 
 class Dataset(StrEnum):
@@ -30,6 +35,7 @@ class Dataset(StrEnum):
 
     BRONZE_MASTER = "bronze/master"
     BRONZE_DETAIL = "bronze/detail"
+    MERGE_LOG = "bronze/merge_log"
     DELIVERY_LOG = "bronze/delivery_log"
     DELIVERED_DETAIL = "bronze/delivered_detail"
     SILVER_MASTER = "silver/master"
@@ -50,16 +56,28 @@ class Lake:
     """Reads the datasets under ``root`` and replaces them safely.
 
     ``writer`` names the run in the lock file. A retry under the same name takes over the lock that
-    its killed predecessor left behind.
+    its killed predecessor left behind. With ``keep_replaced``, even the datasets that this run has
+    written itself are kept when it replaces them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, writer: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, writer: str | None = None, keep_replaced: bool = False
+    ):
         self.spark = spark
         self.root = str(root)
         self.writer = writer or uuid.uuid4().hex
         self.storage = Storage(spark, self.root)
+        self.keep_replaced = keep_replaced
+        # The folders, by path, and the files, by their unique names, that this run has published.
+        self.published: set[str] = set()
+        self._is_named = writer is not None
         self._holds_lock = False
 
+    def write_as(self, writer: str) -> None:
+        """Take a name that a restart will have again, unless the caller has chosen one."""
+        if not self._is_named:
+            self.writer = writer
+
     def path(self, folder: str) -> str:
         return join_path(self.root, folder)
 
@@ -67,16 +85,19 @@ class Lake:
         return self.storage.exists(self.path(folder))
 
     def read(self, folder: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(folder))
-
-    def bronze(self) -> Export:
-        """Bronze with all its columns, of which each batch of a streamed load may add some."""
+        """A dataset. A Silver master that a stream stores by batch is read as one row per person."""
+        rows = self.spark.read.parquet(self.path(folder))
+        if folder == Dataset.SILVER_MASTER and self.batch_ids(folder):
+            return current_versions(rows.drop("batch_id"))
+        return rows
 
-        def read(folder: str) -> DataFrame:
-            is_streamed = self.exists(f"{folder}/batch_id=0")
-            return self.spark.read.parquet(self.path(folder), mergeSchema=is_streamed)
+    def batch_ids(self, folder: str) -> list[int]:
+        """The batches that have a folder of their own in a dataset that a stream writes."""
+        names = (name.partition("batch_id=") for name in self.storage.names(self.path(folder)))
+        return sorted(int(number) for before, _, number in names if not before)
 
-        return Export(read(Dataset.BRONZE_MASTER), read(Dataset.BRONZE_DETAIL))
+    def bronze(self) -> Export:
+        return Export(self.read(Dataset.BRONZE_MASTER), self.read(Dataset.BRONZE_DETAIL))
 
     def silver(self, with_deleted: bool = False) -> Export:
         read = self.read if with_deleted else self.live
@@ -165,6 +186,20 @@ class Update:
         rows.write.parquet(path)
         return self._read(path, rows)
 
+    def add_files(self, folder: str, rows: DataFrame) -> list[str]:
+        """Stage ``rows`` as further files of a stored dataset, and return where they are for now."""
+        written = self.path(f"added-{uuid.uuid4().hex}")
+        rows.write.parquet(written)
+        paths = []
+        for name in self._storage.file_names(written):
+            paths.append(self.claim(f"{folder}/{name}"))
+            self._storage.move(join_path(written, name), paths[-1])
+        return paths
+
+    def drop(self, path: str) -> None:
+        """Mark a stored folder or file to be taken out of its dataset."""
+        self._folders.append(DROPPED + path)
+
     def write_split(
         self, rows: DataFrame, column: str, folders: Mapping[str, str | None]
     ) -> dict[str, DataFrame]:
@@ -199,17 +234,40 @@ class Update:
             self._storage.make_folder(self.claim(f"{folder}/{column}={value}"))
 
     def publish(self) -> None:
+        written = [folder for folder in self._folders if self._storage.exists(self.path(folder))]
+        files = [name for folder in written for name in self._storage.file_names(self.path(folder))]
         self._storage.write_text(self.path(READY), "\n".join(self._folders))
         self.swap_in(self._folders)
+        if not self._lake.keep_replaced:
+            self._release_own_predecessors()
+            self._lake.published.update(written, files)
+
+    def _release_own_predecessors(self) -> None:
+        """Delete what the swap has replaced, as far as this run wrote every file of it."""
+        own, keeps_some = self._lake.published, False
+        for folder in (entry.removeprefix(DROPPED) for entry in self._folders):
+            if self._storage.exists(replaced := join_path(self._replaced, folder)):
+                files = self._storage.file_names(replaced)
+                if files <= own and own & {folder, *map(str, PurePosixPath(folder).parents)}:
+                    self._storage.remove_own(replaced)
+                    own -= {folder, *files}
+                else:
+                    keeps_some = True
+        if not keeps_some:
+            self._storage.remove_own(self._replaced)
 
     def swap_in(self, folders: Iterable[str]) -> None:
         """Put staged folders in place of the stored ones; undo every move if one fails."""
         moves = []
-        for folder in folders:
+        for entry in folders:
+            folder = entry.removeprefix(DROPPED)
             staged, stored = self.path(folder), self._lake.path(folder)
-            if self._storage.exists(staged):
-                if self._storage.exists(stored):
-                    moves.append((stored, join_path(self._replaced, folder)))
+            is_staged = self._storage.exists(staged)
+            replaced = join_path(self._replaced, folder)
+            is_dropped = entry != folder and not self._storage.exists(replaced)
+            if (is_staged or is_dropped) and self._storage.exists(stored):
+                moves.append((stored, replaced))
+            if is_staged:
                 moves.append((staged, stored))
         for done, (source, target) in enumerate(moves):
             try:

@@ -39,6 +39,14 @@ class Storage:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def file_names(self, path: str) -> set[str]:
+        """The names of all files at or below ``path``, except Spark's marker of a finished write."""
+        names = set()
+        for entry in self._fs.listStatus(self._path(path)):
+            found = entry.getPath()
+            names |= self.file_names(found.toString()) if entry.isDirectory() else {found.getName()}
+        return names - {"_SUCCESS"}
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -64,7 +72,7 @@ class Storage:
             stream.close()
 
     def remove_own(self, path: str) -> None:
-        """Remove a lock file, staging folder or scratch table that the calling run has made."""
+        """Remove a file or folder that the calling run has made itself."""
         self._fs.cancelDeleteOnExit(self._path(path))
         self._fs.delete(self._path(path), True)
 

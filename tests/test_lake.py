@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from coverlake.actions import side_by_side
 from coverlake.errors import LakeBusy
 from coverlake.sources.lake import READY, STAGING, Lake, Update
-from coverlake.sources.scratch import materialise
+from coverlake.sources.patch import Patch
+from coverlake.sources.scratch import materialise, release, stores_result
 from coverlake.sources.storage import Storage, join_path
+from tests.support import files_in, rows_of
 
 
 def counts(lake, *folders):
@@ -65,12 +67,44 @@ def test_the_next_writer_completes_the_swap_of_a_killed_run(spark, filled):
         assert counts(filled, "a", "b") == [5, 6]
 
 
-def test_replaced_data_is_kept(spark, filled):
+def test_a_run_leaves_nothing_of_what_it_wrote_and_then_replaced(spark, filled):
     filled.replace("a", spark.range(5))
-    (kept,) = Path(filled.root).glob("_replaced/*/a")
+    assert spark.read.parquet(*map(str, Path(filled.root).rglob("*.parquet"))).count() == 5 + 2
+    assert not list(Path(filled.root).glob("_replaced/*"))
+
+
+@pytest.mark.parametrize("reason", ["another run's", "asked to", "a foreign file"])
+def test_other_replaced_data_is_kept_out_of_sight(spark, filled, reason):
+    lake = Lake(spark, filled.root) if reason == "another run's" else filled
+    lake.keep_replaced = reason == "asked to"
+    if reason == "a foreign file":
+        Path(lake.path("a/_notes")).touch()
+    assert lake.replace("a", spark.range(5)).count() == 5
+    (kept,) = Path(lake.root).glob("_replaced/*/a")
     assert spark.read.parquet(str(kept)).count() == 1
 
 
+@pytest.mark.parametrize("group_bytes", [1, 10**6], ids=["a group per file", "one group"])
+def test_a_patch_rewrites_only_the_files_that_hold_its_keys(spark, lake, group_bytes):
+    lake.replace("a", spark.range(40, numPartitions=4).selectExpr("nullif(id, 0) AS id"))
+    before = files_in(lake.path("a"))
+    keys = materialise(spark.sql("SELECT explode(array(NULL, 15L, 99L)) AS id"), "keys")
+    with lake.update() as update:
+        patch = Patch(lake, "a", keys, group_bytes)
+        assert rows_of(patch.taken_rows()) == [(None,), (15,)]
+        assert patch.stage(update, spark.range(50, 51)).count() == 39
+    assert rows_of(lake.read("a")) == [(id,) for id in [*range(1, 15), *range(16, 40), 50]]
+    untouched = before.items() & files_in(lake.path("a")).items()
+    assert sum(path.suffix == ".parquet" for path, _ in untouched) == 2
+
+
+def test_a_patch_that_brings_a_new_column_gives_it_to_every_row(spark, filled):
+    with filled.update() as update:
+        patch = Patch(filled, "b", materialise(spark.range(1), "keys"))
+        patch.stage(update, spark.range(1).withColumn("note", F.lit("new")))
+    assert rows_of(filled.read("b")) == [(0, "new"), (1, None)]
+
+
 def test_only_one_run_writes_at_a_time(spark, lake):
     other = Lake(spark, lake.root)
     with lake.locked(), pytest.raises(LakeBusy, match=lake.writer):
@@ -112,6 +146,23 @@ def test_an_update_releases_its_own_scratch_tables_and_no_others(spark, lake):
     assert [earlier.count()] == counts(lake, "a") == [3]
 
 
+def test_a_job_keeps_its_result_but_not_its_steps_and_release_spares_other_tables(spark, filled):
+    steps = []
+
+    @stores_result
+    def job(rows):
+        steps.append(materialise(rows, "step"))
+        return steps[0]
+
+    def is_there(table):
+        return all(Storage(spark, file).exists(file) for file in table.inputFiles())
+
+    result = job(stored := filled.read("b"))
+    assert [is_there(table) for table in (*steps, result)] == [False, True]
+    release(result, stored)
+    assert [is_there(table) for table in (result, stored)] == [False, True]
+
+
 def test_an_error_is_raised_only_after_all_actions_have_ended(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):

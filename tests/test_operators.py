@@ -178,10 +178,9 @@ def test_ids_kept_as_text_rank_as_numbers(spark):
 def test_upsert_tells_null_from_empty_text_and_ignores_an_added_null_column(spark):
     stored = frame(spark, "master", [version(1, None), version(2, "B"), version(3)])
     arrivals = frame(spark, "master", [version(1, ""), version(2, "B"), version(4, ma_cd="new")])
-    assert rows_of(merge.upsert_with_actions(stored, arrivals), "id", "merge_action") == [
+    assert rows_of(merge.merge_actions(stored, arrivals), "id", "merge_action") == [
         (1, "updated"),
         (2, "unchanged"),
-        (3, "kept"),
         (4, "inserted"),
     ]
 

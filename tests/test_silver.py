@@ -1,6 +1,7 @@
 """Building, merging and refreshing Silver."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from coverlake.plans import silver
 from coverlake.quality.rejections import conservation
 from coverlake.sources.export import Export, read_export, read_next_export
 from coverlake.sources.lake import Dataset, Lake
-from tests.support import export_of, failing, files_in, period, rows_of, version
+from tests.support import export_of, failing, files_in, period, rows_of, settings, version
 
 DATASETS = (Dataset.SILVER_MASTER, Dataset.SILVER_DETAIL, Dataset.QUARANTINE)
 
@@ -75,6 +76,27 @@ def test_a_merge_keeps_the_stored_rows_of_untouched_people(spark, lake):
     assert rows_of(lake.silver().detail, "id", "ma_don_vi") == [(1, "stored"), (2, "E")]
 
 
+def test_a_merge_leaves_the_files_of_untouched_people_alone(spark, lake):
+    versions = [version(n, f"P{n // 2}") for n in range(200)]
+    periods = [period(n, n) for n in range(200)]
+    new_version, new_period = version(300, "P0"), period(300, 300)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, as_if_large):
+        silver.build_silver(export_of(spark, versions, periods), lake)
+        before = files_in(lake.root)
+        updated = export_of(spark, [*versions, new_version], [*periods, new_period])
+        metrics = silver.merge_into_silver(updated, export_of(spark, [new_version], [new_period]), lake)
+    assert metrics == {"PERSON_ROWS": 100, "DETAIL_ROWS": 100, "QUARANTINE_ROWS": 101}
+    gone = [path for path, _ in before.items() - files_in(lake.root).items()]
+    assert sorted(path.parent for path in gone if path.suffix == ".parquet") == [
+        Path(lake.path(Dataset.SILVER_DETAIL)),
+        Path(lake.path(Dataset.SILVER_MASTER)),
+    ]
+
+
 def test_soft_deletes_keep_their_first_time_and_can_be_revived(spark, lake):
     def only(number):
         return export_of(spark, [version(number)], [period(number, number)])
