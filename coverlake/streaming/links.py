@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from coverlake.actions import side_by_side
 from coverlake.functions.parsing import readable_time
 from coverlake.operators.joins import lookup, stack
+from coverlake.operators.ordering import drop_copies
 from coverlake.operators.routing import NLD_ID_MISMATCH, attach_master
 from coverlake.sources.export import Export
 from coverlake.sources.lake import Lake
 from coverlake.streaming.batches import (
     BatchLog,
-    id_ranges,
+    StateLog,
+    first_arrivals,
     interleave,
     separate,
     start_batches,
-    unseen,
 )
 
 MASTERS = "stream/links/masters"
+PERIOD_IDS = "stream/links/period_ids"
 PAIRS = "stream/links/pairs"
 EARLY = "stream/links/early_periods"
 
@@ -29,52 +32,62 @@ MAX_LAG_MICROS = 3_600_000_000
 
 def start_linking(streams: Export, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Write each period with its version as soon as both have arrived."""
+    keys = interleave(link_keys(streams))
+    return start_batches(keys, lake, "links", partial(link_batch, lake), interval)
+
+
+def link_keys(export: Export) -> Export:
+    """The columns that linking needs, with the times in microseconds."""
     stored_at = F.unix_micros(readable_time("created_at"))
-    keys = Export(
-        streams.master.select("id", "nld_id", "so_so_bhxh", stored_at.alias("master_micros")),
-        streams.detail.select("id", "master_id", "nld_id", stored_at.alias("detail_micros")),
+    return Export(
+        export.master.select("id", "nld_id", "so_so_bhxh", stored_at.alias("master_micros")),
+        export.detail.select("id", "master_id", "nld_id", stored_at.alias("detail_micros")),
     )
-    return start_batches(interleave(keys), lake, "links", partial(link_batch, lake), interval)
 
 
 def link_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     """Pair new periods with all versions so far, and periods that came early with new versions."""
     master, detail = separate(batch)
-    masters, pairs, early = (BatchLog(lake, folder) for folder in (MASTERS, PAIRS, EARLY))
-    known, waiting = masters.before(batch_id, master), early.before(batch_id, detail)
-    master_ids, detail_ids, named_ids = id_ranges(
-        batch, "master.id", "detail.id", "detail.master_id"
-    )
+    masters = StateLog(lake, MASTERS, "id")
+    still_waiting = partial(_without_master, masters=masters.before(batch_id, master))
+    early = StateLog(lake, EARLY, "master_id", still_waiting)
+    ids = stack(master.select("id"), detail.selectExpr("master_id AS id"))
 
     with lake.update() as update:
-        new_masters = masters.append(update, batch_id, unseen(master, known, master_ids))
-        new_details = unseen(detail, stack(pairs.before(batch_id, detail), waiting), detail_ids)
-        woken = lookup(
-            waiting.where(F.col("master_id").between(*master_ids)),
-            new_masters.selectExpr("id AS master_id"),
-            ["master_id"],
-            "semi",
+        known = masters.near(batch_id, master, ids)
+        unknown = lookup(drop_copies(master), known.select("id"), ["id"], "anti")
+        new_masters, new_details, waiting = side_by_side(
+            lake.spark,
+            lambda: masters.append(update, batch_id, unknown),
+            lambda: first_arrivals(StateLog(lake, PERIOD_IDS, "id"), update, batch_id, detail),
+            lambda: early.near(batch_id, detail, master.selectExpr("id AS master_id")),
+        )
+        woken = lookup(waiting, new_masters.selectExpr("id AS master_id"), ["master_id"], "semi")
+        partners = stack(known, new_masters)
+        paired = _link(stack(new_details, woken), partners).where("has_master")
+        side_by_side(
+            lake.spark,
+            lambda: BatchLog(lake, PAIRS).append(update, batch_id, paired),
+            lambda: early.append(update, batch_id, _without_master(new_details, partners)),
         )
-        partners = stack(known.where(F.col("id").between(*named_ids)), new_masters)
-        linked = _link(stack(new_details, woken), partners)
-        folders = {"true": pairs.folder_of(batch_id), "false": early.folder_of(batch_id)}
-        update.write_split(linked, "has_master", folders)
 
 
 def read_links(lake: Lake) -> DataFrame:
     """Every period seen so far: paired, or still without its master."""
-    arrived = lake.read(MASTERS).selectExpr("id AS master_id")
-    unpaired = lookup(lake.read(EARLY), arrived, ["master_id"], "anti")
-    return stack(lake.read(PAIRS), unpaired).select(
+    unpaired = _without_master(lake.read(EARLY), lake.read(MASTERS))
+    return stack(lake.read(PAIRS), unpaired.withColumn("status", F.lit("NO_MASTER"))).select(
         "id", "master_id", "so_so_bhxh", "lag_micros", "status"
     )
 
 
+def _without_master(detail: DataFrame, masters: DataFrame) -> DataFrame:
+    return lookup(detail, masters.selectExpr("id AS master_id").dropna(), ["master_id"], "anti")
+
+
 def _link(detail: DataFrame, masters: DataFrame) -> DataFrame:
     lag = F.col("detail_micros") - F.col("master_micros")
     status = (
-        F.when(~F.col("has_master"), "NO_MASTER")
-        .when(~F.col("nld_id").eqNullSafe(F.col("master_nld_id")), NLD_ID_MISMATCH)
+        F.when(~F.col("nld_id").eqNullSafe(F.col("master_nld_id")), NLD_ID_MISMATCH)
         .when(lag.isNull(), "NO_TIME")
         .when(F.abs(lag) > MAX_LAG_MICROS, "DELAYED")
         .otherwise("LINKED")

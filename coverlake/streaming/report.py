@@ -2,8 +2,8 @@
 
 A batch withdraws what the people it touches had added to each month and adds what they add now.
 People and money add up over persons. Employers do not, so the job also keeps how many periods each
-employer has per span of months, and recounts the employers that the batch touches. The work of a
-batch thus follows the people in it; earlier rows are scanned but not aggregated again.
+employer has per span of months, and recounts the employers that the batch touches. Earlier rows
+are looked up by the key ranges that the batch touches, so its work follows the people in it.
 """
 
 from functools import partial
@@ -25,12 +25,13 @@ from coverlake.schema import LAST_YEAR
 from coverlake.sources.export import Export
 from coverlake.sources.lake import Lake, Update
 from coverlake.sources.scratch import materialise
-from coverlake.streaming.batches import BatchLog, interleave, separate, start_batches
+from coverlake.streaming.batches import StateLog, interleave, separate, start_batches
 
+OWNERS = "stream/report/owners"
 VERSIONS = "stream/report/versions"
 PERIODS = "stream/report/periods"
 EMPLOYER_SPANS = "stream/report/employer_spans"
-TOTALS = "stream/report/totals"
+MONTHLY_CHANGES = "stream/report/monthly_changes"
 
 
 def start_monthly_report(
@@ -48,64 +49,70 @@ def start_monthly_report(
 
 
 def report_batch(lake: Lake, batch: DataFrame, batch_id: int, last_year: int = LAST_YEAR) -> None:
-    master, detail = separate(batch)
+    spans = StateLog(lake, EMPLOYER_SPANS, "ma_don_vi", _net_spans)
+    months = StateLog(lake, MONTHLY_CHANGES, "thang_id", _monthly_sums)
     with lake.update() as update:
-        extend = partial(_extend_log, lake, update, batch_id)
-        versions, periods = side_by_side(
-            lake.spark,
-            lambda: extend(VERSIONS, current_versions(master)),
-            lambda: extend(PERIODS, detail),
-        )
-        signed = materialise(_signed_periods(versions, periods, last_year), "signed-periods")
-        net_spans = signed.groupBy("ma_don_vi", "start", "end").agg(F.sum("sign").alias("net"))
-        employers = _signed_employers(extend(EMPLOYER_SPANS, net_spans.where("net != 0")))
-
-        changes = _monthly_changes(signed, employers)
-        log = BatchLog(lake, TOTALS)
-        months = stack(log.before(batch_id, changes, since=batch_id - 1), changes)
-        sums = (F.sum(name).alias(name) for name in changes.drop("thang_id").columns)
-        totals = log.append(update, batch_id, months.groupBy("thang_id").agg(*sums))
+        signed = _signed_periods(lake, update, batch_id, separate(batch), last_year)
+        new_spans = spans.append(update, batch_id, _net_spans(signed.withColumnRenamed("sign", "net")))
+        employers = _signed_employers(new_spans, spans.near(batch_id, new_spans, new_spans))
+
+        changes = months.append(update, batch_id, _monthly_sums(_monthly_changes(signed, employers)))
+        totals = _monthly_sums(stack(months.before(batch_id, changes), changes))
         covered = with_mean_salary(totals.where("periods > 0"))
         stage_report(update, covered.select("thang_id", *MEASURES))
 
 
-def _extend_log(
-    lake: Lake, update: Update, batch_id: int, folder: str, rows: DataFrame
+def _signed_periods(
+    lake: Lake, update: Update, batch_id: int, batch: Export, last_year: int
 ) -> DataFrame:
-    """Append ``rows`` to a log and return the whole log, with ``is_new`` true for them."""
-    log = BatchLog(lake, folder)
-    new = log.append(update, batch_id, rows)
-    earlier = log.before(batch_id, new)
-    return stack(new.selectExpr("*", "true AS is_new"), earlier.selectExpr("*", "false AS is_new"))
+    """The touched people's Silver periods before the batch (``sign`` -1) and after it (1)."""
+    owners = StateLog(lake, OWNERS, "id")
+    versions = StateLog(lake, VERSIONS, "so_so_bhxh", current_versions)
+    periods = StateLog(lake, PERIODS, "master_id")
+    new_owners, new_versions, new_periods = side_by_side(
+        lake.spark,
+        lambda: owners.append(update, batch_id, batch.master.select("id", "so_so_bhxh").distinct()),
+        lambda: versions.append(update, batch_id, current_versions(batch.master)),
+        lambda: periods.append(update, batch_id, batch.detail),
+    )
+    listing = new_periods.selectExpr("master_id AS id")
+    gaining = owners.near(batch_id, new_owners, listing).join(listing, "id", "semi")
+    people = materialise(stack(new_owners, gaining).select("so_so_bhxh").distinct(), "people")
+
+    earlier = lookup(versions.near(batch_id, new_versions, people), people, ["so_so_bhxh"], "semi")
+    candidates = _before_and_after(new_versions, earlier)
+    current = latest_per_key(candidates, ["sign", "so_so_bhxh"], version_order(candidates))
+    current = materialise(current, "versions")
+
+    stored = periods.near(batch_id, new_periods, current.selectExpr("id AS master_id"))
+    listed = stack(new_periods.withColumn("is_new", F.lit(True)), stored)
+    signed = sound_periods(listed, current, "sign", last_year=last_year)
+    spans = with_span(signed.where("sign = 1 OR is_new IS NULL"))
+    return materialise(
+        spans.select("sign", "so_so_bhxh", "ma_don_vi", "start", "end", "muc_luong"), "signed-periods"
+    )
 
 
-def _before_and_after(rows: DataFrame) -> DataFrame:
-    """Each row with ``sign`` 1, and with ``sign`` -1 as well if it was there before the batch."""
-    signed = rows.selectExpr("*", "explode(if(is_new, array(1), array(-1, 1))) AS sign")
-    return signed.drop("is_new")
+def _before_and_after(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The rows as they were before the batch, with ``sign`` -1, and as they are now, with 1."""
+    twice = earlier.selectExpr("*", "explode(array(-1, 1)) AS sign")
+    return stack(new.selectExpr("*", "1 AS sign"), twice)
 
 
-def _signed_periods(versions: DataFrame, periods: DataFrame, last_year: int) -> DataFrame:
-    """The touched people's Silver periods before the batch (``sign`` -1) and after it (1)."""
-    listing = periods.where("is_new").selectExpr("master_id AS id").distinct()
-    touched = stack(versions.where("is_new"), versions.join(listing, "id", "semi"))
-    candidates = lookup(versions, touched.select("so_so_bhxh").distinct(), ["so_so_bhxh"], "semi")
-    current = latest_per_key(
-        _before_and_after(candidates), ["sign", "so_so_bhxh"], version_order(versions)
-    )
-    # Once stored, a small batch is known to be small, and the log of periods is not shuffled.
-    signed = sound_periods(periods, materialise(current, "versions"), "sign", last_year=last_year)
-    return with_span(signed.where("sign = 1 OR NOT is_new")).select(
-        "sign", "so_so_bhxh", "ma_don_vi", "start", "end", "muc_luong"
-    )
+def _net_spans(spans: DataFrame, *by: str) -> DataFrame:
+    totals = spans.groupBy(*by, "ma_don_vi", "start", "end").agg(F.sum("net").alias("net"))
+    return totals.where("net != 0")
 
 
-def _signed_employers(net_spans: DataFrame) -> DataFrame:
+def _signed_employers(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """The spans in which the touched employers had a period before the batch and have one now."""
-    touched = net_spans.where("is_new").select("ma_don_vi").distinct()
-    keys = ["sign", "ma_don_vi", "start", "end"]
-    spans = _before_and_after(lookup(net_spans, touched, ["ma_don_vi"], "semi"))
-    return spans.groupBy(*keys).agg(F.sum("net").alias("net")).where("net > 0").select(*keys)
+    touched = lookup(earlier, new.select("ma_don_vi").distinct(), ["ma_don_vi"], "semi")
+    return _net_spans(_before_and_after(new, touched), "sign").drop("net")
+
+
+def _monthly_sums(changes: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in changes.drop("thang_id").columns)
+    return changes.groupBy("thang_id").agg(*sums)
 
 
 def _monthly_changes(periods: DataFrame, employers: DataFrame) -> DataFrame:

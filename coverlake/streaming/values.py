@@ -13,9 +13,10 @@ from coverlake.operators.joins import stack
 from coverlake.operators.routing import INVALID_VALUE
 from coverlake.schema import LAST_YEAR
 from coverlake.sources.lake import Lake
-from coverlake.streaming.batches import BatchLog, id_ranges, start_batches, unseen
+from coverlake.streaming.batches import BatchLog, StateLog, first_arrivals, start_batches
 
 ROUTES = {"VALID": "stream/valid_periods", INVALID_VALUE: "stream/rejected_periods"}
+PASSED_IDS = "stream/passed_ids"
 DAILY_QUALITY = "stream/daily_quality"
 
 
@@ -28,14 +29,11 @@ def start_value_routing(
 
 
 def route_batch(lake: Lake, periods: DataFrame, batch_id: int, last_year: int = LAST_YEAR) -> None:
-    outputs = {route: BatchLog(lake, folder) for route, folder in ROUTES.items()}
-    passed = stack(*(log.before(batch_id, periods.select("id")) for log in outputs.values()))
+    folders = {route: BatchLog(lake, folder).folder_of(batch_id) for route, folder in ROUTES.items()}
     route = F.when(has_valid_values(), "VALID").otherwise(INVALID_VALUE)
-    new = unseen(periods, passed, *id_ranges(periods, "id"))
-    routed = clean_values(new, last_year).withColumn("route", route)
     with lake.update() as update:
-        folders = {route: log.folder_of(batch_id) for route, log in outputs.items()}
-        update.write_split(routed, "route", folders)
+        new = first_arrivals(StateLog(lake, PASSED_IDS, "id"), update, batch_id, periods)
+        update.write_split(clean_values(new, last_year).withColumn("route", route), "route", folders)
 
 
 def read_routed(lake: Lake) -> DataFrame:

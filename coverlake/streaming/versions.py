@@ -3,50 +3,26 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coverlake.errors import LakeError
-from coverlake.operators.joins import lookup, stack
+from coverlake.operators.versions import current_versions
 from coverlake.plans.silver import silver_master
 from coverlake.sources.lake import Dataset, Lake
-from coverlake.sources.scratch import materialise
-from coverlake.streaming.batches import start_batches
-
-BUCKETS = 256
+from coverlake.streaming.batches import StateLog, start_batches
 
 
 def start_latest_master(
-    versions: DataFrame, lake: Lake, interval: str | None = None, buckets: int = BUCKETS
+    versions: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep one row per person in the Silver master, stored in ``buckets`` folders by person."""
-    merge = partial(merge_versions, lake, buckets=buckets)
-    return start_batches(versions, lake, "latest-master", lambda rows, _: merge(rows), interval)
-
+    """Keep the Silver master current. ``Lake.read`` gives one row per person after every batch."""
+    return start_batches(versions, lake, "latest-master", partial(merge_versions, lake), interval)
 
-def merge_versions(lake: Lake, versions: DataFrame, buckets: int = BUCKETS) -> None:
-    """Rewrite the buckets that ``versions`` touch. Merging the same ones again changes nothing.
 
-    Only the people among ``versions`` are ranked again. The others of their buckets are copied.
-    """
-    column = f"bucket_of_{buckets}"
-    bucket = F.pmod(F.xxhash64("so_so_bhxh"), F.lit(buckets)).cast("int")
+def merge_versions(lake: Lake, versions: DataFrame, batch_id: int) -> None:
+    """Store the batch's own current versions, and now and then drop those that later ones beat."""
+    log = StateLog(lake, Dataset.SILVER_MASTER, "so_so_bhxh", current_versions)
     with lake.update() as update:
-        stored_buckets = lake.storage.names(lake.path(Dataset.SILVER_MASTER))
-        if not all(name.startswith(f"{column}=") for name in stored_buckets):
-            raise LakeError(f"the stored Silver master is not laid out in {buckets} buckets")
-
-        people = materialise(versions.select("so_so_bhxh").distinct(), "touched-people")
-        touched = people.agg(F.collect_set(bucket)).first()[0]
-        if not touched:
-            if not stored_buckets:
-                update.write(f"{Dataset.SILVER_MASTER}/{column}=0", silver_master(versions))
-            return
-
-        candidates, others = [versions.withColumn(column, bucket)], []
-        if stored_buckets:
-            stored = lake.read(Dataset.SILVER_MASTER).where(F.col(column).isin(touched))
-            candidates.append(lookup(stored, people, ["so_so_bhxh"], "semi"))
-            others.append(lookup(stored, people, ["so_so_bhxh"], "anti"))
-        current = stack(silver_master(stack(*candidates)).hint("rebalance", column), *others)
-        update.write_partitioned(Dataset.SILVER_MASTER, current, column, only=touched)
+        if not all(name.startswith("batch_id=") for name in lake.storage.names(lake.path(log.folder))):
+            raise LakeError("the stored Silver master was not written by this streaming job")
+        log.append(update, batch_id, silver_master(versions))

@@ -1,6 +1,7 @@
 """The streaming jobs: late rows, copies far apart, restarts and batches that Spark repeats."""
 
 import random
+from collections import Counter
 from functools import partial
 from pathlib import Path
 
@@ -12,9 +13,9 @@ from coverlake.operators.measures import monthly_measures
 from coverlake.operators.routing import silver_periods
 from coverlake.plans.silver import silver_master
 from coverlake.sources.export import Export
-from coverlake.sources.lake import Dataset
+from coverlake.sources.lake import LOCK, Dataset, Lake
 from coverlake.streaming import bronze, links, report, values, versions
-from coverlake.streaming.batches import CHECKPOINTS, read_landing
+from coverlake.streaming.batches import CHECKPOINTS, in_ranges_of, interleave, read_landing
 from tests.odd_export import DELIVERIES, DETAIL, MASTER
 from tests.support import export_of, files_in, frame, period, rows_of, table, version
 
@@ -69,28 +70,91 @@ def test_deliveries_are_ingested_exactly_once(lake, landing):
     list(run_with_crashes(bronze.start_ingest, lake, [landing("deliveries")], *drops))
     master, detail = lake.bronze()
     assert rows_of(master, "delivery_id", "id") == [(1, "9"), (2, "10"), (3, "11"), (4, "11")]
-    branches = rows_of(detail, "delivery_id", "ma_chi_nhanh")
+    branch = "get_json_object(undeclared_fields, '$.MA_CHI_NHANH')"
+    branches = rows_of(detail.selectExpr("delivery_id", branch))
     assert branches == [(1, None), (2, " x "), (3, None), (3, None), (4, None), (4, None)]
     assert lake.read(Dataset.DELIVERY_LOG).count() == len(DELIVERIES)
 
 
 def test_the_master_is_current_after_every_batch(spark, lake, landing):
-    drops = [[], *dealt(MASTER, 3)]
-    start = partial(versions.start_latest_master, buckets=4)
+    drops, start = [[], *dealt(MASTER, 4)], versions.start_latest_master
     for number in run_with_crashes(start, lake, [landing("master")], *zip(drops)):
         expected = silver_master(frame(spark, "master", sum(drops[: number + 1], [])))
         assert rows_of(lake.read(Dataset.SILVER_MASTER), *expected.columns) == rows_of(expected)
 
 
-def test_a_batch_of_versions_rewrites_only_its_buckets(spark, lake):
-    people = frame(spark, "master", [version(n, str(n)) for n in range(40)])
-    versions.merge_versions(lake, people, buckets=4)
-    before = files_in(lake.path(Dataset.SILVER_MASTER))
-    versions.merge_versions(lake, frame(spark, "master", [version(99, "1")]), buckets=4)
-    kept = before.items() & files_in(lake.path(Dataset.SILVER_MASTER)).items()
-    assert len({path.parent for path, _ in kept}) == 3
-    with pytest.raises(LakeError, match="8 buckets"):
-        versions.merge_versions(lake, people, buckets=8)
+def test_the_stream_refuses_a_master_that_a_batch_job_wrote(spark, lake):
+    master = frame(spark, "master", [version(1)])
+    lake.replace(Dataset.SILVER_MASTER, master)
+    with pytest.raises(LakeError, match="not written by"):
+        versions.merge_versions(lake, master, 0)
+
+
+def test_a_killed_stream_takes_over_its_own_lock(spark, lake, landing):
+    masters = landing("master")
+    versions.start_latest_master(masters.stream, lake).awaitTermination()
+    lake.storage.write_text(lake.path(LOCK), lake.writer)
+    masters.land([version(1)])
+    versions.start_latest_master(masters.stream, Lake(spark, lake.root)).awaitTermination()
+    assert rows_of(lake.read(Dataset.SILVER_MASTER), "id") == [(1,)]
+
+
+@pytest.mark.parametrize("key", ["id", "lpad(id, 9, '0')"])
+def test_a_late_key_costs_a_range_of_its_own(spark, key):
+    stored = spark.range(100_000).selectExpr("id", f"if(id = 9, NULL, {key}) AS key")
+    batch = stored.where("id >= 99000 OR id IN (9, 70)")
+    assert rows_of(stored.where(in_ranges_of(batch, "key")), "id") == rows_of(batch, "id")
+
+
+def twenty_batches() -> list[tuple[list[dict], list[dict]]]:
+    """Ten versions each, with periods that are early, on time or very late, and some resent rows."""
+    chance = random.Random(5)
+    masters = [version(n, f"P{chance.randrange(n + 1)}", raw_response=f"{n:x}" * 99) for n in range(200)]
+    details = [
+        period(n, chance.choice([n // 2, n // 2, n // 2 + 15, n // 9]), employer=f"E{n % 7}")
+        for n in range(400)
+    ]
+    return [
+        ([*masters[10 * n : 10 * n + 10], masters[n]], [*details[20 * n : 20 * n + 20], details[n]])
+        for n in range(20)
+    ]
+
+
+@pytest.mark.parametrize("job", ["master", "values", "links", "report"])
+def test_a_batch_writes_what_it_brings_and_state_stays_compact(spark, lake, job):
+    apply_batch = {
+        "master": lambda batch, n: versions.merge_versions(lake, batch.master, n),
+        "values": lambda batch, n: values.route_batch(lake, batch.detail, n),
+        "links": lambda batch, n: links.link_batch(lake, interleave(links.link_keys(batch)), n),
+        "report": lambda batch, n: report.report_batch(lake, interleave(batch), n),
+    }[job]
+    batches, seen, written = twenty_batches(), set(), []
+    for number, rows in enumerate(batches):
+        for _ in range(2 if number == 16 else 1):
+            apply_batch(export_of(spark, *rows).map(lambda table: table.coalesce(1)), number)
+        files = set(Path(lake.root).rglob("*.parquet"))
+        written.append(sum(file.stat().st_size for file in files - seen))
+        seen = files
+    assert max(written[17:]) < 1.5 * max(written[1:4])
+    assert sum(written[10:]) < 2 * sum(written[:10])
+    outputs = {Path(lake.path(folder)) for folder in (*values.ROUTES.values(), links.PAIRS)}
+    state = Counter(file.parents[1] for file in seen if file.parents[1] not in outputs)
+    assert max(state.values()) <= 5
+
+    everything = export_of(spark, *(sum(tables, []) for tables in zip(*batches, strict=True)))
+    if job == "master":
+        assert rows_of(lake.read(Dataset.SILVER_MASTER)) == rows_of(silver_master(everything.master))
+    elif job == "values":
+        assert rows_of(values.read_routed(lake), "id") == [(id,) for id in range(400)]
+    elif job == "links":
+        people = dict(rows_of(everything.master, "id", "so_so_bhxh"))
+        pairs = rows_of(everything.detail.distinct(), "id", "master_id")
+        found = rows_of(links.read_links(lake), "id", "so_so_bhxh")
+        assert found == [(id, people.get(master_id)) for id, master_id in pairs]
+        assert lake.read(links.EARLY).where("master_id < 160").isEmpty()
+    else:
+        expected = monthly_measures(silver_periods(everything))
+        assert rows_of(lake.read(Dataset.GOLD_REPORT)) == rows_of(expected)
 
 
 def test_each_period_is_routed_once(lake, landing):
