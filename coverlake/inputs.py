@@ -52,7 +52,7 @@ def read_routed(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def store_periods(periods: DataFrame) -> DataFrame:
-    """The reported columns of Silver periods, stored once for a job that reads them several times."""
+    """The reported columns of Silver periods, stored once for a job that reads them often."""
     return materialise(periods.select(*REPORTED_COLUMNS), "silver-periods")
 
 

@@ -11,7 +11,7 @@ from coverlake.operators.partitioning import hot_keys, shuffle_tasks, will_be_br
 
 # About this many partners of a crowded key make one tile.
 TILE_ROWS = 256
-# The most memory that a measured list of keys may take when it is broadcast, and each key's overhead.
+# The most memory that a measured list of keys may take in a broadcast, and each key's overhead.
 BROADCAST_KEY_BYTES = 64 * 1024 * 1024
 BYTES_PER_ENTRY = 48
 

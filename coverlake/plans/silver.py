@@ -110,7 +110,7 @@ def replay_quarantine(
 def _merge_master(
     update: Update, lake: Lake, bronze: DataFrame, arrivals: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Stage the Silver master. Return it, and the ids of the touched people's old and new version."""
+    """Stage the Silver master. Return it, and the touched people's old and new version ids."""
     arrived = _stored_keys("id", arrivals)
     # A resent version may name another person now, which touches the former one too.
     former = filter_by_keys(lake.read(Dataset.SILVER_MASTER), arrived)

@@ -81,7 +81,7 @@ def type_violations(rows: DataFrame, declared: Mapping[str, Declared]) -> DataFr
 
 
 def drift(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per column, ``aspect`` and ``kind`` of value, its share of the rows of two exports of a table.
+    """Per column, ``aspect`` and ``kind`` of value, its share of the rows of two exports.
 
     A source that starts to leave a column empty or to write it differently passes every gate. The
     aspects are a value's ``TYPE``, its ``LENGTH``, its ``SHAPE`` (``9/9`` for ``11/2019``) and, for

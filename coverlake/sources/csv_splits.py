@@ -19,7 +19,9 @@ FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
 RECORD = rf"\A{FIELD}(?:,{FIELD})*\r?\z"
 # A longer record is taken for the text between two stray quotes, and fails the read.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
-CUT = pa.struct({"file": pa.int64(), "offset": pa.int64(), "begins": pa.bool_(), "text": pa.string()})
+CUT = pa.struct(
+    {"file": pa.int64(), "offset": pa.int64(), "begins": pa.bool_(), "text": pa.string()}
+)
 
 Split = tuple[int, int]
 
@@ -91,7 +93,7 @@ def _fields(records: pa.Array, layout: Layout) -> pa.Table:
     if records.null_count or (pc.max(pc.binary_length(records)).as_py() or 0) > MAX_RECORD_BYTES:
         raise MalformedCsv("a stray quote hides a record's end")
     if len(broken := records.filter(pc.invert(pc.match_substring_regex(records, RECORD)))):
-        raise MalformedCsv(f"a quote or carriage return is out of place in {broken[0].as_py()[:200]}")
+        raise MalformedCsv(f"a stray quote or carriage return in {broken[0].as_py()[:200]}")
 
     names = [f"field_{place}" for place in range(len(layout.header))]
     # The leading empty line keeps a first value's U+FEFF from being taken for a byte-order mark.

@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, export_dir: str, name: str) -> DataFrame:
 
 
 def as_exported(rows: DataFrame, kind: str) -> DataFrame:
-    """Stored master or detail rows with ids as numbers, and null for a column that a CSV left out."""
+    """Stored master or detail rows with ids as numbers, and null for columns they lack."""
     present, declared = rows.columns, DECLARED_COLUMNS[kind]
 
     def column(name: str) -> str:

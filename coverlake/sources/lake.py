@@ -85,7 +85,7 @@ class Lake:
         return self.storage.exists(self.path(folder))
 
     def read(self, folder: str) -> DataFrame:
-        """A dataset. A Silver master that a stream stores by batch is read as one row per person."""
+        """A dataset. A Silver master that a stream stores by batch has one row per person too."""
         rows = self.spark.read.parquet(self.path(folder))
         if folder == Dataset.SILVER_MASTER and self.batch_ids(folder):
             return current_versions(rows.drop("batch_id"))
@@ -187,7 +187,7 @@ class Update:
         return self._read(path, rows)
 
     def add_files(self, folder: str, rows: DataFrame) -> list[str]:
-        """Stage ``rows`` as further files of a stored dataset, and return where they are for now."""
+        """Stage ``rows`` as further files of a stored dataset, and return their staged paths."""
         written = self.path(f"added-{uuid.uuid4().hex}")
         rows.write.parquet(written)
         paths = []

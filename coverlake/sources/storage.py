@@ -40,7 +40,7 @@ class Storage:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def file_names(self, path: str) -> set[str]:
-        """The names of all files at or below ``path``, except Spark's marker of a finished write."""
+        """The names of all files at or below ``path``, except Spark's success marker."""
         names = set()
         for entry in self._fs.listStatus(self._path(path)):
             found = entry.getPath()

@@ -53,10 +53,12 @@ def report_batch(lake: Lake, batch: DataFrame, batch_id: int, last_year: int = L
     months = StateLog(lake, MONTHLY_CHANGES, "thang_id", _monthly_sums)
     with lake.update() as update:
         signed = _signed_periods(lake, update, batch_id, separate(batch), last_year)
-        new_spans = spans.append(update, batch_id, _net_spans(signed.withColumnRenamed("sign", "net")))
+        net = _net_spans(signed.withColumnRenamed("sign", "net"))
+        new_spans = spans.append(update, batch_id, net)
         employers = _signed_employers(new_spans, spans.near(batch_id, new_spans, new_spans))
 
-        changes = months.append(update, batch_id, _monthly_sums(_monthly_changes(signed, employers)))
+        both_sides = _monthly_changes(signed, employers)
+        changes = months.append(update, batch_id, _monthly_sums(both_sides))
         totals = _monthly_sums(stack(months.before(batch_id, changes), changes))
         covered = with_mean_salary(totals.where("periods > 0"))
         stage_report(update, covered.select("thang_id", *MEASURES))
@@ -88,9 +90,8 @@ def _signed_periods(
     listed = stack(new_periods.withColumn("is_new", F.lit(True)), stored)
     signed = sound_periods(listed, current, "sign", last_year=last_year)
     spans = with_span(signed.where("sign = 1 OR is_new IS NULL"))
-    return materialise(
-        spans.select("sign", "so_so_bhxh", "ma_don_vi", "start", "end", "muc_luong"), "signed-periods"
-    )
+    reported = spans.select("sign", "so_so_bhxh", "ma_don_vi", "start", "end", "muc_luong")
+    return materialise(reported, "signed-periods")
 
 
 def _before_and_after(new: DataFrame, earlier: DataFrame) -> DataFrame:

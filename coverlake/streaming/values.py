@@ -29,11 +29,12 @@ def start_value_routing(
 
 
 def route_batch(lake: Lake, periods: DataFrame, batch_id: int, last_year: int = LAST_YEAR) -> None:
-    folders = {route: BatchLog(lake, folder).folder_of(batch_id) for route, folder in ROUTES.items()}
+    folders = {route: BatchLog(lake, ROUTES[route]).folder_of(batch_id) for route in ROUTES}
     route = F.when(has_valid_values(), "VALID").otherwise(INVALID_VALUE)
     with lake.update() as update:
         new = first_arrivals(StateLog(lake, PASSED_IDS, "id"), update, batch_id, periods)
-        update.write_split(clean_values(new, last_year).withColumn("route", route), "route", folders)
+        routed = clean_values(new, last_year).withColumn("route", route)
+        update.write_split(routed, "route", folders)
 
 
 def read_routed(lake: Lake) -> DataFrame:

@@ -23,6 +23,6 @@ def merge_versions(lake: Lake, versions: DataFrame, batch_id: int) -> None:
     """Store the batch's own current versions, and now and then drop those that later ones beat."""
     log = StateLog(lake, Dataset.SILVER_MASTER, "so_so_bhxh", current_versions)
     with lake.update() as update:
-        if not all(name.startswith("batch_id=") for name in lake.storage.names(lake.path(log.folder))):
+        if len(lake.batch_ids(log.folder)) < len(lake.storage.names(lake.path(log.folder))):
             raise LakeError("the stored Silver master was not written by this streaming job")
         log.append(update, batch_id, silver_master(versions))

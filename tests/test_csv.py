@@ -79,17 +79,20 @@ def test_malformed_files_fail_the_read(read, parts):
 
 
 def test_parts_may_differ_in_line_ends_and_in_the_case_of_their_header(read):
-    parts = 'A,B\n1,"a\r\nb"\n', "\r\n" * 6 + 'a,b\r\n﻿2,"a\nb"\r\n', ""
-    assert read(*parts) == (["a", "b"], [("1", "a\r\nb"), ("﻿2", "a\nb")])
+    parts = 'A,B\n1,"a\r\nb"\n', "\r\n" * 6 + 'a,b\r\n\ufeff2,"a\nb"\r\n', ""
+    assert read(*parts) == (["a", "b"], [("1", "a\r\nb"), ("\ufeff2", "a\nb")])
 
 
 def test_a_large_file_is_parsed_by_many_tasks_and_a_compressed_one_alike(spark, tmp_path):
     records = awkward_records(300)
     (tmp_path / "plain.csv").write_bytes(as_csv(records).encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(as_csv(records).encode()))
-    small = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    small = {
+        "spark.sql.files.maxPartitionBytes": "1k",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+    }
     with settings(spark, small):
-        plain, packed = (read_text_csv(spark, str(file)) for file in sorted(tmp_path.iterdir())[::-1])
+        packed, plain = (read_text_csv(spark, str(file)) for file in sorted(tmp_path.iterdir()))
     assert len(plain.inputFiles()) > 4
     assert rows_of(plain) == rows_of(packed) == in_order(records)
 

@@ -95,8 +95,9 @@ def test_large_sparse_markets_are_found_with_their_planted_modularity(spark):
     chance = random.Random(4)
 
     def destination(source: int) -> int:
-        is_inside = chance.random() < 0.95
-        return source // 1000 * 1000 + chance.randrange(1000) if is_inside else chance.randrange(6000)
+        if chance.random() < 0.95:
+            return source // 1000 * 1000 + chance.randrange(1000)
+        return chance.randrange(6000)
 
     pairs = [(source, destination(source)) for source in range(6000) for _ in range(3)]
     pairs = [(str(source), str(target)) for source, target in pairs if source != target]

@@ -88,7 +88,8 @@ def test_a_merge_leaves_the_files_of_untouched_people_alone(spark, lake):
         silver.build_silver(export_of(spark, versions, periods), lake)
         before = files_in(lake.root)
         updated = export_of(spark, [*versions, new_version], [*periods, new_period])
-        metrics = silver.merge_into_silver(updated, export_of(spark, [new_version], [new_period]), lake)
+        arrivals = export_of(spark, [new_version], [new_period])
+        metrics = silver.merge_into_silver(updated, arrivals, lake)
     assert metrics == {"PERSON_ROWS": 100, "DETAIL_ROWS": 100, "QUARANTINE_ROWS": 101}
     gone = [path for path, _ in before.items() - files_in(lake.root).items()]
     assert sorted(path.parent for path in gone if path.suffix == ".parquet") == [

@@ -107,9 +107,11 @@ def test_a_late_key_costs_a_range_of_its_own(spark, key):
 
 
 def twenty_batches() -> list[tuple[list[dict], list[dict]]]:
-    """Ten versions each, with periods that are early, on time or very late, and some resent rows."""
+    """Ten versions each, with early, timely and very late periods, and some resent rows."""
     chance = random.Random(5)
-    masters = [version(n, f"P{chance.randrange(n + 1)}", raw_response=f"{n:x}" * 99) for n in range(200)]
+    masters = [
+        version(n, f"P{chance.randrange(n + 1)}", raw_response=f"{n:x}" * 99) for n in range(200)
+    ]
     details = [
         period(n, chance.choice([n // 2, n // 2, n // 2 + 15, n // 9]), employer=f"E{n % 7}")
         for n in range(400)
@@ -143,7 +145,8 @@ def test_a_batch_writes_what_it_brings_and_state_stays_compact(spark, lake, job)
 
     everything = export_of(spark, *(sum(tables, []) for tables in zip(*batches, strict=True)))
     if job == "master":
-        assert rows_of(lake.read(Dataset.SILVER_MASTER)) == rows_of(silver_master(everything.master))
+        expected = silver_master(everything.master)
+        assert rows_of(lake.read(Dataset.SILVER_MASTER)) == rows_of(expected)
     elif job == "values":
         assert rows_of(values.read_routed(lake), "id") == [(id,) for id in range(400)]
     elif job == "links":
