@@ -29,7 +29,11 @@ PART_FIELDS = {
     "pages": "double",
 }
 # A character, what must follow for it to be escaped, and its escape; the escape's own comes first.
-ESCAPES = (("&", "amp;|lt;|lsqb;", "&amp;"), ("<", r"/?s>|\|", "&lt;"), ("[", r"/?INST\]", "&lsqb;"))
+ESCAPES = (
+    ("&", "amp;|lt;|lsqb;", "&amp;"),
+    ("<", r"/?s>|\|", "&lt;"),
+    ("[", r"/?INST\]", "&lsqb;"),
+)
 
 
 def escape(text: Column) -> Column:
@@ -79,7 +83,8 @@ class PartVisitor:
         return _piece(TEXT, escape(F.coalesce(part["text"], F.lit(""))))
 
     def visit_image(self, part: Column) -> Column:
-        across, down = (F.ceil(_or_one(part[side]) / self.tile_pixels) for side in ("width", "height"))
+        across = F.ceil(_or_one(part["width"]) / self.tile_pixels)
+        down = F.ceil(_or_one(part["height"]) / self.tile_pixels)
         return self.attachment("image", part, across.cast("double") * down * self.tokens_per_tile)
 
     def visit_audio(self, part: Column) -> Column:

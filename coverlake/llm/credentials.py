@@ -1,8 +1,8 @@
 """Finding and redacting credentials, including those that only show as several parts together.
 
 A credential has up to three parts: an *identifier*, a *secret* and an *endpoint*. Some patterns are
-*strong* and are always reported. A user name, an address or a random-looking word is *weak*: text is
-full of them. A weak candidate is reported only if an interval join finds a complementary part
+*strong* and are always reported. A user name, an address or a random-looking word is *weak*: text
+is full of them. A weak candidate is reported only if an interval join finds a complementary part
 nearby in the same *scope*, which is a paragraph or a section of a configuration file.
 """
 
@@ -68,13 +68,15 @@ PATTERNS = (
         "account",
         IDENTIFIER,
         False,
-        rf"(?i:user(?:_?name|_?id)?|login|\buid|(?:client|account|key)_?s?id){ASSIGNED}[\w.@+-]{{2,}}",
+        rf"(?i:user(?:_?name|_?id)?|login|\buid|(?:client|account|key)_?s?id)"
+        rf"{ASSIGNED}[\w.@+-]{{2,}}",
     ),
     PartPattern(
         "endpoint",
         ENDPOINT,
         False,
-        rf"""\b[a-z][a-z0-9+]{{1,15}}://[^\s"'<>]+|(?i:host(?:name)?|server){ASSIGNED}[\w.-]{{3,}}"""
+        r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]+"""
+        rf"|(?i:host(?:name)?|server){ASSIGNED}[\w.-]{{3,}}"
         r"|\b\d{1,3}(?:\.\d{1,3}){3}:\d{2,5}\b",
     ),
 )
@@ -107,18 +109,22 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     return found.withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def redact_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
+def redact_secrets(docs: DataFrame, reach: int = 200, length_column: str = "n_chars") -> DataFrame:
     """All rows and columns of ``docs``, with each stretch of reported spans replaced by a marker.
 
-    Other texts, null ones too, stay as they are. Only suspicious rows go through a shuffle.
+    A changed text's ``length_column``, if there is one, is brought up to date. All other rows,
+    those with null texts too, stay as they are. Only suspicious rows go through a shuffle.
     """
     is_suspicious = _is_suspicious(text_or_empty())
     suspects = materialise(docs.where(is_suspicious), "suspicious-documents")
     found = lookup(keyed_rows(suspects), find_secrets(suspects, reach).distinct(), KEY)
     blank_out = F.udf(_blank_out, "string", useArrow=True)
     redacted = blank_out(F.make_valid_utf8("row.text"), "spans.start", "spans.end")
-    text = F.when(F.size("spans") > 0, redacted).otherwise(F.col("row.text"))
-    cleaned = found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    changed = F.col("row").withField("text", redacted)
+    if length_type := dict(docs.dtypes).get(length_column):
+        changed = changed.withField(length_column, F.length(redacted).try_cast(length_type))
+    row = F.when(F.size("spans") > 0, changed).otherwise(F.col("row"))
+    cleaned = found.select(row.alias("row")).select("row.*")
     return docs.where(~is_suspicious).union(cleaned)
 
 

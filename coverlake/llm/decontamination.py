@@ -60,7 +60,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows, with all their columns, in which no window of the benchmark occurs."""
-    return drop_documents(docs, find_contamination(docs, benchmark, window_words).where("n_hit > 0"))
+    found = find_contamination(docs, benchmark, window_words)
+    return drop_documents(docs, found.where("n_hit > 0"))
 
 
 def _covered(spans: Column) -> Column:

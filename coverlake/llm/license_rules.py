@@ -128,7 +128,10 @@ NAMES = {
         r"CC by nc nd",
         r"(creative commons )?ATTRIBUTION non ?commercial no ?deriv(s|atives?)",
     ],
-    "cc-by-nc-sa": [r"CC by nc sa", r"(creative commons )?ATTRIBUTION non ?commercial share ?alike"],
+    "cc-by-nc-sa": [
+        r"CC by nc sa",
+        r"(creative commons )?ATTRIBUTION non ?commercial share ?alike",
+    ],
     "cc-by-nd": [r"CC by nd", r"(creative commons )?ATTRIBUTION no ?deriv(s|atives?)"],
     "cc-by-sa": [
         r"CC by sa",
@@ -228,7 +231,8 @@ STATEMENTS = {
     "lgpl": [r"(gnu )?(lesser|library) GENERAL public license", r"LGPL"],
     "mpl": [r"MOZILLA public license"],
     "no-ai-training": [
-        r"(may|must|shall) not be used (for|in) ~3 TRAINING ~3 (ai|artificial intelligence|models?)",
+        r"(may|must|shall) not be used (for|in) ~3 TRAINING"
+        r" ~3 (ai|artificial intelligence|models?)",
         r"(may|must|shall) not be used to TRAIN ~3 (ai|artificial intelligence|models?)",
         r"text and data MINING ~6 (reserved|prohibited)",
     ],

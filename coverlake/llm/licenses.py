@@ -60,8 +60,8 @@ def compile_signatures(
     for phrase, label in base_phrases.items():
         words = folded_words(phrase.encode())
         keyword, regex = max(words, key=len), b" (?=(%s) )" % re.escape(b" ".join(words))
-        order = len(signatures)
-        signatures.append(Signature(len(tiers), order, label, BASE_CONFIDENCE, keyword, regex, True))
+        last = (len(tiers), len(signatures))
+        signatures.append(Signature(*last, label, BASE_CONFIDENCE, keyword, regex, True))
     return signatures
 
 

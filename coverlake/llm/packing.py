@@ -16,7 +16,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.llm.batches import concatenated_ranges, offsets_of, rebatch, sliced_binary, text_bytes
+from coverlake.llm.batches import (
+    concatenated_ranges,
+    offsets_of,
+    rebatch,
+    sliced_binary,
+    text_bytes,
+)
 from coverlake.llm.documents import KEY, keyed_texts
 from coverlake.llm.encoders import Vocabulary, read_vocabulary
 
@@ -39,7 +45,7 @@ class OpenSequences:
             node //= 2
 
     def take_tightest(self, length: int) -> tuple[int, int] | None:
-        """Remove the sequence with the least room of at least ``length``; return it and its room."""
+        """Remove the fullest sequence that still holds ``length``; return it and its room."""
         occupied = self._is_occupied
         node = self._leaves + length
         while not occupied[node]:

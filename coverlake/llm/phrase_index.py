@@ -64,7 +64,7 @@ def indexed_documents(index: DataFrame) -> DataFrame:
 def find_phrases(
     index: DataFrame, phrases: DataFrame, slop: int = 0, block_phrases: int = 200_000
 ) -> DataFrame:
-    """All places where the ``terms`` of a phrase stand in order, with ``slop`` words between at most.
+    """All places where a phrase's ``terms`` stand in order, with up to ``slop`` words between.
 
     Returns the document's key, the phrase's ``label`` (a string), ``start`` and exclusive ``end``
     in words, and whether the match ``is_exact``. From each start the shortest match is returned.

@@ -118,7 +118,7 @@ def fit_label_model(pattern_counts: Mapping[tuple[int, ...], int], n_rules: int)
 
 
 def fit_to_votes(voted: DataFrame, n_rules: int) -> LabelModel:
-    """The model of all rows' ``votes``. Only one count per pattern, 3 ** n_rules at most, is read."""
+    """The model of all rows' ``votes``. It collects a count per pattern: 3 ** n_rules at most."""
     patterns = voted.groupBy("votes").count().collect()
     return fit_label_model({tuple(votes): count for votes, count in patterns}, n_rules)
 

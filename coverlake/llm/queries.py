@@ -61,7 +61,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's credentials: the strong spans by kind, and all spans as ``kind:start:end``."""
+    """Each document's credentials: the strong spans by kind, and all as ``kind:start:end``."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

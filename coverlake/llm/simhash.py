@@ -25,6 +25,7 @@ from coverlake.llm.batches import text_bytes, with_keys
 from coverlake.llm.documents import KEY, keep_documents_once, keyed_texts
 from coverlake.networks.components import connected_components
 from coverlake.operators.joins import lookup, salted_lookup, stack
+from coverlake.operators.partitioning import shuffle_tasks
 from coverlake.sources.scratch import materialise, stores_result
 
 BITS = 64
@@ -146,9 +147,8 @@ def _link_cells(members: DataFrame, width: int, max_distance: int) -> DataFrame:
 
     entered = F.col("fingerprint").bitwiseXOR(_low_bits(width)).bitwiseOR(F.col("cell"))
     # A fixed count keeps these small rows, which stand for much work, from being coalesced.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = members.repartition(tasks, "cell").withColumn("entered", entered).groupBy("cell")
-    return cells.applyInArrow(link, "a long, b long")
+    dealt = members.repartition(shuffle_tasks(members), "cell").withColumn("entered", entered)
+    return dealt.groupBy("cell").applyInArrow(link, "a long, b long")
 
 
 def _link_cell(cell: pa.Table, masks: list[np.ndarray], max_distance: int) -> pa.Table:

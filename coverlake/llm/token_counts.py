@@ -19,6 +19,7 @@ from coverlake.llm.batches import rebatch, text_bytes, with_keys
 from coverlake.llm.documents import KEY, keyed_texts
 from coverlake.llm.encoders import Vocabulary, read_vocabulary
 from coverlake.operators.joins import stack
+from coverlake.operators.partitioning import shuffle_tasks
 from coverlake.sources.scratch import materialise, stores_result
 
 BATCH_BYTES = 16 << 20
@@ -71,8 +72,7 @@ def _count_in_chunks(
 
 def _splice(chunks: DataFrame, vocabulary: Vocabulary, overlap: int) -> DataFrame:
     """Each row's ``n_tokens``, which is right if all its chunks are aligned with the next."""
-    tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    encoded = chunks.repartition(tasks, "row", "start").mapInArrow(
+    encoded = chunks.repartition(shuffle_tasks(chunks), "row", "start").mapInArrow(
         partial(_encode_chunks, vocabulary=vocabulary, overlap=overlap),
         "row long, start long, n_tokens long, head map<long, long>, tail map<long, long>",
     )

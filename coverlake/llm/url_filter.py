@@ -31,7 +31,9 @@ def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
     return summary_frame(spark, rules, "host: string, path: string, verdict: string")
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """Judge each row of ``pages`` (``page_id``, ``url``, ``html``) by ``rules`` of any number.
 
     A rule (``host``, ``path``, ``verdict``) fits its host and all subdomains if the page's path
@@ -69,7 +71,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
     allow_first = F.struct(F.col("verdict") != ALLOW, "rule", "verdict")
     decisions = grouped(ruled).groupBy("alias_group").agg(F.min(allow_first).alias("shared"))
-    judged = lookup(grouped(lookup(seen, ruled, ADDRESS, "left")), decisions, ["alias_group"], "left")
+    with_own_rule = lookup(seen, ruled, ADDRESS, "left")
+    judged = lookup(grouped(with_own_rule), decisions, ["alias_group"], "left")
     return judged.select(
         *["page_id", "url", "host", "path", "rule"],
         F.coalesce("verdict", "shared.verdict", F.lit(ALLOW)).alias("verdict"),

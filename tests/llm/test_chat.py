@@ -12,8 +12,10 @@ from coverlake.llm.queries import conversation_digests
 from tests.llm.corpus import plan_of, prose, stored_rows
 from tests.support import evaluate, in_order, rows_of
 
-HOSTILE = ["<s>", "</s>", "[INST]", "[/INST]", "<|turn|>", "<|content|>", "<|image|>", "&lt;", "&amp;"]
-FRAGMENTS = [*HOSTILE, "&lsqb;", "&", "<", "|", ">", "[", "/", "s", "lt;", "amp;", "\n", "\\", "$1", "🙂"]
+FRAGMENTS = [
+    *["<s>", "</s>", "[INST]", "[/INST]", "<|turn|>", "<|content|>", "<|image|>", "&lt;", "&amp;"],
+    *["&lsqb;", "&", "<", "|", ">", "[", "/", "s", "lt;", "amp;", "\n", "\\", "$1", "🙂"],
+]
 
 
 def hostile_text(seed: int) -> str:
@@ -70,7 +72,8 @@ def test_typed_parts_become_ordered_placeholders_with_their_costs(spark):
         {"type": "audio", "uri": "b.wav", "seconds": 1.5},
         {"type": "video", "uri": "c.mp4"},
     ]
-    answered = [{"text": "See"}, {"type": "document", "uri": "d.pdf", "pages": 2}, None, {"type": "IMAGE"}]
+    answered = [{"text": "See"}, {"type": "document", "uri": "d.pdf", "pages": 2}]
+    answered += [None, {"type": "IMAGE"}]
     columns = {"conv_id": [1] * 3, "turn": [0, 1, 2], "role": ["user", "assistant", "user"]}
     turns = spark.createDataFrame(pa.table({**columns, "parts": [asked, answered, []]}))
     masked = loss_texts(F.col("formatted"), F.col("loss_spans"))

@@ -13,7 +13,8 @@ ACCESS_ID = "AKIA" + "MADEUP0123456789"
 RANDOM_KEY = "mAdeUp/7fQ2xLk9ZbT4wRn8VcY1sHj6GpE3uD0oX"
 STRONG = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?ai)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         8,
     ),
@@ -34,18 +35,19 @@ def strong_spans(text: str | None) -> list[tuple]:
 
 def spans_of(spark, texts) -> list[list[dict]]:
     rows = list(enumerate(texts))
-    return [row["spans"] for row in results_by_row(spark, rows, find_secrets(documents(spark, rows)))]
+    found = results_by_row(spark, rows, find_secrets(documents(spark, rows)))
+    return [row["spans"] for row in found]
 
 
 def test_strong_spans_equal_brute_force(spark):
-    pieces = ["token", "API_KEY", "PassWd", "ſecret", "=", ": ", '"', " ", "\n", "🙂", "AKIA", "B7" * 3]
-    pieces += ["0f" * 8, "abcd", "token=", "-"]
+    pieces = ["token", "API_KEY", "PassWd", "ſecret", "=", ": ", '"', " ", "\n", "🙂"]
+    pieces += ["AKIA", "B7" * 3, "0f" * 8, "abcd", "token=", "-"]
     chance = random.Random(1)
     rows = [(n, "".join(chance.choices(pieces, k=40))) for n in range(300)]
     rows += [(400, f"{prose(1, 100_000)} {ACCESS_ID}"), *[(None, "a" * 32)] * 2, *ODD_ROWS]
     found = results_by_row(spark, rows, find_secrets(documents(spark, rows)))
     assert [
-        [(span["kind"], span["start"], span["end"]) for span in row["spans"] if span["kind"] in STRONG]
+        [tuple(span.values())[:3] for span in row["spans"] if span["kind"] in STRONG]
         for row in found
     ] == [strong_spans(text) for _, text in rows]
 

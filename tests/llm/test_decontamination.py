@@ -40,10 +40,12 @@ def shortest_matches(words, terms, slop):
 def test_phrases_are_found_across_segments_and_blocks_but_never_across_documents(spark, slop):
     chance = random.Random(slop)
     texts = [chance.choices("abcde", [9, 5, 3, 1, 1], k=chance.randint(0, 30)) for _ in range(50)]
-    phrases = [["unseen", "a"], *(chance.choices("abcde", k=chance.randint(1, 5)) for _ in range(40))]
+    phrases = [chance.choices("abcde", k=chance.randint(1, 5)) for _ in range(40)]
+    phrases.append(["unseen", "a"])
     docs = documents(spark, list(enumerate(map(" ".join, texts))))
     table = pa.table({"label": [str(n) for n in range(len(phrases))], "terms": phrases})
-    found = find_phrases(build_index(docs, 500), spark.createDataFrame(table), slop, block_phrases=15)
+    index = build_index(docs, segment_bytes=500)
+    found = find_phrases(index, spark.createDataFrame(table), slop, block_phrases=15)
     assert rows_of(found, "doc_id", "label", "start", "end", "is_exact") == sorted(
         (doc_id, str(label), start, end, end - start == len(terms))
         for doc_id, words in enumerate(texts)
@@ -55,7 +57,7 @@ def test_phrases_are_found_across_segments_and_blocks_but_never_across_documents
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
 def test_hits_and_items_equal_brute_force(spark, broadcast_limit):
     item = prose(1, 30).split()
-    items = [(10, " ".join(item)), (9, " ".join(item[5:])), (9, " ".join(item[5:])), (2, "Two, WORDS")]
+    items = [(10, " ".join(item)), *[(9, " ".join(item[5:]))] * 2, (2, "Two, WORDS")]
     items += [(3, None), (4, "?!"), (None, "nameless item"), (5, "la " * 12), (6, "İ K")]
     rows = [
         (1, " ".join(item[:9])),

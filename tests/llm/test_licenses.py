@@ -77,7 +77,8 @@ def test_the_score_is_the_best_confidence(spark):
 
 
 def test_base_phrases_are_found_at_every_place_of_odd_and_long_texts(spark):
-    rows = [(1, "CC-by-NC " * 20_000), (2, f"{prose(1, 100_000)} Under\nthe MIT_license"), *ODD_ROWS]
+    rows = [(1, "CC-by-NC " * 20_000), (2, f"{prose(1, 100_000)} Under\nthe MIT_license")]
+    rows += ODD_ROWS
     found = results_by_row(spark, rows, scan_licenses(documents(spark, rows)))
     for (_, text), row in zip(rows, found):
         assert row["n_words"] == len(words_of(text))

@@ -49,6 +49,7 @@ def test_each_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, corpus_di
     assert STAGES[name](spark, documents(spark, []), str(corpus_dir)).collect() == []
 
 
-def test_redaction_updates_the_stated_length(spark):
-    docs = documents(spark, [(1, "token=madeup-value")]).selectExpr("*", "18L AS n_chars")
-    assert rows_of(corpus_pipeline.redact(spark, docs, ""), "text", "n_chars") == [("[REDACTED]", 10)]
+def test_redaction_updates_the_stated_length_of_changed_texts_only(spark):
+    docs = documents(spark, [(1, "token=madeup-value"), (2, "pwd=alone"), (3, None)])
+    cleaned = corpus_pipeline.redact(spark, docs.selectExpr("*", "18L AS n_chars"), "")
+    assert rows_of(cleaned, "doc_id", "n_chars") == [(1, 10), (2, 18), (3, 18)]

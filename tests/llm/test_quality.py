@@ -51,7 +51,8 @@ def test_the_fit_recovers_the_accuracies_of_simulated_rules():
 
 def test_one_objection_is_outvoted_but_junk_and_base_failures_go(spark):
     # Junk made up for the test: symbols after every word, a menu, and one phrase over and over.
-    junk = [prose(1).replace(" ", "### "), " | ".join(re.findall(r"\w{4,}", prose(2))), "a b c " * 40]
+    menu = " | ".join(re.findall(r"\w{4,}", prose(2)))
+    junk = [prose(1).replace(" ", "### "), menu, "a b c " * 40]
     texts = [prose(3).upper(), prose(4, 50), prose(5, 49), *junk]
     rows = [*enumerate(texts), *ODD_ROWS]
     found = results_by_row(spark, rows, score_quality(documents(spark, rows)))

@@ -76,7 +76,7 @@ def test_repeats_of_exactly_the_least_length_overlaps_and_odd_rows(spark):
 def test_tiny_shards_and_a_passage_in_every_document_change_nothing(spark, min_bytes):
     chance, common = random.Random(min_bytes), prose(2, 25)
     rows = [
-        (n, f"{prose(n % 40, 15)}{chance.random()}{common[n % 7 :]}{chance.choice('xyz') * (n % 130)}")
+        (n, f"{prose(n % 40, 15)}{chance.random()}{common[n % 7 :]}{'xyz'[n % 3] * (n % 130)}")
         for n in chance.sample(range(1000), 150)
     ]
     assert_equals_brute_force(spark, rows, min_bytes, shard_bytes=4_000, bucket_suffixes=100)

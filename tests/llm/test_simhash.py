@@ -59,7 +59,8 @@ def test_links_connect_exactly_the_close_fingerprints(spark, distance, cell_vari
 
 def test_copies_near_copies_and_odd_rows(spark):
     long = prose(1, 40_000)
-    rows = [(7, long), (3, f"{long} more"), (None, long), (5, "One  TWO"), (6, "one two"), *ODD_ROWS]
+    rows = [(7, long), (3, f"{long} more"), (None, long), (5, "One  TWO"), (6, "one two")]
+    rows += ODD_ROWS
     found = results_by_row(spark, rows, near_duplicate_groups(documents(spark, rows)))
     assert [row["fingerprint"] % 2**64 for row in found] == [fingerprint(text) for _, text in rows]
     components = [row["component_id"] for row in found]

@@ -42,8 +42,10 @@ def canonical(url: str) -> str:
 
 
 def test_rules_equal_brute_force_on_odd_addresses(spark):
-    rules = queries.URL_RULES | {"a.b.net/x": "block", "b.net/x/y": "allow", "deep.a.b.net": "block"}
-    urls = [None, "", "example.org/es/", "://", "http://org", "http://ORG/", "x://Ä.EXAMPLE.org/es/1"]
+    rules = queries.URL_RULES | {"a.b.net/x": "block", "b.net/x/y": "allow"}
+    rules["deep.a.b.net"] = "block"
+    urls = [None, "", "example.org/es/", "://", "http://org", "http://ORG/"]
+    urls += ["x://Ä.EXAMPLE.org/es/1"]
     urls += ["http://badexample.org/es/", "http://example.org/ES/", "http://example.org:80/es/"]
     urls += ["http://a.com?u=http://b.com/de/", "http://a.com/de/#x", "http://a.b.net/x/y"]
     urls += ["http://deep.a.b.net", f"http://{'a.' * 20_000}com/de/{'x' * 99_999}", "a://com/de/\n"]
@@ -65,7 +67,8 @@ def test_links_are_read_from_tags_but_not_from_comments_or_scripts(spark):
 
 def test_relative_links_resolve_as_in_a_browser(spark):
     base = "https://example.net/a/b/c.html?q=1"
-    links = ["d", "../d?x=1", "./d/", "/d", "//example.com/d", "?p=2", "http://example.com/", "../../../d"]
+    links = ["d", "../d?x=1", "./d/", "/d", "//example.com/d", "?p=2", "../../../d"]
+    links.append("http://example.com/")
     resolved = evaluate(spark, lambda link: resolve(F.lit(base), F.col(link)), links)
     assert resolved == [urljoin(base, link) for link in links]
 
@@ -106,7 +109,7 @@ def test_chains_cycles_and_a_hub_of_redirects_equal_brute_force(spark):
 
     ruled = {url: verdict for url in urls for *_, rule, verdict in [judge(url)] if rule}
     assert dict(rows_of(judged, "url", "verdict")) == {
-        url: ruled.get(url) or min((ruled[alias] for alias in group & ruled.keys()), default="allow")
+        url: ruled.get(url) or min(map(ruled.get, group & ruled.keys()), default="allow")
         for url, group in groups_of(urls, edges).items()
     }
 
@@ -114,7 +117,8 @@ def test_chains_cycles_and_a_hub_of_redirects_equal_brute_force(spark):
 def test_either_table_may_be_empty_but_a_verdict_must_be_known(spark):
     pages = pages_of(spark, [(1, "http://a.com/de/", None)])
     assert filter_urls(pages.limit(0), rule_table(spark, queries.URL_RULES)).collect() == []
-    assert rows_of(filter_urls(pages, rule_table(spark, {})), "rule", "verdict") == [(None, "allow")]
+    unruled = filter_urls(pages, rule_table(spark, {}))
+    assert rows_of(unruled, "rule", "verdict") == [(None, "allow")]
     with pytest.raises(ValueError, match="verdict"):
         filter_urls(pages, rule_table(spark, {"com/": "deny"}))
 
