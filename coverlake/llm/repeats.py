@@ -10,10 +10,9 @@ needs the whole corpus:
 3. The other runs are sharded by anchor, and each shard's suffixes are sorted bucket by bucket with
    a difference cover.
 
-Hashes only decide where a suffix is sorted. Whether two windows are equal is decided by their bytes.
+Hashes only decide where a suffix is sorted. Whether two windows are equal rests on their bytes.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -33,6 +32,7 @@ from coverlake.llm.batches import (
 from coverlake.llm.difference_cover import WORD, SuffixSorter
 from coverlake.llm.documents import keyed_texts
 from coverlake.operators.joins import lookup
+from coverlake.operators.partitioning import shuffle_tasks
 from coverlake.sources.scratch import materialise, stores_result
 
 # A document's place in the corpus: its id, with null last, and its hash between equal ids.
@@ -95,31 +95,27 @@ def _first_windows(
     texts: DataFrame, min_bytes: int, shard_bytes: int, bucket_suffixes: int
 ) -> DataFrame:
     """Each document's ranges of windows that share an anchor but have no earlier equal."""
-    shared = texts.mapInArrow(
-        partial(_list_shared_runs, min_bytes=min_bytes),
-        "anchor long, text binary, doc_order long, text_hash long, start long",
-    )
-    runs = materialise(_earliest_copies(shared), "shared-runs")
-    runs = _split_hot_anchors(runs, min_bytes, shard_bytes // 4)
-    total_bytes = runs.agg(F.sum(F.length("text"))).first()[0] or 0
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(math.ceil(total_bytes / shard_bytes), 2 * tasks)
-
-    def sort_shard(shard: pa.Table) -> pa.Table:
-        return _first_in_shard(shard, min_bytes, bucket_suffixes)
-
+    placed = "text binary, doc_order long, text_hash long, start long"
+    passages = texts.mapInArrow(partial(_list_shared_passages, min_bytes=min_bytes), placed)
+    passages = materialise(_earliest_copies(passages), "shared-passages")
+    runs = passages.mapInArrow(partial(_list_runs, min_bytes=min_bytes), f"anchor long, {placed}")
+    runs = materialise(_earliest_copies(runs, "anchor"), "shared-runs")
     firsts = (
-        runs.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-        .groupBy("shard")
-        .applyInArrow(sort_shard, "doc_order long, text_hash long, windows long")
+        _split_hot_anchors(runs, min_bytes, hot_bytes=shard_bytes)
+        .repartition(shuffle_tasks(runs), "anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(
+            partial(_sort_shards, min_bytes, shard_bytes, bucket_suffixes),
+            "doc_order long, text_hash long, windows long",
+        )
     )
     return firsts.groupBy(*ORIGIN).agg(F.collect_list("windows").alias("firsts"))
 
 
-def _earliest_copies(runs: DataFrame) -> DataFrame:
-    """Of equal runs only the earliest can hold a first window, so copies never meet in a task."""
-    earliest = runs.groupBy("anchor", "text").agg(F.min(F.struct(*ORIGIN, "start")).alias("place"))
-    return earliest.select("anchor", "text", "place.*")
+def _earliest_copies(texts: DataFrame, *by: str) -> DataFrame:
+    """Of equal texts only the earliest can hold a first window, so copies never meet in a task."""
+    earliest = texts.groupBy(*by, "text").agg(F.min(F.struct(*ORIGIN, "start")).alias("place"))
+    return earliest.select(*by, "text", "place.*")
 
 
 def _split_hot_anchors(runs: DataFrame, min_bytes: int, hot_bytes: int) -> DataFrame:
@@ -136,7 +132,7 @@ def _split_hot_anchors(runs: DataFrame, min_bytes: int, hot_bytes: int) -> DataF
         .withColumn("anchor", F.xxhash64("text"))
     )
     ordinary = lookup(runs, hot, ["anchor"], "anti")
-    return ordinary.unionByName(materialise(_earliest_copies(windows), "hot-windows"))
+    return ordinary.unionByName(materialise(_earliest_copies(windows, "anchor"), "hot-windows"))
 
 
 def _anchored_runs(text: bytes, min_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -176,7 +172,7 @@ def _list_anchors(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator
             continue
         rows, windows, anchors = map(np.concatenate, zip(*runs))
         anchors, chosen, counts = np.unique(anchors, return_index=True, return_counts=True)
-        origins = {name: batch[name].take(rows[chosen]) for name in ORIGIN}
+        origins = _origins(batch, rows[chosen])
         only_run = pa.array(windows[chosen], mask=counts > 1)
         yield pa.record_batch({"anchor": anchors, **origins, "windows": only_run})
 
@@ -190,31 +186,66 @@ def _outside(text: bytes, min_bytes: int, *packed: pa.ListScalar) -> tuple[np.nd
     return starts[starts < ends], ends[starts < ends]
 
 
-def _list_shared_runs(
+def _list_shared_passages(
     batches: Iterable[pa.RecordBatch], min_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """The bytes of the runs that are not lone, each once per batch, at its earliest place."""
+    """The bytes under the windows that are not lone, a stretch at a time."""
     for batch in rebatch(batches, BATCH_BYTES):
-        batch = batch.sort_by([(name, "ascending") for name in ORIGIN])
+        passages = [
+            (text[start : min(start + STRETCH, end) + min_bytes - 1], row, start)
+            for row, (text, lone) in enumerate(zip(text_bytes(batch), batch["lone"]))
+            for begin, end in zip(*_outside(text, min_bytes, lone))
+            for start in range(begin, end, STRETCH)
+        ]
+        if passages:
+            texts, rows, starts = map(list, zip(*passages))
+            yield pa.record_batch({"text": texts, **_origins(batch, rows), "start": starts})
+
+
+def _list_runs(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The bytes of the passages' runs, each once per batch, at its earliest place."""
+    # Runs overlap, so they take several times the memory of their passages.
+    for batch in map(_earliest_first, rebatch(batches, BATCH_BYTES // 8)):
         earliest: dict[bytes, tuple[int, int, int]] = {}
-        for row, (text, lone) in enumerate(zip(text_bytes(batch), batch["lone"])):
-            for begin, end in zip(*_outside(text, min_bytes, lone)):
-                passage = text[begin : end + min_bytes - 1]
-                for starts, lengths, anchors in _anchored_runs(passage, min_bytes):
-                    ends = (starts + begin + lengths + min_bytes - 1).tolist()
-                    for start, stop, anchor in zip((starts + begin).tolist(), ends, anchors):
-                        earliest.setdefault(text[start:stop], (anchor, row, start))
-        if earliest:
-            anchors, rows, starts = np.array(list(earliest.values())).T
-            origins = {name: batch[name].take(rows) for name in ORIGIN}
-            yield pa.record_batch(
-                {"anchor": anchors, "text": list(earliest), **origins, "start": starts}
-            )
+        for row, text in enumerate(text_bytes(batch)):
+            for starts, lengths, anchors in _anchored_runs(text, min_bytes):
+                ends = starts + lengths + min_bytes - 1
+                for start, end, anchor in zip(starts.tolist(), ends.tolist(), anchors.tolist()):
+                    earliest.setdefault(text[start:end], (anchor, row, start))
+        anchors, rows, starts = np.array(list(earliest.values())).T
+        places = {**_origins(batch, rows), "start": batch["start"].to_numpy()[rows] + starts}
+        yield pa.record_batch({"anchor": anchors, "text": list(earliest), **places})
+
+
+def _origins(table: pa.RecordBatch | pa.Table, rows) -> dict[str, pa.Array]:
+    return {name: table[name].take(rows) for name in ORIGIN}
+
+
+def _earliest_first(table: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:
+    return table.sort_by([(name, "ascending") for name in (*ORIGIN, "start")])
+
+
+def _sort_shards(
+    min_bytes: int, shard_bytes: int, bucket_suffixes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Cut runs that come in the order of their anchors into shards, never parting equal anchors."""
+    shard: list[pa.RecordBatch] = []
+    for batch in rebatch(batches, shard_bytes):
+        anchors = batch["anchor"].to_numpy()
+        rest = np.searchsorted(anchors, shard[-1]["anchor"][-1].as_py(), "right") if shard else None
+        if shard and rest < len(batch):
+            whole = pa.Table.from_batches([*shard, batch[:rest]])
+            yield from _first_in_shard(whole, min_bytes, bucket_suffixes).to_batches()
+            shard, batch = [], batch[rest:]
+        shard.append(batch)
+    if shard:
+        whole = pa.Table.from_batches(shard)
+        yield from _first_in_shard(whole, min_bytes, bucket_suffixes).to_batches()
 
 
 def _first_in_shard(runs: pa.Table, min_bytes: int, bucket_suffixes: int) -> pa.Table:
     """Walk along a shard's suffix array and keep the earliest of each stretch of equal windows."""
-    runs = runs.sort_by([(name, "ascending") for name in (*ORIGIN, "start")])
+    runs = _earliest_first(runs)
     texts = text_bytes(runs)
     offsets = offsets_of([len(text) for text in texts])
     positions = concatenated_ranges(offsets[:-1], np.diff(offsets) - min_bytes + 1)
@@ -233,8 +264,7 @@ def _first_in_shard(runs: pa.Table, min_bytes: int, bucket_suffixes: int) -> pa.
     begins, ends = true_runs(is_first)
     rows = np.searchsorted(offsets, begins, side="right") - 1
     starts = runs["start"].to_numpy()[rows] + begins - offsets[rows]
-    origins = {name: runs[name].take(rows) for name in ORIGIN}
-    return pa.table({**origins, "windows": starts << 32 | (ends - begins)})
+    return pa.table({**_origins(runs, rows), "windows": starts << 32 | (ends - begins)})
 
 
 def _cut_repeats(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
