@@ -5,20 +5,24 @@ the library does by default.
 """
 
 import os
+import re
 from collections.abc import Sequence
-from itertools import chain
+from functools import partial
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
 from coverlake.llm.batches import concatenated_ranges, offsets_of, sliced_binary
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-# Distinct words per call of the library, and words whose ids are looked up at once.
-ENCODED_WORDS, GATHERED_WORDS = 1 << 10, 1 << 16
+# Texts that are split into words at once, and words that are encoded as one string.
+SLAB_TEXTS, STRETCH_WORDS = 128, 64
 
 
 class Tokens(NamedTuple):
@@ -58,7 +62,7 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
 
 
 def _as_tokens(id_lists) -> Tokens:
-    arrays = [np.array(ids, "<u4") for ids in id_lists]
+    arrays = [np.asarray(ids, "<u4") for ids in id_lists]
     return Tokens(np.concatenate([np.empty(0, "<u4"), *arrays]), offsets_of([*map(len, arrays)]))
 
 
@@ -94,7 +98,7 @@ class JsonEncoder:
 
     def _is_plain_byte_level(self) -> bool:
         """Whether the tokens spell the text's own bytes, and a space begins the word after it."""
-        splitter = self._tokenizer.pre_tokenizer
+        splitter, added = self._tokenizer.pre_tokenizer, self._added.values()
         return (
             self._tokenizer.normalizer is None
             and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
@@ -103,11 +107,8 @@ class JsonEncoder:
             and isinstance(model := self._tokenizer.model, tokenizers.models.BPE)
             and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
             and all(model.token_to_id(byte) is not None for byte in splitter.alphabet())
-            and not any(
-                token.lstrip or token.rstrip or " " in token.content or token.content[0].isalnum()
-                or not token.content.isascii()
-                for token in self._added.values()
-            )
+            and not any(token.lstrip or token.rstrip for token in added)
+            and all(re.fullmatch(r"[\w<>|/\[\]-]+", token.content, re.ASCII) for token in added)
         )
 
     def _measure_tokens(self) -> np.ndarray:
@@ -118,45 +119,63 @@ class JsonEncoder:
 
     def _encode_distinct_words(self, texts: Sequence[bytes]) -> Tokens:
         """The same ids as from whole texts, but the library sees each distinct word only once."""
-        data, text_offsets = b"".join(texts), offsets_of([len(text) for text in texts])
-        is_cut = _word_starts(np.frombuffer(data, np.uint8))
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = sliced_binary(data, cuts).dictionary_encode()
-
-        distinct = words.dictionary.to_pylist()
-        encodings = (
-            self._tokenizer.encode_batch_fast(
-                [[word.decode() for word in distinct[start : start + ENCODED_WORDS]]],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )[0].ids
-            for start in range(0, len(distinct), ENCODED_WORDS)
+        slabs = [_split_words(slab) for slab in batched(texts, SLAB_TEXTS)]
+        words = pa.chunked_array([words for words, _ in slabs], pa.binary()).dictionary_encode()
+        words_per_text = [count for _, counts in slabs for count in counts]
+        del slabs
+        if not len(words):
+            return _as_tokens([] for _ in texts)
+
+        known = self._encode_words(words.chunks[-1].dictionary)
+        sizes = np.diff(known.offsets).astype(np.int32)
+        codes = np.concatenate([chunk.indices.to_numpy() for chunk in words.chunks])
+        return _as_tokens(
+            known.ids[concatenated_ranges(known.offsets[own], sizes[own])]
+            for own in np.split(codes, np.cumsum(words_per_text[:-1], dtype=np.int64))
         )
-        known_ids = np.fromiter(chain.from_iterable(encodings), "<u4")
-        word_offsets = offsets_of([len(word) for word in distinct])
-        first_ids = np.searchsorted(offsets_of(self._token_bytes[known_ids]), word_offsets)
 
-        codes = words.indices.to_numpy()
-        starts, lengths = first_ids[codes], np.diff(first_ids)[codes]
-        blocks = (slice(at, at + GATHERED_WORDS) for at in range(0, len(codes), GATHERED_WORDS))
-        ids = _as_tokens(known_ids[concatenated_ranges(starts[at], lengths[at])] for at in blocks)
-        return Tokens(ids.ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)])
+    def _encode_words(self, words: pa.Array) -> Tokens:
+        """Each word's ids. Words go to the library in stretches that it splits back into them."""
+        offsets = offsets_of(pc.binary_length(words).to_numpy())
+        data = words.buffers()[2][: offsets[-1]]
+        is_cut = ~_sure_boundaries(data)[offsets]
+        is_cut[::STRETCH_WORDS] = True
+        stretches = sliced_binary(data, offsets[is_cut]).cast(pa.string()).to_pylist()
+        encode = partial(
+            self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False
+        )
+        ids = _as_tokens(encode([part])[0].ids for part in batched(stretches, STRETCH_WORDS)).ids
+        return Tokens(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+
+def _split_words(texts: Sequence[bytes]) -> tuple[pa.Array, list[int]]:
+    """The pieces of the texts that are encoded independently, and how many each text has."""
+    data, text_offsets = b"".join(texts), offsets_of([len(text) for text in texts])
+    is_cut = _sure_boundaries(data)
+    is_cut[text_offsets] = True
+
+    # In scripts beyond ASCII, a space also begins a pre-token if no white space follows it in its
+    # text. The UTF-8 of all white space beyond ASCII begins with C2, E1, E2 or E3.
+    codes = np.frombuffer(data, np.uint8)
+    is_visible = (codes[1:] > 0xC2) & ((codes[1:] < 0xE1) | (codes[1:] > 0xE3))
+    is_cut[:-2] |= (codes[:-1] == ord(" ")) & is_visible & ~is_cut[1:-1]
+
+    cuts = np.flatnonzero(is_cut)
+    return sliced_binary(data, cuts), np.diff(np.searchsorted(cuts, text_offsets)).tolist()
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Flag the spaces at which the byte-level splitter is sure to begin a pre-token.
+def _sure_boundaries(data) -> np.ndarray:
+    """Flag places where the byte-level splitter begins a pre-token, whatever surrounds them.
 
-    These follow a visible ASCII character, or precede a character that is neither white space nor
-    the start of a special string. All white space beyond ASCII begins with C2, E1, E2 or E3.
+    They lie between a visible ASCII character and a space, or a small letter and a comma or point.
     """
-    spaces = np.flatnonzero(data[1:-1] == ord(" ")) + 1
-    before, after = data[spaces - 1], data[spaces + 1]
-    follows_visible = (before > 0x20) & (before < 0x7F)
-    precedes_visible = (after > 0xC2) & ((after < 0xE1) | (after > 0xE3))
-    is_start = np.zeros(len(data) + 1, bool)
-    is_start[spaces[follows_visible | precedes_visible]] = True
-    return is_start
+    codes = np.frombuffer(data, np.uint8)
+    before, after = codes[:-1], codes[1:]
+    is_boundary = np.zeros(len(codes) + 1, bool)
+    is_boundary[1:-1] = (before > 0x20) & (before < 0x7F) & (after == ord(" "))
+    is_mark = (after == ord(",")) | (after == ord("."))
+    is_boundary[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & is_mark
+    return is_boundary
 
 
 class PieceEncoder:
