@@ -15,14 +15,25 @@ in pairs, so a line break ends a record exactly if an even number of quotes prec
 
 import csv
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.errors import PythonException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from coverlake.actions import side_by_side
 from coverlake.errors import CheckFailed
-from coverlake.sources.csv_splits import MAX_RECORD_BYTES, Layout, parse_records, parse_splits
+from coverlake.sources.csv_splits import (
+    MAX_RECORD_BYTES,
+    Layout,
+    cut_pieces,
+    parse_records,
+    parse_splits,
+)
 from coverlake.sources.scratch import materialise
 
 # The dialect of the exports: quotes are doubled inside quoted fields, and nothing is trimmed.
@@ -31,10 +42,16 @@ IS_FILLED = r"text NOT IN ('', '\r')"
 
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``scan_text_csv`` parsed once into a scratch table. Raises ``CheckFailed`` if malformed."""
+    with refusing_malformed_csv():
+        return materialise(scan_text_csv(spark, path), "csv-records")
+
+
+def scan_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file, or a folder of parts, with one text column per header name, in lower case.
 
-    Only empty fields become null. Every part must have the same header, in any case. The files are
-    parsed once, into a scratch table, and a malformed one raises ``CheckFailed`` here.
+    Only empty fields become null. Every part must have the same header, in any case. The records
+    are parsed by each action on the result, and a malformed one fails that action.
     """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "xxhash64(_metadata.file_path) AS file",
@@ -42,22 +59,24 @@ def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
         "value AS text",
     )
     layout = _find_layout(lines, path)
-    fields = [f"field_{place}" for place in range(len(layout.header))]
-    columns = [f"{field} string" for field in fields]
-    columns.append("cut struct<file: long, offset: long, begins: boolean, text: string>")
+    schema = StructType([StructField(name, StringType()) for name in layout.columns])
+    whole = lines.mapInArrow(partial(parse_splits, layout=layout), schema)
+    if not layout.begin_inside:
+        return whole
+    piece_columns = "file long, offset long, begins boolean, text string"
+    mended = _mend(lines.mapInArrow(partial(cut_pieces, layout=layout), piece_columns))
+    return whole.union(mended.mapInArrow(partial(parse_records, layout=layout), schema))
+
+
+@contextmanager
+def refusing_malformed_csv() -> Iterator[None]:
+    """Turn a task's failure on a malformed record into ``CheckFailed``."""
     try:
-        parsed = lines.mapInArrow(partial(parse_splits, layout=layout), ", ".join(columns))
-        rows = parsed = materialise(parsed, "csv-records")
-        if layout.begin_inside:
-            texts = _mend(parsed.where("cut IS NOT NULL").select("cut.*"))
-            mended = texts.mapInArrow(partial(parse_records, layout=layout), parsed.schema)
-            rows = parsed.where("cut.begins IS NULL").union(materialise(mended, "csv-mended"))
-    except PythonException as error:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
         if reason := re.search(r"MalformedCsv: (.*)", str(error)):
-            raise CheckFailed(f"{path} is MALFORMED: {reason[1]}") from error
+            raise CheckFailed(reason[1]) from error
         raise
-    names = [name or f"_c{place}" for place, name in enumerate(layout.header)]
-    return rows.drop("cut").toDF(*names)
 
 
 def write_text_csv(rows: DataFrame, path: str) -> None:
@@ -75,17 +94,17 @@ def _find_layout(lines: DataFrame, path: str) -> Layout:
     quotes, filled = (F.sum(name).over(in_file) for name in ("quotes", "filled"))
     flags = {
         "begins_inside": (quotes - F.col("quotes")) % 2 == 1,
+        "ends_inside": quotes % 2 == 1,
         "has_late_header": (F.col("offset") > 0) & (filled == F.col("filled")),
-        "stays_open": F.lead("offset").over(in_file).isNull() & (quotes % 2 == 1),
     }
-    unusual = splits.withColumns(flags).where(" OR ".join(flags)).collect()
-    if any(split.stays_open for split in unusual):
-        raise CheckFailed(f"{path} is MALFORMED: a quote is never closed")
-    return Layout(
-        _header(lines, path),
-        {(split.file, split.offset) for split in unusual if split.begins_inside},
-        {(split.file, split.offset) for split in unusual if split.has_late_header},
+    flagged = splits.withColumns({**flags, "is_last": F.lead("offset").over(in_file).isNull()})
+    unusual, header = side_by_side(
+        lines.sparkSession, flagged.where(" OR ".join(flags)).collect, lambda: _header(lines, path)
     )
+    if any(split.is_last and split.ends_inside for split in unusual):
+        raise CheckFailed(f"{path} is MALFORMED: a quote is never closed")
+    marked = ({(split.file, split.offset) for split in unusual if split[flag]} for flag in flags)
+    return Layout(path, header, *marked)
 
 
 def _header(lines: DataFrame, path: str) -> list[str]:
@@ -93,8 +112,10 @@ def _header(lines: DataFrame, path: str) -> list[str]:
     filled = lines.where(IS_FILLED)
     first = filled.where("offset = 0").first()
     first = first or filled.orderBy("offset", F.monotonically_increasing_id()).first()
+    if first is None:
+        raise CheckFailed(f"{path} is MALFORMED: it has no header")
     try:
-        names = next(csv.reader([first.text.lower()])) if first else []
+        names = next(csv.reader([first.text.lower()]))
     except csv.Error as error:
         raise CheckFailed(f"{path} is MALFORMED: its first line is no header") from error
     if repeated := {name for name in names if name and names.count(name) > 1}:

@@ -19,11 +19,10 @@ FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
 RECORD = rf"\A{FIELD}(?:,{FIELD})*\r?\z"
 # A longer record is taken for the text between two stray quotes, and fails the read.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
-CUT = pa.struct(
-    {"file": pa.int64(), "offset": pa.int64(), "begins": pa.bool_(), "text": pa.string()}
-)
 
 Split = tuple[int, int]
+# What a split holds, in this order: the rest of an earlier record, whole ones, the start of one.
+CONTINUED, WHOLE, BEGUN = "continued", "whole", "begun"
 
 
 class MalformedCsv(ValueError):
@@ -31,24 +30,52 @@ class MalformedCsv(ValueError):
 
 
 class Layout(NamedTuple):
-    """The header, the splits that begin inside a field, and those after a file's blank start."""
+    """A header, the splits that begin or end inside a field, and those after a blank start."""
 
+    path: str
     header: list[str]
     begin_inside: set[Split]
+    end_inside: set[Split]
     late_headers: set[Split]
 
+    @property
+    def columns(self) -> list[str]:
+        return [name or f"_c{place}" for place, name in enumerate(self.header)]
+
+    def malformed(self, reason: object) -> MalformedCsv:
+        return MalformedCsv(f"{self.path} is MALFORMED: {reason}")
+
 
 def parse_splits(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    """The fields of every whole data record, and a row with a ``cut`` for each piece of another."""
+    """The fields of every data record that lies wholly in one split."""
+    for split, parts in groupby(_lines_by_split(batches), itemgetter(0)):
+        awaits_header = split[1] == 0 or split in layout.late_headers
+        for kind, texts in _assemble(parts, split in layout.begin_inside):
+            if kind == BEGUN and awaits_header:
+                raise layout.malformed("a part has another header")
+            for rows in _fields(texts, layout) if kind == WHOLE else ():
+                if awaits_header:
+                    names = [(column[0].as_py() or "").lower() for column in rows.columns]
+                    if names != layout.header:
+                        raise layout.malformed("a part has another header")
+                    rows, awaits_header = rows[1:], False
+                yield rows
+
+
+def cut_pieces(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """What each split holds of the other records, and whether the record ``begins`` there."""
     for split, parts in groupby(_lines_by_split(batches), itemgetter(0)):
-        for rows in _parse_split(split, map(itemgetter(1), parts), layout):
-            yield from rows.to_batches()
+        if split in layout.begin_inside or split in layout.end_inside:
+            for kind, text in _assemble(parts, split in layout.begin_inside):
+                if kind != WHOLE:
+                    place = {"file": [split[0]], "offset": [split[1]], "begins": [kind == BEGUN]}
+                    yield pa.record_batch({**place, "text": text.view(pa.string())})
 
 
 def parse_records(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     """The fields of records that are given as their ``text``."""
     for batch in batches:
-        yield from _fields(batch["text"].cast(pa.binary()), layout).to_batches()
+        yield from _fields(batch["text"].cast(pa.binary()), layout)
 
 
 def _lines_by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Split, pa.Array]]:
@@ -59,29 +86,22 @@ def _lines_by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Split,
             yield (int(files[start]), int(offsets[start])), batch["text"][start:end].cast("binary")
 
 
-def _parse_split(split: Split, parts: Iterable[pa.Array], layout: Layout) -> Iterator[pa.Table]:
-    continues = split in layout.begin_inside
-    awaits_header = split[1] == 0 or split in layout.late_headers
+def _assemble(
+    parts: Iterable[tuple[Split, pa.Array]], continues: bool
+) -> Iterator[tuple[str, pa.Array]]:
+    """Join a split's lines into records, which end where the quotes so far are even."""
     unfinished = pa.array([], pa.binary())
-    for part in parts:
+    for _, part in parts:
         lines = pa.concat_arrays([unfinished, part])
         quotes = np.cumsum(pc.count_substring(lines, '"').to_numpy()) + continues
         edges = np.concatenate([[0], np.flatnonzero(quotes % 2 == 0) + 1])
         records, unfinished = _joined(lines, edges), lines[edges[-1] :]
         if continues and len(records):
-            yield _cut(split, False, records[:1], layout)
+            yield CONTINUED, records[:1]
             records, continues = records[1:], False
-        rows = _fields(records, layout)
-        if awaits_header and len(rows):
-            names = [(column[0].as_py() or "").lower() for column in rows.columns[:-1]]
-            if names != layout.header:
-                raise MalformedCsv("a part has another header")
-            rows, awaits_header = rows[1:], False
-        yield rows
+        yield WHOLE, records
     if len(unfinished):
-        if awaits_header:
-            raise MalformedCsv("a part has another header")
-        yield _cut(split, not continues, _joined(unfinished, [0, len(unfinished)]), layout)
+        yield CONTINUED if continues else BEGUN, _joined(unfinished, [0, len(unfinished)])
 
 
 def _joined(lines: pa.Array, edges) -> pa.Array:
@@ -89,31 +109,23 @@ def _joined(lines: pa.Array, edges) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(edges, lines), pa.scalar(b"\n"))
 
 
-def _fields(records: pa.Array, layout: Layout) -> pa.Table:
+def _fields(records: pa.Array, layout: Layout) -> list[pa.RecordBatch]:
     if records.null_count or (pc.max(pc.binary_length(records)).as_py() or 0) > MAX_RECORD_BYTES:
-        raise MalformedCsv("a stray quote hides a record's end")
+        raise layout.malformed("a stray quote hides a record's end")
     if len(broken := records.filter(pc.invert(pc.match_substring_regex(records, RECORD)))):
-        raise MalformedCsv(f"a stray quote or carriage return in {broken[0].as_py()[:200]}")
+        raise layout.malformed(f"a stray quote or carriage return in {broken[0].as_py()[:200]}")
 
-    names = [f"field_{place}" for place in range(len(layout.header))]
     # The leading empty line keeps a first value's U+FEFF from being taken for a byte-order mark.
     text = b"\n%s\n" % _joined(records, [0, len(records)])[0].as_py()
-    as_text = csv.ConvertOptions(
-        column_types=dict.fromkeys(names, pa.string()), null_values=[""], strings_can_be_null=True
-    )
-    if text.isspace():
-        return pa.schema({**as_text.column_types, "cut": CUT}).empty_table().select([*names, "cut"])
-    in_one_block = csv.ReadOptions(column_names=names, use_threads=False, block_size=len(text) + 1)
+    if not text.strip(b"\r\n"):
+        return []
+    as_text = dict.fromkeys(layout.columns, pa.string())
     try:
-        rows = csv.read_csv(
-            pa.BufferReader(text), in_one_block, csv.ParseOptions(newlines_in_values=True), as_text
-        )
+        return csv.read_csv(
+            pa.BufferReader(text),
+            csv.ReadOptions(column_names=layout.columns, use_threads=False, block_size=len(text)),
+            csv.ParseOptions(newlines_in_values=True),
+            csv.ConvertOptions(column_types=as_text, null_values=[""], strings_can_be_null=True),
+        ).to_batches()
     except pa.ArrowInvalid as error:
-        raise MalformedCsv(str(error)) from None
-    return rows.append_column("cut", pa.nulls(len(rows), CUT))
-
-
-def _cut(split: Split, begins: bool, text: pa.Array, layout: Layout) -> pa.Table:
-    values = [[split[0]], [split[1]], [begins], text.view(pa.string())]
-    fields = {f"field_{place}": pa.nulls(1, pa.string()) for place in range(len(layout.header))}
-    return pa.table({**fields, "cut": pa.StructArray.from_arrays(values, fields=list(CUT))})
+        raise layout.malformed(error) from None
