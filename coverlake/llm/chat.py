@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverlake.llm.documents import text_or_empty
+from coverlake.operators.joins import lookup
+from coverlake.operators.ordering import with_neighbours
+from coverlake.operators.partitioning import HOT_ROWS
+from coverlake.sources.scratch import materialise
 
 BEGIN, TURN, CONTENT, END = "<s>", "<|turn|>", "<|content|>", "</s>"
 TEXT, MARKER = "text", "marker"
@@ -107,12 +111,13 @@ def format_conversations(
     visitor: PartVisitor = PartVisitor(),
     loss_role: str = "assistant",
     segment_turns: int = 256,
+    task_turns: int = HOT_ROWS,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and either ``parts`` or a plain ``text``.
 
     ``parts`` is an array of structs with a ``type`` and any other of the ``PART_FIELDS``. A
-    conversation gives one row for each ``segment`` of ``segment_turns`` turn numbers, so a very
-    long one is shared out over tasks. A row has:
+    conversation gives one row for each ``segment`` of ``segment_turns``, and one with more than
+    ``task_turns`` is shared out over tasks. A row has:
 
     * ``formatted`` and ``n_turns``
     * ``loss_spans``: ``start`` and ``length``, in code points, of each text of the ``loss_role``
@@ -120,26 +125,24 @@ def format_conversations(
     * ``attachment_tokens``: what all placeholders expand to
 
     Null texts and roles are empty, and null ``parts`` fall back to ``text``. Turns without a number
-    form a last segment. Turns with one number are ordered by role and content, and repeated rows
-    all stay. Null is a conversation id like any other. Other columns are ignored.
+    come last. Turns with the same number are ordered by role and content, and repeated rows all
+    stay. Null is a conversation id like any other. Other columns are ignored.
     """
-    role = text_or_empty("role")
-    number = F.col("turn").cast("bigint")
     flattened = turns.select(
         "conv_id",
-        F.coalesce(F.floor(number / segment_turns), F.lit(2**63 - 1)).alias("segment"),
-        number.alias("turn"),
-        role.alias("role"),
+        F.col("turn").cast("bigint").alias("turn"),
+        text_or_empty("role").alias("role"),
         F.transform(_typed_parts(turns), lambda part: visitor.visit(part)).alias("pieces"),
     )
-
-    # Both windows and the aggregate share one shuffle.
-    segment = Window.partitionBy("conv_id", "segment")
-    in_order = segment.orderBy("turn", "role", "pieces")
-    pieces = flattened.withColumn("place", F.row_number().over(in_order)).select(
+    earlier = F.col("position").cast("bigint") - 1
+    segmented = _numbered(flattened, task_turns).withColumns(
+        {"segment": F.floor(earlier / segment_turns), "place": earlier % segment_turns + 1}
+    )
+    pieces = segmented.select(
         *["conv_id", "segment", "turn", "role", "place"],
         F.posexplode(_framed(F.col("pieces"))).alias("index", "piece"),
     )
+    segment = Window.partitionBy("conv_id", "segment")
     so_far = segment.orderBy("place", "index").rowsBetween(Window.unboundedPreceding, 0)
     length = F.length("piece.content").cast("bigint")
     placed = pieces.select(
@@ -153,7 +156,7 @@ def format_conversations(
     is_attachment = ~F.col("kind").isin(TEXT, MARKER)
     return placed.groupBy("conv_id", "segment").agg(
         F.concat_ws("", listed(F.lit(True), "content")["content"]).alias("formatted"),
-        F.max("place").cast("bigint").alias("n_turns"),
+        F.max("place").alias("n_turns"),
         listed(is_loss, "length").alias("loss_spans"),
         listed(is_attachment, "turn", "kind", "uri", "n_tokens").alias("attachments"),
         F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("attachment_tokens"),
@@ -179,6 +182,21 @@ def loss_texts(formatted: Column, loss_spans: Column) -> Column:
     )
 
 
+def _numbered(turns: DataFrame, task_turns: int) -> DataFrame:
+    """Add each turn's ``position`` in its conversation. Crowded ones are sorted in slices."""
+    order = [F.isnull("turn"), "turn", "role", "pieces"]
+    position = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
+    sizes = turns.groupBy("conv_id").count()
+    crowded = materialise(sizes.where(F.col("count") > task_turns), "crowded-conversations")
+    if crowded.isEmpty():
+        return turns.withColumn("position", position)
+
+    ordinary, hot = (lookup(turns, crowded, ["conv_id"], how) for how in ("anti", "semi"))
+    told_apart = hot.withColumn("copy", F.monotonically_increasing_id())
+    sliced = with_neighbours(told_apart, ["conv_id"], [*order, "copy"], ["turn"], task_turns)
+    return ordinary.withColumn("position", position).union(sliced[[*turns.columns, "position"]])
+
+
 def _typed_parts(turns: DataFrame) -> Column:
     """The turn's parts with all ``PART_FIELDS``, or else its text as the only part."""
 

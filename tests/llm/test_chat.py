@@ -111,5 +111,16 @@ def test_a_long_conversation_is_cut_into_segments_with_one_shuffle_and_no_python
     assert rows_of(formatted, "segment", "n_turns") == [(0, 10), (1, 10), (2, 5)]
 
 
+def test_a_crowded_conversation_of_ties_and_copies_is_formatted_alike_in_slices(spark):
+    rows = [(None if n % 3 else n, n % 4 or None, "assistant", str(n % 5)) for n in range(600)]
+    whole, sliced = (
+        format_conversations(turns_of(spark, rows), segment_turns=7, task_turns=task_turns)
+        for task_turns in (600, 50)
+    )
+    shown = ("conv_id", "segment", "formatted", "n_turns")
+    assert rows_of(sliced, *shown) == rows_of(whole, *shown)
+    assert max(rows_of(sliced, "n_turns")) == (7,)
+
+
 def test_no_turns_give_no_rows(spark):
     assert conversation_digests(turns_of(spark, [])).collect() == []
