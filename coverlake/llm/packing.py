@@ -12,7 +12,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from coverlake.llm.batches import (
 )
 from coverlake.llm.documents import KEY, keyed_texts
 from coverlake.llm.encoders import Vocabulary, read_vocabulary
+from coverlake.operators.partitioning import hot_keys
 
 ID_BYTES = 4
 
@@ -93,17 +93,21 @@ def pack_documents(
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``,
     ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and the ``offset`` in
-    that sequence. Sequence ids are unique but not consecutive, and do not depend on how the input
-    is partitioned. An overlong document gives full sequences and one last piece.
+    that sequence. Sequence ids are unique but not consecutive. An overlong document gives full
+    sequences and one last piece.
 
     A null or empty text is ``end_id`` alone. A repeated row is packed again, so that repeating is
-    a way to weight a document.
+    a way to weight a document. The packing does not depend on how the input is partitioned, except
+    that the rows of a very frequent id are shared out over pools by their input partition.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
     texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text") + ID_BYTES)).first()[0] or 1
-    pools = texts.repartition(math.ceil(total_bytes / pool_bytes), *KEY).sortWithinPartitions(*KEY)
+    salt = [] if hot_keys(docs, "doc_id") is None else [F.spark_partition_id().alias("salt")]
+    salted = texts.select("*", *salt)
+    dealt = salted.repartition(math.ceil(total_bytes / pool_bytes), *salted.drop("text").columns)
+    pools = dealt.sortWithinPartitions(*KEY).withColumn("pool", F.spark_partition_id())
     pack = partial(
         _pack_pool,
         vocabulary=read_vocabulary(tokenizer_path),
@@ -147,8 +151,7 @@ def _pack_pool(
     most_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
     """Pack a task's rows, in several parts if copies of one row have made the pool too large."""
-    encoder = vocabulary.encoder()
-    first_sequence = TaskContext.get().partitionId() << 32
+    encoder, sequences_before = vocabulary.encoder(), 0
     for pool in rebatch(batches, most_bytes):
         tokens = encoder.encode(text_bytes(pool))
         ids = np.insert(tokens.ids, tokens.offsets[1:], end_id)
@@ -166,8 +169,8 @@ def _pack_pool(
                 "length": lengths,
                 "ids": sliced_binary(ids, offsets_of(lengths) * ID_BYTES),
                 "doc_tokens": doc_tokens[rows],
-                "sequence_id": first_sequence + sequences,
+                "sequence_id": (pool["pool"][0].as_py() << 32) + sequences_before + sequences,
                 "offset": offsets,
             }
         )
-        first_sequence += int(sequences.max()) + 1
+        sequences_before += int(sequences.max()) + 1

@@ -124,6 +124,13 @@ def test_every_id_lies_in_one_piece_whatever_the_partitioning(spark):
     assert rows_of(one) == rows_of(many)
 
 
+def test_the_copies_of_one_row_reach_many_pools_and_a_coalesced_result_keeps_them_apart(spark):
+    copies = spark.range(40_000, numPartitions=8).selectExpr("1L AS doc_id", "'same text' AS text")
+    pieces = pack_documents(copies, 1, 100, pool_bytes=100_000).coalesce(1).toArrow()
+    assert sum(sequence_sizes(pieces)) == 3 * 40_000
+    assert len({sequence >> 32 for sequence in pieces["sequence_id"].to_pylist()}) >= 3
+
+
 def test_sequences_are_padded_unless_they_end_at_a_power_of_two(spark):
     rows = [(1, " a" * 8), (2, " a" * 7), (3, " a" * 4), (4, " a" * 2)]
     sequences = assemble_sequences(pack_documents(documents(spark, rows), 1, 10), 10, pad_id=7)
