@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Texts that are split into words at once, which keeps the temporary arrays small.
+SLAB_TEXTS = 128
 # Lower-cases A-Z and turns all other ASCII, except digits and small letters, into spaces.
 FOLD_WORDS = bytes(
     code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)

@@ -8,7 +8,7 @@ import os
 import re
 from collections.abc import Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,11 +18,11 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from coverlake.llm.batches import concatenated_ranges, offsets_of, sliced_binary
+from coverlake.llm.batches import SLAB_TEXTS, concatenated_ranges, offsets_of, sliced_binary
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-# Texts that are split into words at once, and words that are encoded as one string.
-SLAB_TEXTS, STRETCH_WORDS = 128, 64
+# Distinct words that are encoded as one string, and such strings per call of the library.
+STRETCH_WORDS = 64
 
 
 class Tokens(NamedTuple):
@@ -179,12 +179,10 @@ def _sure_boundaries(data) -> np.ndarray:
 
 
 class PieceEncoder:
-    SPACE = "▁"
-
     def __init__(self, content: bytes):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=content)
         pieces = self._processor.id_to_piece(list(range(self._processor.get_piece_size())))
-        self._splits_at_spaces = not any(self.SPACE in piece.lstrip(self.SPACE) for piece in pieces)
+        self._joinable = {pair for piece in pieces for pair in pairwise(piece)}
         self.unsafe_margin = max(map(len, pieces))
 
     def encode(self, texts: Sequence[bytes]) -> Tokens:
@@ -192,11 +190,13 @@ class PieceEncoder:
         return _as_tokens(self._processor.encode(text.decode()) for text in texts)
 
     def boundaries(self, text: str) -> Boundaries:
-        """The spaces after a letter or digit, provided that no piece of the model spans one."""
-        offsets = self._processor.encode(text, out_type="offset_mapping")["offsets"]
+        """The places between two characters that no piece of the model has side by side."""
+        encoding = self._processor.encode(text, out_type="offset_mapping")
+        offsets, pieces = encoding["offsets"], encoding["pieces"]
         starts = {
-            start: token
-            for token, (start, end) in enumerate(offsets)
-            if 0 < start < end and text[start] == " " and text[start - 1].isalnum()
+            offsets[token][0]: token
+            for token in range(1, len(pieces))
+            if offsets[token - 1][0] < offsets[token][0]
+            and (pieces[token - 1][-1], pieces[token][0]) not in self._joinable
         }
-        return Boundaries(len(offsets), starts if self._splits_at_spaces else {})
+        return Boundaries(len(pieces), starts)
