@@ -94,11 +94,6 @@ def tiled_join(
     return in_every_tile.join(in_one_tile.drop(*keys), "_place").drop("_place")
 
 
-def with_key_not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` does not occur among ``others``."""
-    return salted_lookup(rows, others.select(key).distinct(), key, "anti")
-
-
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames by column name, with null where a frame lacks a column."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -17,7 +17,7 @@ from coverlake.sources.lake import LOCK, Dataset, Lake
 from coverlake.streaming import bronze, links, report, values, versions
 from coverlake.streaming.batches import CHECKPOINTS, in_ranges_of, interleave, read_landing
 from tests.odd_export import DELIVERIES, DETAIL, MASTER
-from tests.support import export_of, files_in, frame, period, rows_of, table, version
+from tests.support import export_of, frame, period, rows_of, table, version
 
 
 class Landing:
