@@ -36,9 +36,10 @@ def _key_columns() -> list[Column]:
     ]
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash`` and a ``text`` that is never null, spread over the cores."""
-    return spread(docs.select(*_key_columns(), text_or_empty().alias("text")))
+def keyed_texts(docs: DataFrame, with_rows: bool = False) -> DataFrame:
+    """``doc_id``, ``text_hash``, a ``text`` that is never null and, if asked, the whole ``row``."""
+    row = [F.struct("*").alias("row")] if with_rows else []
+    return spread(docs.select(*_key_columns(), text_or_empty().alias("text"), *row))
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
@@ -58,7 +59,8 @@ def keep_documents_once(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Among rows that differ only in other columns, the choice depends on their values alone.
     """
-    rows = docs.select(F.struct(*_key_columns()).alias("key"), F.struct("*").alias("row"))
-    single = latest_per_key(rows, ["key"], [F.col("row").dropFields("text").cast("string")])
-    # Joining on the window's own key reuses its shuffle, which holds no copies any more.
-    return single.join(wanted.select(F.struct(*KEY).alias("key")), "key", "semi").select("row.*")
+    key = F.concat_ws(":", *KEY).alias("key")
+    others = F.col("row").dropFields("text").cast("string")
+    single = latest_per_key(keyed_rows(docs).select(key, "row"), ["key"], [others])
+    # An inner join on the window's own key reuses its shuffle, which holds no copies any more.
+    return single.join(wanted.select(key).distinct(), "key").select("row.*")
