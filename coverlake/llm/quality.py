@@ -14,7 +14,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.llm.documents import drop_documents
 from coverlake.llm.text_signals import text_signals
 from coverlake.sources.scratch import materialise
 
@@ -28,7 +27,7 @@ BASE_FAILURE = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 # bad in only some ways, so a single rule is expected to miss half of them.
 PRIOR_GOOD_SHARE, PRIOR_ACCURACY_ON_GOOD, PRIOR_ACCURACY_ON_BAD = 0.8, 0.98, 0.5
 PRIOR_WEIGHT = 20
-TOLERANCE = 1e-9
+TOLERANCE = 1e-5
 
 
 class VotingRule(NamedTuple):
@@ -124,14 +123,18 @@ def fit_to_votes(voted: DataFrame, n_rules: int) -> LabelModel:
 
 
 def score_quality(
-    docs: DataFrame, rules: Sequence[VotingRule] = RULES, least_probability: float = 0.5
+    docs: DataFrame,
+    rules: Sequence[VotingRule] = RULES,
+    least_probability: float = 0.5,
+    with_rows: bool = False,
 ) -> DataFrame:
     """Each row's key, ``text_signals``, ``votes``, ``good_probability``, ``base_failed``, ``kept``.
 
     A row fails the base, whatever the votes, with under 50 words or over half of them in repeated
     phrases; so null and empty texts are never kept. Every row, repeated or not, counts in the fit.
+    ``with_rows`` adds the whole input ``row``, so that no join is needed to act on the verdicts.
     """
-    signals = materialise(text_signals(docs), "text-signals")
+    signals = materialise(text_signals(docs, with_rows), "text-signals")
     voted = signals.withColumn("votes", F.array(*(rule.vote() for rule in rules)))
     probability = fit_to_votes(voted, len(rules)).probability(F.col("votes"))
     judged = voted.withColumns(
@@ -143,4 +146,4 @@ def score_quality(
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[VotingRule] = RULES) -> DataFrame:
     """The rows, with all their columns, that ``score_quality`` keeps."""
-    return drop_documents(docs, score_quality(docs, rules).where("NOT kept"))
+    return score_quality(docs, rules, with_rows=True).where("kept").select("row.*")

@@ -5,14 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.llm.documents import KEY, keyed_texts
+from coverlake.llm.documents import keyed_texts
 
 REPEAT_WINDOW = 3
 START_BITS = 0xFFFFFFFF
 
 
-def text_signals(docs: DataFrame) -> DataFrame:
-    """Each row's key and these counts, all zero for a null or blank text.
+def text_signals(docs: DataFrame, with_rows: bool = False) -> DataFrame:
+    """Each row's key, if asked the whole ``row``, and these counts, zero for a null or blank text.
 
     * ``n_words``, split at ASCII white space, and ``word_chars``, their code points
     * ``n_symbols``: characters among ``#*$%&|<>``
@@ -21,7 +21,8 @@ def text_signals(docs: DataFrame) -> DataFrame:
     * ``n_lines`` with a word, and ``n_dup_lines`` of them that equal an earlier line
     * ``n_repeat_words``: words inside three consecutive words that occur twice or more
     """
-    split = keyed_texts(docs).withColumns(
+    texts = keyed_texts(docs, with_rows)
+    split = texts.withColumns(
         {
             "words": F.regexp_extract_all("text", F.lit(r"\S+"), 0),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")),
@@ -40,7 +41,8 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeat_words(F.col("words")),
     }
-    return split.select(*KEY, *(count.cast("bigint").alias(name) for name, count in counts.items()))
+    named = (count.cast("bigint").alias(name) for name, count in counts.items())
+    return split.select(*texts.drop("text").columns, *named)
 
 
 def _count_words(pattern: str) -> Column:

@@ -5,9 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose
 from tests.llm.test_tokens import expected_pieces
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 ITEM = prose(50, 20)
 STAGES = dict(corpus_pipeline.STAGES)
@@ -49,6 +49,14 @@ def test_each_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, corpus_di
     assert STAGES[name](spark, documents(spark, []), str(corpus_dir)).collect() == []
 
 
+@pytest.mark.parametrize(("name", "shuffles"), [("quality_rules", 0), ("simhash_near_dedup", 2)])
+def test_a_filter_shuffles_texts_and_keys_once_at_most(spark, tmp_path, name, shuffles):
+    pq.write_table(pa.table({"doc_id": [1], "text": [prose(1)]}), tmp_path / "documents.parquet")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = STAGES[name](spark, spark.read.parquet(str(tmp_path)), str(tmp_path))
+        assert plan_of(kept).count("Exchange") == shuffles
+
+
 def test_redaction_updates_the_stated_length_of_changed_texts_only(spark):
     docs = documents(spark, [(1, "token=madeup-value"), (2, "pwd=alone"), (3, None)])
     cleaned = corpus_pipeline.redact(spark, docs.selectExpr("*", "18L AS n_chars"), "")
