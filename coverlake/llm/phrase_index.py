@@ -12,15 +12,16 @@ import math
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.llm.batches import (
     FOLD_WORDS,
+    SLAB_TEXTS,
     offsets_of,
     rebatch,
     sliced_binary,
@@ -52,7 +53,9 @@ def build_index(docs: DataFrame, segment_bytes: int = 16 << 20) -> DataFrame:
     ``gaps`` holds a term's first position in its segment and the steps to the further ones, as
     little-endian 32-bit numbers. A document is never divided between segments.
     """
-    texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    texts = keyed_texts(docs).withColumns(
+        {"text": F.make_valid_utf8("text"), "partition": F.spark_partition_id()}
+    )
     return texts.mapInArrow(partial(_invert, segment_bytes=segment_bytes), INDEX_COLUMNS)
 
 
@@ -101,36 +104,46 @@ def _with_rarest_term(phrases: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _invert(batches: Iterable[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
-    first_segment = TaskContext.get().partitionId() << 32
-    for segment, batch in enumerate(rebatch(batches, segment_bytes), first_segment):
-        texts = text_bytes(batch)
-        folded = b" ".join(texts).translate(FOLD_WORDS)
-        starts, ends = true_runs(np.frombuffer(folded, np.uint8) != ord(" "))
-        words = sliced_binary(folded.translate(None, b" "), offsets_of(ends - starts))
-        words = words.dictionary_encode()
-
-        codes = words.indices.to_numpy().astype(np.int64)
-        positions = np.sort(codes << 32 | np.arange(len(codes))).astype("<u4")
-        frequencies = np.bincount(codes)
-        gaps = np.diff(positions, prepend=positions[:1])
-        firsts = offsets_of(frequencies)[:-1]
-        gaps[firsts] = positions[firsts]
-
-        n_words = np.diff(np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts])))
+    for number, batch in enumerate(rebatch(batches, segment_bytes)):
+        words, n_words = _coded_words(text_bytes(batch))
+        frequencies, gaps = _postings(words.indices.to_numpy())
         documents = with_keys(batch, pa.record_batch({"n_words": n_words})).to_struct_array()
         directory = pa.ListArray.from_arrays([0, len(documents)], documents)
-        frequencies = np.concatenate([[0], frequencies])
+        terms, frequencies = words.dictionary.cast("string"), np.concatenate([[0], frequencies])
         yield pa.record_batch(
             {
-                "segment": np.full(len(frequencies), segment),
-                "term": pa.concat_arrays([pa.array([DIRECTORY]), words.dictionary.cast("string")]),
+                "segment": np.full(len(frequencies), batch["partition"][0].as_py() << 32 | number),
+                "term": pa.concat_arrays([pa.array([DIRECTORY]), terms]),
                 "frequency": frequencies,
                 "gaps": sliced_binary(gaps, offsets_of(frequencies) * gaps.itemsize),
-                "documents": pa.concat_arrays([directory, pa.nulls(len(firsts), directory.type)]),
+                "documents": pa.concat_arrays([directory, pa.nulls(len(terms), directory.type)]),
             }
         )
 
 
+def _coded_words(texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, list[int]]:
+    """All words of the texts as codes into their distinct terms, and the number in each text."""
+    slabs, n_words = [], []
+    for slab in batched(texts, SLAB_TEXTS):
+        folded = b" ".join(slab).translate(FOLD_WORDS)
+        starts, ends = true_runs(np.frombuffer(folded, np.uint8) != ord(" "))
+        slabs.append(sliced_binary(folded.translate(None, b" "), offsets_of(ends - starts)))
+        text_offsets = offsets_of([len(text) + 1 for text in slab])
+        n_words += np.diff(np.searchsorted(starts, text_offsets)).tolist()
+    return pa.concat_arrays(slabs).dictionary_encode(), n_words
+
+
+def _postings(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each code's frequency, and the gaps between its positions, code after code."""
+    ordered = np.left_shift(codes, 32, dtype=np.int64)
+    ordered |= np.arange(len(codes), dtype=np.uint32)
+    ordered.sort()
+    positions, frequencies = ordered.astype("<u4"), np.bincount(codes)
+    gaps, firsts = np.diff(positions, prepend=positions[:1]), offsets_of(frequencies)[:-1]
+    gaps[firsts] = positions[firsts]
+    return frequencies, gaps
+
+
 def _search_segment(probes: pa.Table, lists: pa.Table, slop: int) -> pa.Table:
     postings = {
         term: np.cumsum(np.frombuffer(gaps, "<u4"), dtype=np.int64)

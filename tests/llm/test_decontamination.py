@@ -44,7 +44,7 @@ def test_phrases_are_found_across_segments_and_blocks_but_never_across_documents
     phrases.append(["unseen", "a"])
     docs = documents(spark, list(enumerate(map(" ".join, texts))))
     table = pa.table({"label": [str(n) for n in range(len(phrases))], "terms": phrases})
-    index = build_index(docs, segment_bytes=500)
+    index = build_index(docs, segment_bytes=500).coalesce(1)
     found = find_phrases(index, spark.createDataFrame(table), slop, block_phrases=15)
     assert rows_of(found, "doc_id", "label", "start", "end", "is_exact") == sorted(
         (doc_id, str(label), start, end, end - start == len(terms))
