@@ -126,7 +126,8 @@ def format_conversations(
 
     Null texts and roles are empty, and null ``parts`` fall back to ``text``. Turns without a number
     come last. Turns with the same number are ordered by role and content, and repeated rows all
-    stay. Null is a conversation id like any other. Other columns are ignored.
+    stay. Null is a conversation id like any other. No text is shortened, other columns are
+    ignored, and no turns give no rows.
     """
     flattened = turns.select(
         "conv_id",

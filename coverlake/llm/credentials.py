@@ -94,7 +94,8 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     A span has a ``kind``, ``start`` and exclusive ``end`` in code points, and ``linked_to``: the
     start of the nearest complementary part, if one lies in the same scope and at most ``reach``
     characters away. A secret complements identifiers and endpoints, and they complement it. Null
-    and empty texts have no spans.
+    and empty texts have no spans, and long ones are scanned to their end. Rows with null or
+    repeated ids each get their own text's spans. Other columns are ignored; no rows give none.
     """
     scanned = keyed_texts(docs).select(*KEY, _candidates(F.col("text")).alias("parts"))
     scanned = materialise(scanned, "credential-parts")

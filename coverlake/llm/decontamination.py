@@ -52,7 +52,9 @@ def find_contamination(
     many other words may stand inside a window.
 
     Null texts have no words, and an empty benchmark hits nothing. Items with the same id count
-    once. An item with a null id hits words but is not listed.
+    once. An item with a null id hits words but is not listed. Texts are indexed whole. Rows with
+    null or repeated ids each get their own text's result. Other columns are ignored, and no
+    documents give no rows.
     """
     index = materialise(build_index(docs), "phrase-index")
     return contamination_in_index(index, benchmark, window_words, slop)

@@ -72,7 +72,9 @@ def scan_licenses(
 
     A detection has a ``label``, ``start`` and exclusive ``end`` in words, a ``confidence``, and
     whether it ``is_base``: a place of one of the ``base_phrases``, which nothing suppresses. The
-    score is the highest confidence. Null and empty texts have no detections and score 0.
+    score is the highest confidence. Null and empty texts have no detections and score 0, and long
+    ones are scanned to their end. Of two equal detections the earlier rule's stays. Every row is
+    scanned, also with a null or repeated id. Other columns are ignored, and no rows give none.
     """
     by_keyword = defaultdict(list)
     for signature in compile_signatures(tiers, base_phrases):

@@ -99,6 +99,8 @@ def pack_documents(
     A null or empty text is ``end_id`` alone. A repeated row is packed again, so that repeating is
     a way to weight a document. The packing does not depend on how the input is partitioned, except
     that the rows of a very frequent id are shared out over pools by their input partition.
+    Pieces of equal length are placed in the order of their keys, and a null id is kept. Other
+    columns are ignored, and no rows give none.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

@@ -132,6 +132,7 @@ def score_quality(
 
     A row fails the base, whatever the votes, with under 50 words or over half of them in repeated
     phrases; so null and empty texts are never kept. Every row, repeated or not, counts in the fit.
+    Long texts count whole, null ids are kept, other columns are ignored, and no rows give none.
     ``with_rows`` adds the whole input ``row``, so that no join is needed to act on the verdicts.
     """
     signals = materialise(text_signals(docs, with_rows), "text-signals")

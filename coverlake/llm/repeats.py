@@ -59,8 +59,9 @@ def remove_repeats(
     document's key, ``n_bytes``, the maximal ``removed`` spans (``start``, exclusive ``end``) and
     the ``kept`` bytes, which may begin or end inside a character.
 
-    Null, empty and short texts lose nothing. Repeated rows are one document and do not remove each
-    other; different texts under one id are ordered by their hash. ``shard_bytes`` and
+    Null, empty and short texts lose nothing, and long ones are read whole. Repeated rows are one
+    document and do not remove each other. A null id comes last, and different texts under one id
+    are ordered by their hash. Other columns are ignored, and no rows give none. ``shard_bytes`` and
     ``bucket_suffixes`` bound a task's memory and never change the result.
     """
     if min_bytes < WORD:

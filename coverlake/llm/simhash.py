@@ -57,7 +57,9 @@ def near_duplicate_groups(
     Fingerprints that differ in at most ``max_distance`` bits are linked. ``component_id`` is the
     smallest id that can be reached over links, null only if the group has no other. One document of
     each group is kept: the one with that id, and between equal ids the lower hash. Texts without
-    words form a group like any other. ``cell_variants`` sizes the tasks and never changes a result.
+    words form a group like any other, and long ones count whole. Repeated rows get equal results,
+    other columns are ignored, and no rows give none. ``cell_variants`` sizes the tasks and never
+    changes a result.
     """
     marked = materialise(fingerprints(docs, shingle_words), "fingerprints")
     place = F.struct(F.isnull("doc_id").alias("is_unnamed"), *KEY)

@@ -36,7 +36,8 @@ def count_tokens(
 
     Null and empty texts have no tokens, and invalid UTF-8 counts as replacement characters. A
     text of up to ``chunk_chars`` is a single chunk and is counted where it is read. Neither that
-    size nor ``overlap_chars`` changes a result.
+    size nor ``overlap_chars`` changes a result. Every row is counted, also with a null or repeated
+    id. Other columns are ignored, and no rows give none.
     """
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("chunk_chars and overlap_chars must be positive")

@@ -1,6 +1,6 @@
 """Allowing and blocking pages by address, including the aliases of a blocked address.
 
-A block list is easy to get round with a mirror or a short link. So addresses that a redirect or a
+A block list is easy to evade with a mirror or a short link. So addresses that a redirect or a
 canonical link connects, in either direction and over any number of steps, are taken for one page,
 and a decision on one of them reaches those that no rule covers.
 """
@@ -45,7 +45,8 @@ def filter_urls(
     Returns ``page_id``, ``url``, ``host``, ``path``, the page's own ``rule``, the ``verdict``, its
     ``alias_group`` and, if an alias decided, that one's ``inherited_rule``. A null url, or one
     without ``://``, has an empty host and path and can only inherit. Null html has no links, and a
-    rule with a null fits nothing. Every row is judged, repeated or not; other columns are ignored.
+    rule with a null fits nothing. Every row is judged, however long, repeated or without an id.
+    Other columns are ignored, no pages give no rows, and no rules allow everything.
     """
     node = F.coalesce(identity_of(F.col("url")), F.hex(F.xxhash64("page_id", "url", "html")))
     targets = F.transform(alias_links(F.col("html")), lambda link: resolve(F.col("url"), link))

@@ -1,7 +1,5 @@
 """Licence signatures, their prefilter, and the resolution of overlaps."""
 
-import re
-
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
