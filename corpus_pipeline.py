@@ -2,8 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. Its
 result is written as Parquet and read again, so a lost executor never repeats an earlier stage. All
-stages but the last return the columns that they were given, whatever those are named, and an empty
-table passes through every stage.
+stages but the last return the columns that they were given, whatever those are named and with
+their nulls. Every stage reads texts whole and takes an empty table. Repeated rows share their fate,
+except that deduplication keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is the end-of-document id alone.
+    """
     pieces = pack_documents(docs, END_OF_DOCUMENT, SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
