@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from coverlake.actions import side_by_side
 from coverlake.errors import LakeError
 from coverlake.operators.measures import monthly_measures
 from coverlake.operators.routing import silver_periods
@@ -122,21 +123,40 @@ def twenty_batches() -> list[tuple[list[dict], list[dict]]]:
     ]
 
 
-@pytest.mark.parametrize("job", ["master", "values", "links", "report"])
-def test_a_batch_writes_what_it_brings_and_state_stays_compact(spark, lake, job):
-    apply_batch = {
-        "master": lambda batch, n: versions.merge_versions(lake, batch.master, n),
-        "values": lambda batch, n: values.route_batch(lake, batch.detail, n),
-        "links": lambda batch, n: links.link_batch(lake, interleave(links.link_keys(batch)), n),
-        "report": lambda batch, n: report.report_batch(lake, interleave(batch), n),
-    }[job]
-    batches, seen, written = twenty_batches(), set(), []
-    for number, rows in enumerate(batches):
-        for _ in range(2 if number == 16 else 1):
-            apply_batch(export_of(spark, *rows).map(lambda table: table.coalesce(1)), number)
-        files = set(Path(lake.root).rglob("*.parquet"))
-        written.append(sum(file.stat().st_size for file in files - seen))
-        seen = files
+BATCH_JOBS = {
+    "master": lambda lake, batch, n: versions.merge_versions(lake, batch.master, n),
+    "values": lambda lake, batch, n: values.route_batch(lake, batch.detail, n),
+    "links": lambda lake, batch, n: links.link_batch(lake, interleave(links.link_keys(batch)), n),
+    "report": lambda lake, batch, n: report.report_batch(lake, interleave(batch), n),
+}
+
+
+@pytest.fixture(scope="module")
+def long_runs(spark, tmp_path_factory) -> dict[str, tuple[Lake, list[int]]]:
+    """Each job's lake after twenty batches, one of them repeated, and the bytes that each wrote."""
+
+    def run(apply_batch, lake: Lake) -> tuple[Lake, list[int]]:
+        seen, written = set(), []
+        for number, rows in enumerate(twenty_batches()):
+            batch = export_of(spark, *rows).map(lambda table: table.coalesce(1))
+            for _ in range(2 if number == 16 else 1):
+                apply_batch(lake, batch, number)
+            files = set(Path(lake.root).rglob("*.parquet"))
+            written.append(sum(file.stat().st_size for file in files - seen))
+            seen = files
+        return lake, written
+
+    runs = [
+        partial(run, apply_batch, Lake(spark, tmp_path_factory.mktemp(job)))
+        for job, apply_batch in BATCH_JOBS.items()
+    ]
+    return dict(zip(BATCH_JOBS, side_by_side(spark, *runs), strict=True))
+
+
+@pytest.mark.parametrize("job", BATCH_JOBS)
+def test_a_batch_writes_what_it_brings_and_state_stays_compact(spark, long_runs, job):
+    (lake, written), batches = long_runs[job], twenty_batches()
+    seen = Path(lake.root).rglob("*.parquet")
     assert max(written[17:]) < 1.5 * max(written[1:4])
     assert sum(written[10:]) < 2 * sum(written[:10])
     outputs = {Path(lake.path(folder)) for folder in (*values.ROUTES.values(), links.PAIRS)}
