@@ -146,11 +146,9 @@ def _merge_periods(
     )
     taken = filter_by_keys(stack(*(patch.taken_rows() for patch in patches)), arrived, "anti")
     cleaned = stack(taken, clean_values(spread(arrivals), last_year))
-    routed = materialise(route_cleaned(cleaned, _one_per_id(master)), "touched-periods")
-    stagings = (
-        partial(patch.stage, update, routed.where(F.col("layer") == layer))
-        for patch, layer in zip(patches, DETAIL_FOLDERS, strict=True)
-    )
+    routed = route_cleaned(cleaned, _one_per_id(master)).select(cleaned.columns)
+    layers = update.write_split(routed, "layer", dict.fromkeys(DETAIL_FOLDERS)).values()
+    stagings = (partial(patch.stage, update, rows) for patch, rows in zip(patches, layers))
     return side_by_side(lake.spark, *stagings)
 
 

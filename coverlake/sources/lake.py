@@ -171,6 +171,7 @@ class Update:
         self._lake = lake
         self._storage = lake.storage
         self._folders: list[str] = []
+        self._unpublished: dict[DataFrame, str] = {}
 
     def path(self, folder: str) -> str:
         return join_path(self.root, folder)
@@ -187,9 +188,13 @@ class Update:
         return self._read(path, rows)
 
     def add_files(self, folder: str, rows: DataFrame) -> list[str]:
-        """Stage ``rows`` as further files of a stored dataset, and return their staged paths."""
-        written = self.path(f"added-{uuid.uuid4().hex}")
-        rows.write.parquet(written)
+        """Stage ``rows`` as further files of a stored dataset, and return their staged paths.
+
+        An unpublished part of ``write_split`` is not written again, but gives up its files.
+        """
+        if not (written := self._unpublished.pop(rows, None)):
+            written = self.path(f"added-{uuid.uuid4().hex}")
+            rows.write.parquet(written)
         paths = []
         for name in self._storage.file_names(written):
             paths.append(self.claim(f"{folder}/{name}"))
@@ -218,6 +223,8 @@ class Update:
             else:
                 rows.limit(0).write.parquet(path)
             staged[value] = self._read(path, rows)
+            if not folder:
+                self._unpublished[staged[value]] = path
         return staged
 
     def write_partitioned(
