@@ -40,6 +40,8 @@ ORIGIN = ("doc_order", "text_hash")
 BATCH_BYTES = 8 << 20
 # Windows whose anchors are computed at once.
 STRETCH = 1 << 16
+# An anchor with less than this part of a shard is never worth splitting.
+HARMLESS_SHARD_SHARE = 1 / 64
 # Odd multipliers that mix the bits of a hash.
 MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 # A range of windows is packed into one number: its start above, its length in these bits.
@@ -102,7 +104,7 @@ def _first_windows(
     runs = passages.mapInArrow(partial(_list_runs, min_bytes=min_bytes), f"anchor long, {placed}")
     runs = materialise(_earliest_copies(runs, "anchor"), "shared-runs")
     firsts = (
-        _split_hot_anchors(runs, min_bytes, hot_bytes=shard_bytes)
+        _split_hot_anchors(runs, min_bytes, shard_bytes)
         .repartition(shuffle_tasks(runs), "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(
@@ -119,8 +121,13 @@ def _earliest_copies(texts: DataFrame, *by: str) -> DataFrame:
     return earliest.select(*by, "text", "place.*")
 
 
-def _split_hot_anchors(runs: DataFrame, min_bytes: int, hot_bytes: int) -> DataFrame:
-    """Give each window its own anchor where a common string has very many surroundings."""
+def _split_hot_anchors(runs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
+    """Give each window its own anchor where a common string has very many surroundings.
+
+    An anchor is hot if its runs would overfill a shard or outweigh an average task.
+    """
+    per_task = (runs.agg(F.sum(F.length("text"))).first()[0] or 0) / shuffle_tasks(runs)
+    hot_bytes = min(max(per_task, shard_bytes * HARMLESS_SHARD_SHARE), shard_bytes)
     sizes = runs.groupBy("anchor").agg(F.sum(F.length("text")).alias("size"))
     hot = materialise(sizes.where(F.col("size") > hot_bytes).select("anchor"), "hot-anchors")
     if hot.isEmpty():
