@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.sources.scratch import materialise
-from coverlake.sources.storage import input_sizes
+from coverlake.sources.storage import input_bytes, input_sizes
 
 # Compressed input below which another task costs more than it saves.
 MIN_TASK_BYTES = 128 * 1024
@@ -28,6 +28,8 @@ def spread(rows: DataFrame) -> DataFrame:
     the cores by itself, as any large table does, is returned as it is and never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * input_bytes(rows) > cores * SPLIT_BYTES:
+        return rows
     sizes = input_sizes(rows, max_files=cores // 2)
     if not sizes:
         return rows

@@ -10,6 +10,14 @@ def join_path(root: str, *parts: str) -> str:
     return "/".join([str(root).rstrip("/"), *parts])
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest stored table that ``rows`` are read from, without listing files."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    tables = (leaf.relation() for leaf in sources if leaf.nodeName() == "LogicalRelation")
+    return max((table.sizeInBytes() for table in tables), default=0)
+
+
 def input_sizes(rows: DataFrame, max_files: int) -> list[int] | None:
     """The bytes of each file that ``rows`` are read from, or ``None`` if there are too many."""
     files = rows._jdf.inputFiles()
