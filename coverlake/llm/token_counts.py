@@ -3,12 +3,14 @@
 A tokenizer needs about a hundred times a text's size in memory, so a long text is cut into
 overlapping chunks that different tasks encode. A chunk's tokens are wrong near its ends. But once
 two neighbours agree on a place where the tokenizer starts afresh, the left one is right up to it
-and the right one from there on, and their counts can be spliced. A text that has no such place in
-some overlap, such as one inside a very long word, is cut again with wider overlaps.
+and the right one from there on, and their counts can be spliced. An overlap that has no such place,
+such as one inside a very long word, is widened, and only the chunks beside it are encoded again.
+A text's count stands once all its overlaps are aligned, since each one vouches for the next.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,11 @@ from coverlake.sources.scratch import materialise, stores_result
 
 BATCH_BYTES = 16 << 20
 WIDENING = 8
+# A chunk's head overlaps the chunk before it, and its tail the next. All places are in code points.
+CHUNK_PLACES = ("start", "head_end", "tail_start", "end")
+CHUNK_COLUMNS = "row long, " + ", ".join(f"{name} long" for name in CHUNK_PLACES)
+
+Span = tuple[int, int]
 
 
 def count_tokens(
@@ -54,40 +61,52 @@ def count_tokens(
 
 @stores_result
 def _count_in_chunks(
-    texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int, overlap: int
+    texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int, overlap_chars: int
 ) -> DataFrame:
     extras = {"row": F.monotonically_increasing_id(), "n_bytes": F.octet_length("text")}
-    numbered = pending = materialise(texts.withColumns(extras), "long-texts")
-    counted = []
+    numbered = materialise(texts.withColumns(extras), "long-texts")
+    cut = partial(_cut_chunks, stride=chunk_chars, overlap=overlap_chars)
+
+    def encode(pending: DataFrame) -> DataFrame:
+        fresh = pending.mapInArrow(cut, f"{CHUNK_COLUMNS}, text string")
+        return fresh.repartition(shuffle_tasks(fresh), "row", "start").mapInArrow(
+            partial(_encode_chunks, vocabulary=vocabulary),
+            f"{CHUNK_COLUMNS}, n_tokens long, head map<long, long>, tail map<long, long>",
+        )
+
+    chunks, counted = encode(numbered.select("row", "text")), []
     while True:
-        # With a stride of at least the overlap, a chunk's two splices cannot pass each other.
-        cut = partial(_cut_chunks, stride=max(chunk_chars, overlap), overlap=overlap)
-        chunks = pending.select("row", "text").mapInArrow(cut, "row long, start long, text string")
-        counts = materialise(_splice(chunks, vocabulary, overlap), "spliced-counts")
-        counted.append(counts.where("is_aligned"))
-        if (unaligned := counts.where("NOT is_aligned")).isEmpty():
-            totals = numbered.join(stack(*counted), "row")
-            return totals.select(*KEY, F.col("n_bytes").cast("bigint"), "n_tokens")
-        pending, overlap = numbered.join(unaligned, "row", "semi"), overlap * WIDENING
-
-
-def _splice(chunks: DataFrame, vocabulary: Vocabulary, overlap: int) -> DataFrame:
-    """Each row's ``n_tokens``, which is right if all its chunks are aligned with the next."""
-    encoded = chunks.repartition(shuffle_tasks(chunks), "row", "start").mapInArrow(
-        partial(_encode_chunks, vocabulary=vocabulary, overlap=overlap),
-        "row long, start long, n_tokens long, head map<long, long>, tail map<long, long>",
-    )
-    paired = encoded.withColumn(
-        "next_head", F.lead("head").over(Window.partitionBy("row").orderBy("start"))
-    )
+        spliced = materialise(_splice(chunks), "spliced-chunks")
+        counted.append(spliced.where("is_settled").select("row", "share"))
+        if (unsettled := spliced.where("NOT is_settled")).isEmpty():
+            break
+        tried = F.struct("tail_start", "end", F.isnotnull("share").alias("is_aligned"))
+        overlaps = unsettled.groupBy("row").agg(F.collect_list(tried).alias("overlaps"))
+        fresh = encode(numbered.select("row", "text").join(overlaps, "row"))
+        chunks = _replace_chunks(unsettled.select(fresh.columns), fresh)
+
+    totals = stack(*counted).groupBy("row").agg(F.sum("share").alias("n_tokens"))
+    return numbered.join(totals, "row").select(*KEY, F.col("n_bytes").cast("bigint"), "n_tokens")
+
+
+def _splice(chunks: DataFrame) -> DataFrame:
+    """Add each chunk's ``share`` of its text's count, null unless it is aligned with the next."""
+    of_text = Window.partitionBy("row")
+    paired = chunks.withColumn("next_head", F.lead("head").over(of_text.orderBy("start")))
     seam = F.array_min(F.array_intersect(F.map_keys("tail"), F.map_keys("next_head")))
     up_to_seam = F.try_element_at("tail", seam) - F.try_element_at("next_head", seam)
     share = F.when(F.isnull("next_head"), F.col("n_tokens")).otherwise(up_to_seam)
-    return (
-        paired.select("row", share.alias("share"))
-        .groupBy("row")
-        .agg(F.sum("share").alias("n_tokens"), F.every(F.isnotnull("share")).alias("is_aligned"))
-    )
+    shared = paired.withColumn("share", share).drop("next_head")
+    return shared.withColumn("is_settled", F.every(F.isnotnull("share")).over(of_text))
+
+
+def _replace_chunks(old: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The fresh chunks, and the old ones that do not start in the part of a text they stand for."""
+    both = stack(old, fresh.withColumn("fresh_until", F.col("tail_start")))
+    so_far = Window.partitionBy("row").orderBy("start")
+    is_clear = F.col("start") >= F.coalesce(F.max("fresh_until").over(so_far), F.lit(0))
+    marked = both.withColumn("stays", F.isnotnull("fresh_until") | is_clear)
+    return marked.where("stays").select(old.columns)
 
 
 def _count_whole(
@@ -103,20 +122,49 @@ def _count_whole(
 def _cut_chunks(
     batches: Iterable[pa.RecordBatch], stride: int, overlap: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, value in zip(batch["row"].to_pylist(), batch["text"]):
-            text = value.as_py()
-            starts = list(range(0, max(len(text) - overlap, 1), stride))
-            chunks = [text[start : start + stride + overlap] for start in starts]
-            yield pa.record_batch({"row": [row] * len(starts), "start": starts, "text": chunks})
+    """All chunks of each text or, if it comes with tried ``overlaps``, those that change."""
+    for entry in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+        text = entry["text"]
+        if "overlaps" in entry:
+            tried = sorted(tuple(span.values()) for span in entry["overlaps"])
+            chunks = _widened_chunks(tried, len(text))
+        else:
+            regular = ((at, at + overlap) for at in range(stride, len(text), stride))
+            chunks = _chunks_between(regular, len(text))
+        places = dict(zip(CHUNK_PLACES, map(list, zip(*chunks))))
+        parts = [text[start:end] for start, *_, end in chunks]
+        yield pa.record_batch({"row": [entry["row"]] * len(chunks), **places, "text": parts})
+
+
+def _chunks_between(overlaps: Iterable[Span], size: int) -> list[tuple[int, ...]]:
+    """The ``CHUNK_PLACES`` of a text whose chunks share these ascending spans.
+
+    A span is left out if it reaches the text's end, or starts inside the one before, where a
+    chunk's two splices could pass each other.
+    """
+    apart = [(0, 0)]
+    for start, end in overlaps:
+        if start >= apart[-1][1] and end < size:
+            apart.append((start, end))
+    return [(*head, *tail) for head, tail in pairwise([*apart, (size, size)])]
+
+
+def _widened_chunks(tried: Sequence[tuple[int, int, bool]], size: int) -> list[tuple[int, ...]]:
+    """The chunks that are new once the overlaps that did not align have been widened."""
+    known = set(_chunks_between(((start, end) for start, end, _ in tried), size))
+    widened = (
+        (start, end if is_aligned else start + (end - start) * WIDENING)
+        for start, end, is_aligned in tried
+    )
+    return [chunk for chunk in _chunks_between(widened, size) if chunk not in known]
 
 
 def _encode_chunks(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, overlap: int
+    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary
 ) -> Iterator[pa.RecordBatch]:
-    """For each chunk, the tokens before each stable place in its first and its last overlap."""
+    """For each chunk, the tokens before each stable place in its head and its tail."""
     places = pa.map_(pa.int64(), pa.int64())
-    numbers = dict.fromkeys(("row", "start", "n_tokens"), pa.int64())
+    numbers = dict.fromkeys(("row", *CHUNK_PLACES, "n_tokens"), pa.int64())
     schema = pa.schema({**numbers, "head": places, "tail": places})
     encoder = None
     for batch in rebatch(batches, BATCH_BYTES):
@@ -125,7 +173,7 @@ def _encode_chunks(
             start, size, margin = chunk["start"], len(chunk["text"]), encoder.unsafe_margin
             chunk["n_tokens"], before = encoder.boundaries(chunk["text"])
             # The splitter looks ahead, so its last two decisions may rest on the chunk's end.
-            stable = [place for place in before if margin <= place <= size - margin][:-2]
-            chunk["head"] = [(start + at, before[at]) for at in stable if at < overlap]
-            chunk["tail"] = [(start + at, before[at]) for at in stable if at >= size - overlap]
+            stable = [(start + at, before[at]) for at in before if margin <= at <= size - margin]
+            chunk["head"] = [place for place in stable[:-2] if place[0] < chunk["head_end"]]
+            chunk["tail"] = [place for place in stable[:-2] if place[0] >= chunk["tail_start"]]
         yield pa.RecordBatch.from_pylist(chunks, schema)

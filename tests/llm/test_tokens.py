@@ -15,7 +15,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from coverlake.llm import queries
+from coverlake.llm import queries, token_counts
 from coverlake.llm.encoders import DEFAULT_VOCABULARY, read_vocabulary
 from coverlake.llm.packing import assemble_sequences, best_fit_decreasing, pack_documents
 from coverlake.llm.token_counts import count_tokens
@@ -73,6 +73,21 @@ def test_a_very_long_text_is_counted_with_the_usual_sizes(spark):
     assert rows_of(counted, "n_tokens") == [(len(library()(text)),)]
 
 
+def test_a_long_word_has_only_the_chunks_around_it_encoded_again(spark, monkeypatch):
+    encoded_chars, encode = spark.sparkContext.accumulator(0), token_counts._encode_chunks
+
+    def metered(batches, vocabulary):
+        for batch in batches:
+            encoded_chars.add(sum(map(len, batch["text"].to_pylist())))
+            yield from encode([batch], vocabulary)
+
+    monkeypatch.setattr(token_counts, "_encode_chunks", metered)
+    text = f"{prose(1, 20_000)} {'ab' * 1500} {prose(2, 20_000)}"
+    counted = count_tokens(documents(spark, [(1, text)]), chunk_chars=2000, overlap_chars=100)
+    assert rows_of(counted, "n_tokens") == [(len(library()(text)),)]
+    assert len(text) < encoded_chars.value < 1.25 * len(text)
+
+
 def test_the_count_report_equals_the_library(spark):
     stored = sorted(stored_rows("documents", "doc_id", "text"))
     assert rows_of(queries.token_counts(spark, data_dir("sf0.001"))) == [
