@@ -5,10 +5,11 @@ import re
 from hashlib import sha256
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from coverlake.llm.chat import PartVisitor, escape, format_conversations, loss_texts, unescape
-from coverlake.llm.queries import conversation_digests
+from coverlake.llm.chat_digests import conversation_digests
 from tests.llm.corpus import plan_of, prose, stored_rows
 from tests.support import evaluate, in_order, rows_of
 
@@ -52,7 +53,8 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     assert escaped[-1] == "a < b && c[0]"
 
 
-def test_stored_hostile_long_and_odd_conversations_read_back_exactly(spark):
+@pytest.mark.parametrize("row_bytes", [16 << 20, 2_000, 0], ids=["gathered", "mixed", "streamed"])
+def test_stored_hostile_long_and_odd_conversations_read_back_exactly(spark, row_bytes):
     roles = ["user", "assistant", "<|content|>", None]
     rows = [
         *stored_rows("conversations", "conv_id", "turn", "role", "text"),
@@ -61,10 +63,18 @@ def test_stored_hostile_long_and_odd_conversations_read_back_exactly(spark):
         *[(-3, 1, "assistant", "b"), (-3, 1, "assistant", "a"), (-3, 1, "assistant", "a")],
         *[(-3, None, "user", "last"), (-3, 0, "assistant", None), (None, None, None, None)],
     ]
-    found = conversation_digests(turns_of(spark, rows)).drop("formatted_chars")
+    found = conversation_digests(turns_of(spark, rows), row_bytes).drop("formatted_chars")
     assert rows_of(found) == digests(rows)
 
 
+def test_only_an_oversized_conversation_is_hashed_outside_the_jvm(spark):
+    turns = turns_of(spark, [(n % 3 or None, n, "assistant", "hello") for n in range(900)])
+    gathered, streamed = conversation_digests(turns), conversation_digests(turns, row_bytes=1_000)
+    assert re.findall("Python|Arrow|Exchange", plan_of(gathered)) == ["Exchange"]
+    assert "Arrow" in plan_of(streamed)
+    assert rows_of(streamed) == rows_of(gathered)
+
+
 def test_typed_parts_become_ordered_placeholders_with_their_costs(spark):
     asked = [
         {"type": "text", "text": "Compare <|image|>"},
