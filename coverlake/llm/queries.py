@@ -7,7 +7,6 @@ stand in for texts and token ids, so that two runs can be compared without movin
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.llm.chat import format_conversations, loss_texts, read_turns
 from coverlake.llm.credentials import STRONG_KINDS, find_secrets
 from coverlake.llm.decontamination import find_contamination
 from coverlake.llm.documents import read_table
@@ -31,35 +30,6 @@ URL_RULES = {
 }
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, then read each one's turns and loss text back from the output.
-
-    Segments are formatted and read apart. They meet only for the hash, which cannot be split.
-    """
-    formatted, newline = F.col("formatted"), F.lit("\n")
-    segments = format_conversations(turns).withColumn("turns", read_turns(formatted))
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, newline, turn.text, newline))
-    read_back = F.struct(
-        "segment",
-        F.concat_ws("", lines).alias("turns"),
-        F.concat_ws("", loss_texts(formatted, F.col("loss_spans"))).alias("loss"),
-    )
-    conversations = segments.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(read_back)).alias("segments"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
-    )
-    loss = F.concat_ws("", "segments.loss")
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.concat_ws("", "segments.turns"), 256).alias("turns_sha256"),
-        F.length(loss).cast("bigint").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
-
-
 def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's credentials: the strong spans by kind, and all as ``kind:start:end``."""
 
