@@ -5,11 +5,19 @@ result is written as Parquet and read again, so a lost executor never repeats an
 stages but the last return the columns that they were given, whatever those are named and with
 their nulls. Every stage reads texts whole and takes an empty table. Repeated rows share their fate,
 except that deduplication keeps one of them.
+
+Run as a script, it keeps every stage's result in an output folder and resumes from there.
 """
 
+import argparse
+import logging
+import sys
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlake.errors import LakeError
 from coverlake.llm.credentials import redact_secrets
 from coverlake.llm.decontamination import drop_contaminated
 from coverlake.llm.documents import read_table
@@ -17,6 +25,10 @@ from coverlake.llm.packing import pack_documents
 from coverlake.llm.quality import drop_low_quality
 from coverlake.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS
 from coverlake.llm.simhash import drop_near_duplicates
+from coverlake.llm.stages import run_stages
+from coverlake.plans.run_log import log
+from coverlake.session import build_session
+from coverlake.sources.lake import Lake
 from coverlake.sources.scratch import release, stores_result
 
 
@@ -65,3 +77,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         consumed, docs = docs, stores_result(stage)(spark, docs, sf_dir)
         release(consumed)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run the stages whose results the output folder does not hold yet; return the exit code."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--corpus-dir", required=True, help="holds documents and benchmark")
+    parser.add_argument("--output-dir", required=True, help="gets one folder per stage")
+    parser.add_argument("--run-id", help="a retry with the same id takes over a stale lock")
+    options = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    try:
+        run_stages(STAGES, options.corpus_dir, Lake(spark, options.output_dir, options.run_id))
+    except LakeError as error:
+        log.error("%s", error)
+        return 1
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())
