@@ -38,6 +38,15 @@ def test_each_planted_case_is_caught_and_clean_documents_arrive_whole(spark, cor
     )
 
 
+def test_the_command_keeps_the_result_of_every_stage(spark, corpus_dir):
+    rows = [(1, prose(1)), (2, None), (3, prose(1)), (4, f"{prose(4)} {ITEM}")]
+    pq.write_table(pa.table(list(zip(*rows)), ["doc_id", "text"]), corpus_dir / "documents.parquet")
+    output_dir = corpus_dir / "prepared"
+    assert corpus_pipeline.main([f"--corpus-dir={corpus_dir}", f"--output-dir={output_dir}"]) == 0
+    kept = [sorted(pq.read_table(output_dir / name)["doc_id"].to_pylist()) for name in STAGES]
+    assert kept == [[1, 3, 4], [1, 4], [1], [1], [1]]
+
+
 @pytest.mark.parametrize(("name", "rows_out"), list(zip(STAGES, [4, 5, 9, 9, 9], strict=True)))
 def test_each_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, corpus_dir, name, rows_out):
     docs = documents(spark, ODD_ROWS)
