@@ -5,31 +5,39 @@ from pyspark.sql import functions as F
 
 from coverlake.llm.documents import KEY, drop_documents, text_or_empty
 from coverlake.llm.phrase_index import build_index, find_phrases, indexed_documents, terms_of
-from coverlake.operators.joins import lookup
+from coverlake.operators.joins import lookup, stack
 from coverlake.sources.scratch import materialise, stores_result
 
 
 def item_windows(benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The ``terms`` of each run of ``window_words`` in an item, with its id as a text ``label``.
+    """The ``terms`` of each run of ``window_words`` in an item, with its ``item_id`` as text.
 
     A shorter item is one window, and an item without words has none.
     """
     items = benchmark.select(
-        F.col("item_id").cast("string").alias("label"), terms_of(text_or_empty()).alias("words")
+        F.col("item_id").cast("string"), terms_of(text_or_empty()).alias("words")
     )
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     windows = F.transform(starts, lambda start: F.slice("words", start, window_words))
-    return items.select("label", F.explode(windows).alias("terms")).where("size(terms) > 0")
+    return items.select("item_id", F.explode(windows).alias("terms")).where("size(terms) > 0")
 
 
 def contamination_in_index(
     index: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0
 ) -> DataFrame:
-    """``find_contamination`` for a corpus whose index has been stored before."""
-    matches = find_phrases(index, item_windows(benchmark, window_words), slop)
-    hits = matches.groupBy(*KEY).agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
-        F.sort_array(F.collect_set("label")).alias("item_ids"),
+    """``find_contamination`` for a corpus whose index has been stored before.
+
+    A window that many items share, such as their instructions, is searched for once. Its items are
+    added once per document that has it, however often it occurs there.
+    """
+    windows = item_windows(benchmark, window_words).withColumn("label", F.array_join("terms", " "))
+    windows = materialise(windows.distinct(), "item-windows")
+    matches = materialise(find_phrases(index, windows, slop), "window-matches")
+    quoted = lookup(matches.select(*KEY, "label").distinct(), windows.drop("terms"), ["label"])
+    findings = stack(matches.select(*KEY, F.struct("start", "end").alias("span")), quoted)
+    hits = findings.groupBy(*KEY).agg(
+        F.sort_array(F.collect_set("span")).alias("spans"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     spans = F.coalesce("spans", F.array())
     return lookup(indexed_documents(index), hits, KEY, "left").select(

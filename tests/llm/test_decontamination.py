@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from coverlake.llm import queries
+from coverlake.llm import decontamination, queries
 from coverlake.llm.decontamination import contamination_in_index, find_contamination
 from coverlake.llm.phrase_index import build_index, find_phrases
 from coverlake.specification import load_sql
@@ -107,3 +107,19 @@ def test_the_report_equals_its_statement(spark):
         expected = pa.table(connection.sql(load_sql("benchmark_overlap")))
     assert any(expected["contaminated"].to_pylist())
     assert_same_table(queries.benchmark_overlap(spark, data_dir("sf0.01")), expected)
+
+
+def test_a_window_that_many_items_share_is_matched_once_per_occurrence(spark, monkeypatch):
+    n_matches = []
+
+    def counted(*arguments):
+        matches = find_phrases(*arguments)
+        n_matches.append(matches.count())
+        return matches
+
+    monkeypatch.setattr(decontamination, "find_phrases", counted)
+    opening = prose(1, 10)
+    benchmark = benchmark_of(spark, [(n, f"{opening} {n}") for n in range(500)])
+    (found,) = find_contamination(documents(spark, [(1, f"{opening} " * 300)]), benchmark).collect()
+    assert (found.n_hit, found.item_ids) == (3_000, sorted(map(str, range(500))))
+    assert n_matches == [300]
