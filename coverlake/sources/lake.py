@@ -68,7 +68,7 @@ class Lake:
         self.writer = writer or uuid.uuid4().hex
         self.storage = Storage(spark, self.root)
         self.keep_replaced = keep_replaced
-        # The folders, by path, and the files, by their unique names, that this run has published.
+        # The folders and files that this run has published, by their paths within the lake.
         self.published: set[str] = set()
         self._is_named = writer is not None
         self._holds_lock = False
@@ -242,7 +242,7 @@ class Update:
 
     def publish(self) -> None:
         written = [folder for folder in self._folders if self._storage.exists(self.path(folder))]
-        files = [name for folder in written for name in self._storage.file_names(self.path(folder))]
+        files = [file for folder in written for file in self._files_within(self.root, folder)]
         self._storage.write_text(self.path(READY), "\n".join(self._folders))
         self.swap_in(self._folders)
         if not self._lake.keep_replaced:
@@ -254,7 +254,7 @@ class Update:
         own, keeps_some = self._lake.published, False
         for folder in (entry.removeprefix(DROPPED) for entry in self._folders):
             if self._storage.exists(replaced := join_path(self._replaced, folder)):
-                files = self._storage.file_names(replaced)
+                files = self._files_within(self._replaced, folder)
                 if files <= own and own & {folder, *map(str, PurePosixPath(folder).parents)}:
                     self._storage.remove_own(replaced)
                     own -= {folder, *files}
@@ -263,6 +263,11 @@ class Update:
         if not keeps_some:
             self._storage.remove_own(self._replaced)
 
+    def _files_within(self, root: str, folder: str) -> set[str]:
+        """Paths below ``root``. Names would not do: the datasets of one split write share them."""
+        files = self._storage.files(join_path(root, folder))
+        return {file.removeprefix(f"{root}/") for file in files}
+
     def swap_in(self, folders: Iterable[str]) -> None:
         """Put staged folders in place of the stored ones; undo every move if one fails."""
         moves = []

@@ -37,6 +37,10 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute URI of ``path``, which is the same however the path is spelled."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def size(self, path: str) -> int:
         return self._fs.getFileStatus(self._path(path)).getLen()
 
@@ -49,11 +53,17 @@ class Storage:
 
     def file_names(self, path: str) -> set[str]:
         """The names of all files at or below ``path``, except Spark's success marker."""
-        names = set()
+        return {file.rpartition("/")[2] for file in self.files(path)}
+
+    def files(self, path: str) -> set[str]:
+        """The paths of the files that ``file_names`` finds, each beginning with ``path``."""
+        if not self._fs.getFileStatus(self._path(path)).isDirectory():
+            return {path}
+        files = set()
         for entry in self._fs.listStatus(self._path(path)):
-            found = entry.getPath()
-            names |= self.file_names(found.toString()) if entry.isDirectory() else {found.getName()}
-        return names - {"_SUCCESS"}
+            found = join_path(path, entry.getPath().getName())
+            files |= self.files(found) if entry.isDirectory() else {found}
+        return files - {join_path(path, "_SUCCESS")}
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

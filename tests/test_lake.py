@@ -73,6 +73,14 @@ def test_a_run_leaves_nothing_of_what_it_wrote_and_then_replaced(spark, filled):
     assert not list(Path(filled.root).glob("_replaced/*"))
 
 
+def test_a_run_leaves_nothing_of_replaced_datasets_that_share_file_names(spark, lake):
+    rows = spark.range(2, numPartitions=1).selectExpr("if(id = 0, 'left', 'right') AS side")
+    for _ in range(2):
+        with lake.update() as update:
+            update.write_split(rows, "side", {"left": "a", "right": "b"})
+    assert not list(Path(lake.root).glob("_replaced/*"))
+
+
 @pytest.mark.parametrize("reason", ["another run's", "asked to", "a foreign file"])
 def test_other_replaced_data_is_kept_out_of_sight(spark, filled, reason):
     lake = Lake(spark, filled.root) if reason == "another run's" else filled
