@@ -4,13 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlake.errors import LakeError
 from coverlake.models import queries as models
 from coverlake.networks import queries as networks
-from coverlake.plans import bronze, run
+from coverlake.plans import archive, bronze, comparison, erasure, marts, run
 from coverlake.plans import queries as plans
 from coverlake.plans.run_log import log
 from coverlake.plans.validate import validate_lake
@@ -70,8 +71,35 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     validate_lake(Lake(spark, options.lake_dir))
 
 
+def _marts(spark: SparkSession, options: argparse.Namespace) -> None:
+    output = Lake(spark, options.output_dir, options.run_id)
+    marts.publish_marts(options.silver_dir, output, options.names)
+
+
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    live, trial = Lake(spark, options.lake_dir), Lake(spark, options.trial_dir)
+    _hand_over(comparison.compare_lakes(live, trial), options)
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    archive.archive_versions(_lake(spark, options), _archive_of(spark, options), options.before)
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    archive.restore_months(_lake(spark, options), _archive_of(spark, options), options.months)
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    requests = spark.read.parquet(options.requests)
+    erasure.erase_people(_lake(spark, options), requests, _archive_of(spark, options))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = export_queries()[options.name](spark, options.export_dir or options.lake_dir)
+    query = export_queries()[options.name]
+    _hand_over(query(spark, options.export_dir or options.lake_dir), options)
+
+
+def _hand_over(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output_dir:
         result.write.parquet(options.output_dir)
     else:
@@ -82,6 +110,19 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
     return Lake(spark, options.lake_dir, options.run_id)
 
 
+def _archive_of(spark: SparkSession, options: argparse.Namespace) -> Lake | None:
+    return Lake(spark, options.archive_dir, options.run_id) if options.archive_dir else None
+
+
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def _month(text: str) -> str:
+    return f"{datetime.strptime(text, '%Y%m'):%Y%m}"
+
+
 def _gates(options: argparse.Namespace) -> bronze.Gates:
     return bronze.Gates(
         options.expected_master_rows,
@@ -116,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_gate_options(later, None)
 
     rebuild = command("rebuild", _rebuild, "rebuild layers from the stored one before them")
-    rebuild.add_argument("layers", nargs="+", choices=["silver", "gold"])
+    rebuild.add_argument("layers", nargs="+", choices=["silver", "gold", "validate"])
     _add_writer_options(rebuild)
     rebuild.add_argument("--output-dir", help="another lake to write the layers to")
 
@@ -125,6 +166,31 @@ def _parser() -> argparse.ArgumentParser:
     check = command("validate", _validate, "check stored Silver and Gold, changing nothing")
     check.add_argument("--lake-dir", required=True)
 
+    publish = command("marts", _marts, "publish reports from a stored Silver alone")
+    publish.add_argument(
+        "names", nargs="+", choices=sorted(marts.MARTS), metavar="NAME", help="%(choices)s"
+    )
+    publish.add_argument("--silver-dir", required=True, help="a lake or its silver folder")
+    publish.add_argument("--output-dir", required=True, help="gets one folder per report")
+    _add_run_id(publish)
+
+    compare = command("compare", _compare, "list the rows in which two lakes differ")
+    compare.add_argument("--lake-dir", required=True)
+    compare.add_argument("--trial-dir", required=True)
+    compare.add_argument("--output-dir", help="a new folder for the result; else it is shown")
+
+    retire = command("archive", _archive, "move old superseded versions to an archive")
+    retire.add_argument("--before", type=_instant, required=True, help="ISO time, by default UTC")
+    _add_archive_options(retire, required=True)
+
+    restore = command("restore", _restore, "move archived months back into the lake")
+    restore.add_argument("months", nargs="+", type=_month, metavar="YYYYMM")
+    _add_archive_options(restore, required=True)
+
+    erase = command("erase", _erase, "erase people from every layer and restate Gold")
+    erase.add_argument("--requests", required=True, help="Parquet with the column so_so_bhxh")
+    _add_archive_options(erase, required=False)
+
     query = command("query", _query, "run an audit, report or model on a lake or an export")
     query.add_argument("name", choices=sorted(export_queries()), metavar="NAME", help="%(choices)s")
     source = query.add_mutually_exclusive_group(required=True)
@@ -151,4 +217,14 @@ def _add_gate_options(parser: argparse.ArgumentParser, usual: bronze.Gates | Non
 def _add_writer_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lake-dir", required=True)
     parser.add_argument("--last-year", type=int, default=LAST_YEAR, help="of a valid period")
+    _add_run_id(parser)
+
+
+def _add_archive_options(parser: argparse.ArgumentParser, required: bool) -> None:
+    parser.add_argument("--lake-dir", required=True)
+    parser.add_argument("--archive-dir", required=required, help="holds the lake's old versions")
+    _add_run_id(parser)
+
+
+def _add_run_id(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--run-id", help="a retry with the same id takes over a stale lock")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.operators.partitioning import hot_keys, shuffle_tasks, will_be_broadcast
+from coverlake.sources.scratch import materialise
 
 # About this many partners of a crowded key make one tile.
 TILE_ROWS = 256
@@ -31,16 +32,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", subkeys: Sequence[str] = ()
+) -> DataFrame:
     """``lookup`` for the stored tables, in which very many rows may be copies of one.
 
     Adaptive execution judges a partition by its compressed size, and copies compress to almost
     nothing. So hot keys are found first. Their rows get the number of their input partition as a
     salt, which a repeated task gets again, and their few ``table`` rows are repeated per salt.
+    ``subkeys`` have to match as well.
     """
     hot = None if will_be_broadcast(table) else hot_keys(rows, key)
     if hot is None:
-        return lookup(rows, table, [key], how)
+        return lookup(rows, table, [key, *subkeys], how)
 
     salts = F.broadcast(hot.withColumn("_salts", F.lit(shuffle_tasks(rows))))
     ways = F.coalesce("_salts", F.lit(1))
@@ -50,17 +54,23 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner
 
     dealt = salted(rows, F.spark_partition_id() % ways)
     repeated = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return lookup(dealt, repeated, [key, "_salt"], how).drop("_salt")
+    return lookup(dealt, repeated, [key, *subkeys, "_salt"], how).drop("_salt")
+
+
+def stored_keys(*frames: DataFrame) -> DataFrame:
+    """The distinct rows of some key columns, stored as ``filter_by_keys`` takes them."""
+    return materialise(stack(*frames).distinct(), "keys")
 
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
-    """The rows with, or for ``anti`` without, one of the distinct, stored ``keys`` of one column.
+    """The rows with, or for ``anti`` without, one of the distinct, stored ``keys``.
 
     The keys are measured. If they are few, they are broadcast and no row is shuffled.
     """
     if (keys.agg(key_bytes(keys)).first()[0] or 0) <= BROADCAST_KEY_BYTES:
         return lookup(rows, F.broadcast(keys), keys.columns, how)
-    return salted_lookup(rows, keys, *keys.columns, how)
+    key, *subkeys = keys.columns
+    return salted_lookup(rows, keys, key, how, subkeys)
 
 
 def key_bytes(keys: DataFrame) -> Column:

@@ -1,21 +1,3 @@
--- The relation cleaned: every detail row with cleaned values and the four flags.
-tidied AS (
-    SELECT * REPLACE (
-        regexp_replace(trim(tu_thang, ' '), '\.0$', '') AS tu_thang,
-        regexp_replace(trim(den_thang, ' '), '\.0$', '') AS den_thang,
-        try_cast(
-            regexp_extract(replace(trim(muc_luong, ' '), ',', ''), '^\d+(\.\d+)?$') AS DECIMAL(18, 2)
-        ) AS muc_luong
-    ), detail.muc_luong AS raw_muc_luong
-    FROM detail
-),
-cleaned AS (
-    SELECT *,
-        regexp_full_match(tu_thang, '(19[6-9]\d|20[01]\d|202[0-6])(0[1-9]|1[0-2])') AS valid_tu_thang,
-        regexp_full_match(den_thang, '(19[6-9]\d|20[01]\d|202[0-6])(0[1-9]|1[0-2])') AS valid_den_thang,
-        tu_thang <= den_thang AS valid_period_range,
-        raw_muc_luong IS NULL OR muc_luong IS NOT NULL AS valid_muc_luong,
-        (valid_tu_thang AND valid_den_thang AND valid_period_range) IS TRUE AS valid_months,
-        valid_months AND valid_muc_luong AS is_valid
-    FROM tidied
-)
+-- The relation cleaned, with the usual last valid month.
+valid_until AS (SELECT '202612' AS last_month),
+{{flagged_periods}}

@@ -86,6 +86,22 @@ def stage_report(update: Update, report: DataFrame) -> Metrics:
     return {"REPORT_ROWS": report_rows, "DIM_MONTH_ROWS": months}
 
 
+def stage_gold(update: Update, lake: Lake, periods: DataFrame) -> Metrics:
+    """Stage the report of ``periods``, its dimension, and those marts that the lake has."""
+    metrics = stage_report(update, _report_of(periods))
+    if lake.exists(Dataset.YEARLY_MART):
+        update.write(Dataset.YEARLY_MART, yearly_measures(periods))
+    if lake.exists(Dataset.EMPLOYER_MART):
+        update.write_partitioned(Dataset.EMPLOYER_MART, _employer_months(periods), "report_year")
+    return metrics
+
+
+def require_ordered(periods: DataFrame) -> None:
+    """Refuse to report on periods of which one starts after its end."""
+    backwards = periods.where(is_reversed()).select("tu_thang", "den_thang")
+    require_none(backwards, "Silver has periods that start after their end")
+
+
 def build_yearly_mart(periods: DataFrame, lake: Lake) -> Metrics:
     """Replace the report with one row per calendar year."""
     with logged_stage("GOLD") as metrics, lake.update() as update:
@@ -117,8 +133,7 @@ def read_employer_mart(lake: Lake) -> DataFrame:
 
 
 def _report_of(periods: DataFrame) -> DataFrame:
-    backwards = periods.where(is_reversed()).select("tu_thang", "den_thang")
-    require_none(backwards, "Silver has periods that start after their end")
+    require_ordered(periods)
     return materialise(monthly_measures(periods), "monthly-report")
 
 

@@ -7,18 +7,29 @@ new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
 from collections.abc import Iterable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coverlake.actions import summary_frame
 from coverlake.inputs import read_periods, read_routed, read_updated_export, store_periods
 from coverlake.operators.calendar import month_dimension
 from coverlake.operators.cleaning import VALUE_FLAGS
 from coverlake.operators.joins import lookup, stack, stack_labelled
+from coverlake.operators.measures import MEASURES
 from coverlake.operators.partitioning import spread
 from coverlake.operators.routing import silver_periods
 from coverlake.plans import bronze, deliveries, evidence, gold, run, silver, validate
+from coverlake.plans.archive import archive_versions, whereabouts
+from coverlake.plans.comparison import compare_lakes
+from coverlake.plans.marts import publish_marts
 from coverlake.sources import csv_text
-from coverlake.sources.export import read_deliveries, read_export, read_master, read_next_export
+from coverlake.sources.export import (
+    Export,
+    read_deliveries,
+    read_export,
+    read_master,
+    read_next_export,
+)
 from coverlake.sources.lake import Dataset, Lake, open_lake
 from coverlake.sources.scratch import materialise
 
@@ -26,6 +37,9 @@ STANDARD_GATES = bronze.Gates()
 # The next export holds October 2026 and is applied when that month has closed.
 REFRESH_TIME = datetime(2026, 11, 1, tzinfo=UTC)
 OPEN_YEARS = (2025, 2026)
+# Superseded versions stay in the lake for the last quarter of the full export.
+ARCHIVE_CUTOFF = datetime(2026, 7, 1, tzinfo=UTC)
+TRIAL_LAST_YEAR = 2027
 
 IDS = ("id", "master_id", "nld_id")
 VALUES = ("tu_thang", "den_thang", "muc_luong")
@@ -294,6 +308,83 @@ def lake_incremental_run(
     return run_report(spark, run.apply_export(read_next_export(spark, export_dir), lake))
 
 
+def offer_export(arrivals: Export, lake: Lake, gates: bronze.Gates) -> DataFrame:
+    """Apply a later export if it passes ``gates``, and return one row on the outcome.
+
+    ``status`` is ``SUCCESS`` or the gate that refused it. The link and month gates' counts follow,
+    enforced or not, and then the rows and the payroll that the lake holds afterwards.
+    """
+    try:
+        status, counts = "SUCCESS", run.apply_export(arrivals, lake, gates)["gates"]
+    except bronze.LoadRefused as refusal:
+        status = refusal.cause.gate
+        counts = {result.gate: result.observed for result in refusal.results}
+
+    def of(dataset: str, measure: str = "row_count") -> Column:
+        return F.max(F.when(F.col("dataset") == dataset, F.col(measure)))
+
+    counted = ["INVALID_DETAIL", "INVALID_MONTH"]
+    layers = ["bronze_master", "bronze_detail", "silver_master", "silver_detail", "quarantine"]
+    outcome = evidence.inventory(lake).agg(
+        F.lit(status).alias("status"),
+        *(F.lit(counts[gate]).cast("bigint").alias(gate.lower()) for gate in counted),
+        *(of(dataset).alias(f"{dataset}_rows") for dataset in layers),
+        of("gold_report").alias("report_rows"),
+        of("gold_report", "salary_total").alias("payroll"),
+    )
+    return materialise(outcome, "offer-outcome")
+
+
+def lake_marts_from_silver(
+    spark: SparkSession, export_dir: str, lake_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh Silver softly, publish three marts from it alone, and return all their rows.
+
+    ``mart`` is ``month``, ``year`` or ``employer_month``, and a measure that a mart lacks is null.
+    Deleted rows never count, and the refresh has left one row of any copies.
+    """
+    lake, output = _with_silver(spark, export_dir, lake_dir), open_lake(spark, output_dir)
+    silver.refresh_silver_softly(read_updated_export(spark, export_dir), lake, REFRESH_TIME)
+    names = ["month", "year", "employer_month"]
+    publish_marts(lake.path("silver"), output, names)
+    rows = stack_labelled("mart", {name: output.read(name) for name in names})
+    period = "coalesce(thang_id, string(report_year)) AS report_period"
+    return rows.selectExpr("mart", period, "ma_don_vi", *MEASURES, "person_months")
+
+
+def lake_trial_rebuild(
+    spark: SparkSession,
+    export_dir: str,
+    lake_dir: str | None = None,
+    trial_dir: str | None = None,
+    last_year: int = TRIAL_LAST_YEAR,
+) -> DataFrame:
+    """Build a lake, rebuild it elsewhere with another ``last_year``, and list what would change.
+
+    The trial reads the live Bronze in place and changes no live file. There is one row per dataset
+    and key that is ``added``, ``removed`` or ``changed``.
+    """
+    live, trial = _finished_lake(spark, export_dir, lake_dir), open_lake(spark, trial_dir)
+    run.rebuild_layers(live, trial, ["silver", "gold", "validate"], last_year)
+    return compare_lakes(live, trial)
+
+
+def lake_version_archive(
+    spark: SparkSession,
+    export_dir: str,
+    lake_dir: str | None = None,
+    archive_dir: str | None = None,
+    cutoff: datetime = ARCHIVE_CUTOFF,
+) -> DataFrame:
+    """Build a lake, archive its superseded versions from before ``cutoff``, and locate every id.
+
+    Periods follow their version, whatever their own time. Silver and Gold stay as they are.
+    """
+    lake, archive = _finished_lake(spark, export_dir, lake_dir), open_lake(spark, archive_dir)
+    archive_versions(lake, archive, cutoff)
+    return whereabouts(lake, archive)
+
+
 def layer_evidence_samples(
     spark: SparkSession, export_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
@@ -378,6 +469,12 @@ def _with_silver(spark: SparkSession, export_dir: str, lake_dir: str | None) ->
     return lake
 
 
+def _finished_lake(spark: SparkSession, export_dir: str, lake_dir: str | None) -> Lake:
+    lake = open_lake(spark, lake_dir)
+    run.rebuild_lake(read_export(spark, export_dir), lake)
+    return lake
+
+
 def _split_files(spark: SparkSession, export_dir: str, *kinds: str) -> DataFrame:
     files = deliveries.delivered_files(read_deliveries(spark, export_dir), *kinds)
     return csv_text.split_files(spread(files))
