@@ -139,8 +139,8 @@ def _stage_in_lake(update: Update, lake: Lake, dataset: Dataset, rows: DataFrame
     key, stored = ROW_KEYS[dataset], lake.read(dataset)
     bronze = lake.read(Dataset.BRONZE_DETAIL) if dataset == Dataset.QUARANTINE else stored
     present = stored_keys(filter_by_keys(bronze.select(key), stored_keys(rows.select(key))))
-    missing = filter_by_keys(rows, present, "anti")
-    return Patch(lake, dataset, present.limit(0)).stage(update, missing).count() - stored.count()
+    only_adding = Patch(lake, dataset, keys=present.limit(0))
+    return only_adding.stage(update, filter_by_keys(rows, present, "anti")).count() - stored.count()
 
 
 def _for_each_dataset(lake: Lake, move: Callable[[Dataset], int]) -> Metrics:

@@ -3,7 +3,8 @@
 Key columns are scanned to find the files that hold a person's rows, and only those are rewritten.
 All datasets and the restated Gold are published together, so a failure leaves the lake as it was.
 No log line or error names a book number. The merge log and the evidence samples keep their bare
-technical ids, which lead to nobody once the rows are gone.
+technical ids, which lead to nobody once the rows are gone. Stored sketches, and marts that were
+published to other folders, have to be published again.
 """
 
 from collections.abc import Sequence

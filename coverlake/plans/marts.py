@@ -24,6 +24,9 @@ from coverlake.quality import queries as quality
 from coverlake.reports import queries as reports
 from coverlake.sources.lake import Dataset, Lake, Update
 
+# Bounds how many reports hold their broadcasts in memory together.
+MARTS_AT_ONCE = 8
+
 
 class Mart(NamedTuple):
     """A report on the lake in a folder, and the columns that tell its rows apart, if any do."""
@@ -94,7 +97,7 @@ def publish_marts(silver_dir: str, output: Lake, names: Iterable[str]) -> Metric
         require_ordered(lake.live(Dataset.SILVER_DETAIL))
         with output.update() as update:
             stagings = (partial(_stage_mart, update, lake, name) for name in names)
-            counts = side_by_side(output.spark, *stagings)
+            counts = side_by_side(output.spark, *stagings, at_once=MARTS_AT_ONCE)
         metrics.update((f"{name.upper()}_ROWS", rows) for name, rows in zip(names, counts))
     return metrics
 

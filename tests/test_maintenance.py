@@ -11,11 +11,11 @@ import pytest
 from coverlake import cli
 from coverlake.errors import CheckFailed, LakeError
 from coverlake.operators import joins
-from coverlake.plans import erasure, marts, run
+from coverlake.plans import erasure, gold, marts, run
 from coverlake.plans.archive import ROW_KEYS, archive_versions, restore_months
 from coverlake.plans.comparison import differences
 from coverlake.plans.evidence import INVENTORY
-from coverlake.plans.silver import build_silver
+from coverlake.plans.silver import build_silver, refresh_silver_softly
 from coverlake.sources.export import read_export
 from coverlake.sources.lake import Dataset, Lake, Update
 from tests.support import export_of, files_in, in_order, period, rows_of, settings, version
@@ -153,6 +153,19 @@ def test_erasure_reaches_the_archive_and_names_older_copies(built, other, tmp_pa
     assert stored(other, Dataset.QUARANTINE, "id") == [(13,)]
 
 
+def test_erasure_covers_soft_deleted_rows_and_stored_marts(spark, built):
+    later = export_of(spark, [version(7, "BOOK-Q", nld_id=7)], [period(20, 7, nld_id=7)])
+    run.rebuild_lake(later, built, ["bronze"])
+    jobs = {"silver": lambda: refresh_silver_softly(built.bronze(), built, JULY)}
+    run.run_stages(built, ["silver", "gold"], jobs)
+    gold.build_yearly_mart(built.live(Dataset.SILVER_DETAIL), built)
+
+    erasure.erase_people(built, requests_for(spark, "BOOK-P", "BOOK-Q"))
+    assert stored(built, Dataset.SILVER_MASTER, "id", "is_deleted") == [(6, True)]
+    assert stored(built, Dataset.SILVER_DETAIL, "id", "is_deleted") == [(14, True)]
+    assert stored(built, Dataset.GOLD_REPORT) == stored(built, Dataset.YEARLY_MART) == []
+
+
 def test_keys_of_two_columns_filter_alike_when_too_many_to_broadcast(spark, monkeypatch):
     rows = export_of(spark, [], PERIODS).detail
     keys = joins.stored_keys(rows.where("id IN (10, 16)").select("master_id", "nld_id"))
