@@ -1,6 +1,5 @@
 """Audits of single columns: what they hold, and whether it is what the source declares."""
 
-import math
 import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -8,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.actions import count_rows
 from coverlake.functions.columns import ratio, total
 from coverlake.functions.months import tidies_to_month_in
 from coverlake.functions.parsing import (
@@ -24,6 +22,7 @@ from coverlake.operators.cleaning import salary_amount
 from coverlake.operators.joins import stack
 from coverlake.operators.partitioning import spread
 from coverlake.schema import FIRST_YEAR, LAST_YEAR, Declared, Number, Text, Time
+from coverlake.sources.scratch import materialise
 
 # A share may move this far between two exports, or by this many standard errors if that is more.
 MAX_DRIFT = 0.05
@@ -81,17 +80,22 @@ def type_violations(rows: DataFrame, declared: Mapping[str, Declared]) -> DataFr
 
 
 def drift(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per column, ``aspect`` and ``kind`` of value, its share of the rows of two exports.
+    """Per column, ``aspect`` and ``kind`` of value, its share in each of two exports.
 
     A source that starts to leave a column empty or to write it differently passes every gate. The
-    aspects are a value's ``TYPE``, its ``LENGTH``, its ``SHAPE`` (``9/9`` for ``11/2019``) and, for
-    months and salaries, whether it passes ``CLEANING``. Lengths and shapes are listed only for text
-    columns and where they are common. ``has_drifted`` marks a share that moved by more than
-    ``MAX_DRIFT`` and more than chance allows.
+    aspect ``FILL`` is the share of the rows in which a column is not null. The others are shares of
+    those filled cells, however few: a value's ``TYPE``, its ``LENGTH``, its ``SHAPE`` (``9/9`` for
+    ``11/2019``) and, for months and salaries, whether it passes ``CLEANING``. Only text columns
+    have lengths and shapes, and those that are rare in both exports are summed up as ``OTHER``.
+
+    ``has_drifted`` marks a share that moved by more than ``MAX_DRIFT`` and more than chance allows.
+    A fill rate's move is taken relative to the larger rate, so a sparse column can drift too. Where
+    a column is empty in one export, its kinds have the share 0 and drift only with its fill rate.
+    Every version repeats a worker's values, so chance is judged by the number of workers. A row
+    without an ``nld_id`` counts as a worker of its own.
     """
     both = stack(old.withColumn("_is_new", F.lit(False)), new.withColumn("_is_new", F.lit(True)))
     columns = both.drop("_is_new").columns
-    old_rows, new_rows = count_rows(old, new)
     cells = _filled_cells(spread(both), columns, "_is_new").select("*", _name_at_place(columns))
     forms = cells.groupBy("column_name", "_is_new", *_value_forms()).count()
 
@@ -103,20 +107,83 @@ def drift(old: DataFrame, new: DataFrame) -> DataFrame:
         "SHAPE": F.regexp_replace(mask, r"([9a])\1+", "$1"),
     }
     listed = F.explode(F.create_map(*(F.lit(part) for pair in aspects.items() for part in pair)))
-    shares = (
+    counts = (
         forms.select("*", listed.alias("aspect", "kind"))
         .where("kind IS NOT NULL")
         .groupBy("column_name", "aspect", "kind")
         .agg(
-            ratio(F.expr("sum(if(_is_new, 0, count))"), F.lit(old_rows)).alias("old_share"),
-            ratio(F.expr("sum(if(_is_new, count, 0))"), F.lit(new_rows)).alias("new_share"),
+            F.expr("sum(if(_is_new, 0, count))").alias("old_cells"),
+            F.expr("sum(if(_is_new, count, 0))").alias("new_cells"),
         )
-        .where(f"aspect IN ('TYPE', 'CLEANING') OR greatest(old_share, new_share) > {MAX_DRIFT}")
+    )
+    fills = materialise(_fill_rates(both, columns), "fill-rates")
+    fill_rows = fills.selectExpr(
+        *["column_name", "'FILL' AS aspect", "'FILLED' AS kind"],
+        *["old_rate AS old_share", "new_rate AS new_share", "fill_moved AS has_drifted"],
+    )
+    return stack(_kind_shares(counts, fills), fill_rows)
+
+
+def _fill_rates(both: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column and export: rows, workers, filled cells, the workers that own any, the rate."""
+    worker = F.col("nld_id") if "nld_id" in columns else F.lit(None)
+    per_worker = both.groupBy("_is_new", worker.alias("worker")).agg(
+        F.count("*").alias("rows"),
+        F.array(*(F.count(f"`{name}`") for name in columns)).alias("cells"),
+    )
+
+    def once_per_worker(count: str) -> Column:
+        return F.when(F.isnull("worker"), F.col(count)).otherwise(F.least(count, F.lit(1)))
+
+    sizes = {
+        "rows": F.col("rows"),
+        "workers": once_per_worker("rows"),
+        "filled": F.col("filled"),
+        "owners": once_per_worker("filled"),
+    }
+    sums = (
+        total(F.when(F.col("_is_new") == (side == "new"), size)).alias(f"{side}_{name}")
+        for side in ("old", "new")
+        for name, size in sizes.items()
+    )
+    placed = per_worker.select("*", F.posexplode("cells").alias("place", "filled"))
+    totals = placed.groupBy("place").agg(*sums).select(_name_at_place(columns), "*").drop("place")
+
+    old, new = ratio("old_filled", "old_rows"), ratio("new_filled", "new_rows")
+    pooled = F.expr("(old_filled + new_filled) / (old_rows + new_rows)")
+    owning = F.expr("(old_owners + new_owners) / (old_workers + new_workers)")
+    # So many independent rows would have as many filled cells as the export should have owners.
+    draws = (F.col(name) * ratio(owning, pooled) for name in ("old_workers", "new_workers"))
+    allowed = F.greatest(MAX_DRIFT * F.greatest(old, new), _chance_move(pooled, *draws))
+    moved = F.coalesce(F.abs(new - old) > allowed, F.lit(False))
+    return totals.withColumns({"old_rate": old, "new_rate": new, "fill_moved": moved})
+
+
+def _kind_shares(counts: DataFrame, fills: DataFrame) -> DataFrame:
+    """Each kind's share of its column's filled cells, and whether it has drifted."""
+    old = F.coalesce(ratio("old_cells", "old_filled"), F.lit(0.0))
+    new = F.coalesce(ratio("new_cells", "new_filled"), F.lit(0.0))
+    is_rare = F.col("aspect").isin("LENGTH", "SHAPE") & (F.greatest(old, new) <= MAX_DRIFT)
+    kinds = (
+        counts.join(fills, "column_name")
+        .withColumn("kind", F.when(is_rare, "OTHER").otherwise(F.col("kind")))
+        .groupBy(*fills.columns, "aspect", "kind")
+        .agg(F.sum("old_cells").alias("old_cells"), F.sum("new_cells").alias("new_cells"))
     )
     # The standard error of a difference of two shares is largest where both are a half.
-    chance = CHANCE_ERRORS * math.sqrt(0.25 / max(old_rows, 1) + 0.25 / max(new_rows, 1))
-    has_drifted = F.abs(F.col("new_share") - F.col("old_share")) > max(MAX_DRIFT, chance)
-    return shares.withColumn("has_drifted", has_drifted)
+    chance = _chance_move(F.lit(0.5), F.col("old_owners"), F.col("new_owners"))
+    move, is_empty = F.abs(new - old), F.least("old_filled", "new_filled") == 0
+    beats_chance = F.when(is_empty, F.col("fill_moved")).otherwise(move > chance)
+    return kinds.select(
+        *["column_name", "aspect", "kind", old.alias("old_share"), new.alias("new_share")],
+        ((move > MAX_DRIFT) & beats_chance).alias("has_drifted"),
+    )
+
+
+def _chance_move(share: Column, old_size: Column, new_size: Column) -> Column:
+    """How far chance may move ``share`` between two samples of these sizes."""
+    weight = 1 / F.greatest(old_size, F.lit(1)) + 1 / F.greatest(new_size, F.lit(1))
+    return CHANCE_ERRORS * F.sqrt(share * (1 - share) * weight)
 
 
 def _text_columns(rows: DataFrame) -> set[str]:

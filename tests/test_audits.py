@@ -92,3 +92,46 @@ def test_drift_shows_other_month_layouts_that_are_still_numbers(spark):
         ("tu_thang", "CLEANING", "INVALID"),
         ("tu_thang", "LENGTH", "8"),
     ]
+
+
+def sparse_column(spark, value: str):
+    """An export whose ``bonus`` has this value in one row of fifty; ``unused`` is all null."""
+    bonus = f"string(if(id % 50 = 0, {value}, NULL)) AS bonus"
+    return spark.range(10_000).selectExpr(bonus, "string(NULL) AS unused")
+
+
+def test_drift_shows_a_changed_format_in_a_mostly_null_column(spark):
+    found = drift(sparse_column(spark, "900000"), sparse_column(spark, "900"))
+    assert rows_of(found) == [
+        ("bonus", "FILL", "FILLED", 0.02, 0.02, False),
+        ("bonus", "LENGTH", "3", 0.0, 1.0, True),
+        ("bonus", "LENGTH", "6", 1.0, 0.0, True),
+        ("bonus", "SHAPE", "9", 1.0, 1.0, False),
+        ("bonus", "TYPE", "NUMBER", 1.0, 1.0, False),
+        ("unused", "FILL", "FILLED", 0.0, 0.0, False),
+    ]
+
+
+def test_drift_shows_a_mostly_null_column_that_goes_empty_or_comes_into_use(spark):
+    sparse, empty = sparse_column(spark, "900000"), sparse_column(spark, "NULL")
+    for old, new, rates in (sparse, empty, (0.02, 0.0)), (empty, sparse, (0.0, 0.02)):
+        flagged = drift(old, new).where("has_drifted AND aspect = 'FILL'")
+        assert rows_of(flagged, "column_name", "old_share", "new_share") == [("bonus", *rates)]
+
+
+def test_drift_sums_up_lengths_that_are_rare_one_by_one(spark):
+    scattered = sparse_column(spark, "repeat('9', int(id / 50) % 25 + 7)")
+    lengths = drift(sparse_column(spark, "900000"), scattered).where("aspect = 'LENGTH'")
+    assert rows_of(lengths, "kind", "old_share", "new_share", "has_drifted") == [
+        ("6", 1.0, 0.0, True),
+        ("OTHER", 0.0, 1.0, True),
+    ]
+
+
+def test_drift_takes_the_repeated_rows_of_a_worker_for_one_observation(spark):
+    def export(workers: int, short_fifths: int):
+        bonus = f"if(id % 5 < {short_fifths}, '900', '900000') AS bonus"
+        return spark.range(2_000).selectExpr(f"id % {workers} AS nld_id", bonus)
+
+    flagged = [drift(export(n, 2), export(n, 3)).where("has_drifted").count() for n in (5, 2_000)]
+    assert flagged == [0, 2]
