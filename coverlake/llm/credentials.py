@@ -2,8 +2,8 @@
 
 A credential has up to three parts: an *identifier*, a *secret* and an *endpoint*. Some patterns are
 *strong* and are always reported. A user name, an address or a random-looking word is *weak*: text
-is full of them. A weak candidate is reported only if an interval join finds a complementary part
-nearby in the same *scope*, which is a paragraph or a section of a configuration file.
+is full of them. A weak candidate is reported only if there is a complementary part, at any
+distance, in the same *scope*, which is a paragraph or a section of a configuration file.
 """
 
 import bisect
@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverlake.llm.documents import KEY, keyed_rows, keyed_texts, text_or_empty
@@ -88,11 +88,11 @@ SUSPICIOUS = "|".join(part.regex for part in PATTERNS if part.is_strong or part.
 
 
 @stores_result
-def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """Each row's key and its reported ``spans``, by start and then in the order of ``PATTERNS``.
 
     A span has a ``kind``, ``start`` and exclusive ``end`` in code points, and ``linked_to``: the
-    start of the nearest complementary part, if one lies in the same scope and at most ``reach``
+    start of the nearest complementary part, if one lies in the same scope, however many
     characters away. A secret complements identifiers and endpoints, and they complement it. Null
     and empty texts have no spans, and long ones are scanned to their end. Rows with null or
     repeated ids each get their own text's spans. Other columns are ignored; no rows give none.
@@ -100,7 +100,7 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     scanned = keyed_texts(docs).select(*KEY, _candidates(F.col("text")).alias("parts"))
     scanned = materialise(scanned, "credential-parts")
     parts = scanned.select(*KEY, F.inline("parts")).distinct()
-    linked = lookup(parts, _nearest_complements(parts, reach), [*KEY, "kind", "start"], "left")
+    linked = _with_nearest_complement(parts)
     reported = linked.where(F.col("kind").isin(STRONG_KINDS) | F.isnotnull("linked_to"))
 
     span = F.struct("kind", "start", "end", "linked_to").alias("span")
@@ -110,7 +110,7 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     return found.withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def redact_secrets(docs: DataFrame, reach: int = 200, length_column: str = "n_chars") -> DataFrame:
+def redact_secrets(docs: DataFrame, length_column: str = "n_chars") -> DataFrame:
     """All rows and columns of ``docs``, with each stretch of reported spans replaced by a marker.
 
     A changed text's ``length_column``, if there is one, is brought up to date. All other rows,
@@ -118,7 +118,7 @@ def redact_secrets(docs: DataFrame, reach: int = 200, length_column: str = "n_ch
     """
     is_suspicious = _is_suspicious(text_or_empty())
     suspects = materialise(docs.where(is_suspicious), "suspicious-documents")
-    found = lookup(keyed_rows(suspects), find_secrets(suspects, reach).distinct(), KEY)
+    found = lookup(keyed_rows(suspects), find_secrets(suspects).distinct(), KEY)
     blank_out = F.udf(_blank_out, "string", useArrow=True)
     redacted = blank_out(F.make_valid_utf8("row.text"), "spans.start", "spans.end")
     changed = F.col("row").withField("text", redacted)
@@ -129,25 +129,26 @@ def redact_secrets(docs: DataFrame, reach: int = 200, length_column: str = "n_ch
     return docs.where(~is_suspicious).union(cleaned)
 
 
-def _nearest_complements(parts: DataFrame, reach: int) -> DataFrame:
-    """Join parts that lie within ``reach``, by way of bins that hold only a few parts each."""
-    width = max(reach, 64)
+def _with_nearest_complement(parts: DataFrame) -> DataFrame:
+    """Add ``linked_to`` by sweeping each scope's parts from both ends, so no pairs are formed."""
+    start, end, is_secret = F.col("start"), F.col("end"), F.col("kind").isin(SECRET_KINDS)
+    scope = Window.partitionBy(*KEY, "scope")
 
-    def binned(margin: int) -> DataFrame:
-        ends = (F.col("start") - margin, F.col("end") + margin)
-        bins = F.sequence(*(F.floor(end / width) for end in ends))
-        return parts.withColumn("bin", F.explode(bins))
+    def least_complement(order: Column, edge: Column) -> Column:
+        part, so_far = F.struct(edge.alias("edge"), start), scope.orderBy(order)
+        secret, other = (F.min(F.when(side, part)).over(so_far) for side in (is_secret, ~is_secret))
+        return F.when(is_secret, other).otherwise(secret)
 
-    own = binned(reach).withColumn("wants_secret", ~F.col("kind").isin(SECRET_KINDS))
-    others = binned(0).select(
-        *[*KEY, "scope", "bin"],
-        F.col("kind").isin(SECRET_KINDS).alias("wants_secret"),
-        F.struct("start", "end").alias("other"),
+    def link(side: str, own_edge: Column) -> Column:
+        gap = (F.col(f"{side}.edge") - own_edge).alias("gap")
+        return F.when(F.isnotnull(side), F.struct(gap, F.col(f"{side}.start").alias("start")))
+
+    # Positions are negated when looking back, so the least edge is the nearest on either side.
+    swept = parts.withColumns(
+        {"before": least_complement(start, -end), "after": least_complement(start.desc(), start)}
     )
-    gap = F.greatest(F.col("other.start") - F.col("end"), F.col("start") - F.col("other.end"))
-    pairs = lookup(own, others, [*KEY, "scope", "bin", "wants_secret"]).where(gap <= reach)
-    nearest = F.min(F.struct(gap, F.col("other.start").alias("start")))["start"]
-    return pairs.groupBy(*KEY, "kind", "start").agg(nearest.alias("linked_to"))
+    nearest = F.least(link("before", -start), link("after", end))
+    return swept.select(*parts.columns, nearest["start"].alias("linked_to"))
 
 
 def _is_suspicious(text: Column) -> Column:

@@ -65,7 +65,7 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
         "user=ada\n\npwd=hunter2": [],
         "[one]\r\nuser=ada\r\n[two]\r\npwd=hunter2": [],
         f"user=ada{' ' * 200}pwd=hunter2": ["account", "password"],
-        f"user=ada{' ' * 201}pwd=hunter2": [],
+        f"user=ada{' ' * 201}pwd=hunter2": ["account", "password"],
     }
     kinds = [[span["kind"] for span in spans] for spans in spans_of(spark, cases)]
     assert dict(zip(cases, kinds)) == cases
@@ -79,6 +79,32 @@ def test_each_part_of_a_long_dump_is_linked_to_its_nearest_complement(spark):
     assert [span["linked_to"] for span in passwords] == [span["start"] for span in accounts]
 
 
+def test_parts_of_one_scope_are_linked_and_redacted_at_any_distance(spark):
+    between = "\nretries = 3" * 5_000 + "\n"
+    together, apart = f"user=ada{between}pwd=hunter2", f"user=ada{between}[two]\npwd=hunter2"
+    (account, password), unlinked = spans_of(spark, [together, apart])
+    assert (account["linked_to"], password["linked_to"], unlinked) == (password["start"], 0, [])
+    cleaned = redact_secrets(documents(spark, [(1, together), (2, apart)]))
+    assert rows_of(cleaned, "doc_id", "text") == [(1, f"[REDACTED]{between}[REDACTED]"), (2, apart)]
+
+
+def test_links_equal_a_comparison_of_all_parts_of_a_scope(spark):
+    chance, text, scope, parts = random.Random(2), "", 0, []
+    for word in chance.choices(["user=ada", "pwd=hunter2", "\n\n"], [3, 3, 1], k=400):
+        if word.isspace():
+            scope += 1
+        else:
+            parts.append((scope, word, len(text), len(text) + len(word)))
+        text += word + " " * chance.choice([1, 1, 150, 900])
+    expected = []
+    for scope, word, start, end in parts:
+        others = [other[2:] for other in parts if other[0] == scope and other[1] != word]
+        if gaps := [(max(first - end, start - last), first) for first, last in others]:
+            expected.append((start, min(gaps)[1]))
+    (spans,) = spans_of(spark, [text])
+    assert [(span["start"], span["linked_to"]) for span in spans] == expected
+
+
 def test_redaction_leaves_no_secret_and_changes_nothing_else(spark):
     leaky = f'🙂 token = "{"0f" * 20}" and\n\n{ACCESS_ID} {RANDOM_KEY}'
     harmless = [(2, f"see {RANDOM_KEY}"), *ODD_ROWS]
