@@ -23,7 +23,7 @@ from coverlake.llm.decontamination import drop_contaminated
 from coverlake.llm.documents import read_table
 from coverlake.llm.packing import pack_documents
 from coverlake.llm.quality import drop_low_quality
-from coverlake.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS
+from coverlake.llm.queries import END_OF_DOCUMENT, QUOTE_SLOP, SEQUENCE_TOKENS
 from coverlake.llm.simhash import drop_near_duplicates
 from coverlake.llm.stages import run_stages
 from coverlake.plans.run_log import log
@@ -43,8 +43,12 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that share ten consecutive words with a benchmark item. Null texts stay."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window_words=10)
+    """Drop the rows that quote ten consecutive words of a benchmark item. Null texts stay.
+
+    Up to ``QUOTE_SLOP`` other words may stand between the ten.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs, benchmark, window_words=10, slop=QUOTE_SLOP)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

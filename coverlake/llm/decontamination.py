@@ -33,19 +33,26 @@ def contamination_in_index(
     windows = item_windows(benchmark, window_words).withColumn("label", F.array_join("terms", " "))
     windows = materialise(windows.distinct(), "item-windows")
     matches = materialise(find_phrases(index, windows, slop), "window-matches")
-    quoted = lookup(matches.select(*KEY, "label").distinct(), windows.drop("terms"), ["label"])
-    findings = stack(matches.select(*KEY, F.struct("start", "end").alias("span")), quoted)
-    hits = findings.groupBy(*KEY).agg(
-        F.sort_array(F.collect_set("span")).alias("spans"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
-    spans = F.coalesce("spans", F.array())
-    return lookup(indexed_documents(index), hits, KEY, "left").select(
+    labels = matches.select(*KEY, "label", "is_exact").distinct()
+    quoted = lookup(labels, windows.drop("terms"), ["label"])
+    places = matches.select(*KEY, "is_exact", F.struct("start", "end").alias("span"))
+    gathered = {
+        "spans": F.col("span"),
+        "item_ids": F.col("item_id"),
+        "exact_spans": F.when(F.col("is_exact"), F.col("span")),
+        "exact_item_ids": F.when(F.col("is_exact"), F.col("item_id")),
+    }
+    sets = (F.sort_array(F.collect_set(value)).alias(name) for name, value in gathered.items())
+    hits = stack(places, quoted).groupBy(*KEY).agg(*sets)
+    found = lookup(indexed_documents(index), hits, KEY, "left")
+    return found.withColumns({name: F.coalesce(name, F.array()) for name in gathered}).select(
         *KEY,
         "n_words",
-        _covered(spans).alias("n_hit"),
-        spans.alias("spans"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        _covered(F.col("spans")).alias("n_hit"),
+        "spans",
+        "item_ids",
+        _covered(F.col("exact_spans")).alias("n_exact_hit"),
+        "exact_item_ids",
     )
 
 
@@ -57,7 +64,8 @@ def find_contamination(
 
     Returns each row's key, ``n_words``, the ``spans`` of words where a window occurs, ``n_hit``
     (the words inside any span) and the ``item_ids`` found, sorted as text. With ``slop``, that
-    many other words may stand inside a window.
+    many other words may stand inside a window. ``n_exact_hit`` and ``exact_item_ids`` count only
+    the occurrences without any, so they are the same for every ``slop``.
 
     Null texts have no words, and an empty benchmark hits nothing. Items with the same id count
     once. An item with a null id hits words but is not listed. Texts are indexed whole. Rows with
@@ -68,9 +76,14 @@ def find_contamination(
     return contamination_in_index(index, benchmark, window_words, slop)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The rows, with all their columns, in which no window of the benchmark occurs."""
-    found = find_contamination(docs, benchmark, window_words)
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0
+) -> DataFrame:
+    """The rows, with all their columns, in which no window of the benchmark occurs.
+
+    With ``slop``, a window also occurs where up to that many other words stand inside it.
+    """
+    found = find_contamination(docs, benchmark, window_words, slop)
     return drop_documents(docs, found.where("n_hit > 0"))
 
 

@@ -21,6 +21,8 @@ from coverlake.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 TOKEN_LIMIT = 512
+# A benchmark window with up to this many words inserted is still a near quotation.
+QUOTE_SLOP = 2
 URL_RULES = {
     "org/": ALLOW,
     "example.org/es/": BLOCK,
@@ -67,15 +69,21 @@ def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """How many words of each document lie in ten consecutive words of a benchmark item."""
+    """How many words of each document lie in ten consecutive words of a benchmark item.
+
+    ``n_near_hit`` and ``n_near_items`` also count the windows with up to ``QUOTE_SLOP`` words
+    inserted, and those words. All other columns count exact windows only.
+    """
     docs, benchmark = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(docs, benchmark, window_words=10).select(
+    return find_contamination(docs, benchmark, window_words=10, slop=QUOTE_SLOP).select(
         "doc_id",
         "n_words",
-        "n_hit",
-        F.size("item_ids").cast("bigint").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
-        (F.col("n_hit") > 0).alias("contaminated"),
+        F.col("n_exact_hit").alias("n_hit"),
+        F.size("exact_item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("exact_item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_exact_hit") > 0).alias("contaminated"),
+        F.col("n_hit").alias("n_near_hit"),
+        F.size("item_ids").cast("bigint").alias("n_near_items"),
     )
 
 

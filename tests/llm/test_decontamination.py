@@ -6,6 +6,7 @@ import string
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from coverlake.llm import decontamination, queries
@@ -93,6 +94,23 @@ def test_a_stored_index_serves_a_search_for_reworded_passages(spark, tmp_path):
     assert hits == [0, 11]
 
 
+def test_the_report_counts_near_quotations_apart_from_exact_ones(spark, tmp_path):
+    item = prose(1, 10).split()
+    texts = [" ".join([*item[:4], *["inserted"] * count, *item[4:]]) for count in range(4)]
+    texts.append(f"{texts[0]} {texts[1]}")
+    benchmark = pa.table({"item_id": [1], "text": texts[:1]})
+    pq.write_table(benchmark, tmp_path / "benchmark.parquet")
+    pq.write_table(pa.table({"doc_id": range(5), "text": texts}), tmp_path / "documents.parquet")
+    report = queries.benchmark_overlap(spark, str(tmp_path))
+    assert rows_of(report.drop("n_words", "items_sha256")) == [
+        (0, 10, 1, True, 10, 1),
+        (1, 0, 0, False, 11, 1),
+        (2, 0, 0, False, 12, 1),
+        (3, 0, 0, False, 0, 0),
+        (4, 10, 1, True, 21, 1),
+    ]
+
+
 def test_either_table_may_be_empty(spark):
     some = [(1, "a few words")]
     assert find_contamination(documents(spark, []), benchmark_of(spark, some)).collect() == []

@@ -38,6 +38,13 @@ def test_each_planted_case_is_caught_and_clean_documents_arrive_whole(spark, cor
     )
 
 
+def test_a_quotation_with_a_word_inserted_in_every_window_is_dropped(spark, corpus_dir):
+    words = ITEM.split()
+    padded = " inserted ".join(" ".join(words[at : at + 7]) for at in range(0, len(words), 7))
+    docs = documents(spark, [(1, prose(1)), (2, f"{prose(2)} {padded}")])
+    assert rows_of(corpus_pipeline.decontaminate(spark, docs, str(corpus_dir)), "doc_id") == [(1,)]
+
+
 def test_the_command_keeps_the_result_of_every_stage(spark, corpus_dir):
     rows = [(1, prose(1)), (2, None), (3, prose(1)), (4, f"{prose(4)} {ITEM}")]
     pq.write_table(pa.table(list(zip(*rows)), ["doc_id", "text"]), corpus_dir / "documents.parquet")
