@@ -6,7 +6,7 @@ stored, and is not derived again.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverlake.operators.joins import stack
+from coverlake.operators.joins import shuffled_lookup, stack
 from coverlake.operators.merge import upsert
 from coverlake.operators.routing import route_periods, silver_periods
 from coverlake.operators.versions import current_versions
@@ -48,7 +48,7 @@ def read_routed(spark: SparkSession, export_dir: str) -> DataFrame:
         stored = stack(lake.live(Dataset.SILVER_DETAIL), lake.read(Dataset.QUARANTINE))
         return as_exported(stored, "detail")
     master, detail = read_export(spark, export_dir)
-    return route_periods(detail, current_versions(master))
+    return route_periods(detail, current_versions(master), join=shuffled_lookup)
 
 
 def store_periods(periods: DataFrame) -> DataFrame:

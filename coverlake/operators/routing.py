@@ -1,5 +1,7 @@
 """Which periods belong in Silver, and why the others do not."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,27 +16,38 @@ MASTER_NOT_CURRENT = "MASTER_NOT_CURRENT"
 NLD_ID_MISMATCH = "NLD_ID_MISMATCH"
 INVALID_VALUE = "INVALID_VALUE"
 
+# How periods meet their versions: one of the lookups in ``joins`` that take a single key.
+Lookup = Callable[[DataFrame, DataFrame, str, str], DataFrame]
+
 
 def attach_master(
-    detail: DataFrame, versions: DataFrame, *extra: str, how: str = "left"
+    detail: DataFrame,
+    versions: DataFrame,
+    *extra: str,
+    how: str = "left",
+    join: Lookup = salted_lookup,
 ) -> DataFrame:
     """Add ``has_master`` and that version's ``so_so_bhxh``, ``master_nld_id`` and ``extra``."""
     parents = versions.where("id IS NOT NULL").selectExpr(
         "id AS master_id", "so_so_bhxh", "nld_id AS master_nld_id", "true AS has_master", *extra
     )
-    attached = salted_lookup(detail, parents, "master_id", how)
+    attached = join(detail, parents, "master_id", how)
     return attached.withColumn("has_master", F.col("has_master").isNotNull())
 
 
 def route_periods(
-    detail: DataFrame, current: DataFrame, *extra: str, last_year: int = LAST_YEAR
+    detail: DataFrame,
+    current: DataFrame,
+    *extra: str,
+    last_year: int = LAST_YEAR,
+    join: Lookup = salted_lookup,
 ) -> DataFrame:
     """Every detail row, cleaned and flagged, with its person, ``quarantine_reason`` and ``layer``.
 
     The reason is null, and the layer ``SILVER``, for a valid period of a ``current`` version.
     ``extra`` names further columns to take from that version.
     """
-    return _with_reason(clean_values(attach_master(detail, current, *extra), last_year))
+    return _with_reason(clean_values(attach_master(detail, current, *extra, join=join), last_year))
 
 
 def route_cleaned(periods: DataFrame, current: DataFrame) -> DataFrame:

@@ -171,7 +171,8 @@ def quarantine_replay(
         "if(quarantine_reason IS NULL, so_so_bhxh, NULL) AS so_so_bhxh",
     )
     resent = read_next_export(spark, export_dir).detail.selectExpr("id", "true AS resent")
-    return lookup(outcomes.distinct(), resent.distinct(), ["id"], "left").selectExpr(
+    # Spark takes one column of a wide table for tiny, and would broadcast every arriving id.
+    return lookup(outcomes.distinct(), resent.distinct().hint("merge"), ["id"], "left").selectExpr(
         "id", "old_reason", "outcome", "resent IS NOT NULL AS resent", "so_so_bhxh"
     )
 

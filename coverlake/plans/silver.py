@@ -16,7 +16,7 @@ from coverlake.actions import count_rows, side_by_side
 from coverlake.errors import CheckFailed, LakeError
 from coverlake.operators.checks import require_columns
 from coverlake.operators.cleaning import clean_values
-from coverlake.operators.joins import filter_by_keys, lookup, salted_lookup, stack
+from coverlake.operators.joins import filter_by_keys, lookup, stack, wide_lookup
 from coverlake.operators.merge import soft_delete
 from coverlake.operators.ordering import latest_per_key
 from coverlake.operators.partitioning import spread
@@ -99,8 +99,10 @@ def replay_quarantine(
     """Judge the quarantined ids again by a newer ``bronze``; store the released and held rows."""
     with logged_stage("REPLAY") as metrics, lake.update() as update:
         held = quarantine.groupBy("id").agg(F.min("quarantine_reason").alias("old_reason"))
-        listed = salted_lookup(spread(bronze.detail), materialise(held, "held-ids"), "id")
-        judged = _route(listed, current_versions(bronze.master), last_year)
+        routed = _route(spread(bronze.detail), current_versions(bronze.master), last_year)
+        listed = wide_lookup(routed, materialise(held, "held-ids"), "id")
+        names = dict.fromkeys([*bronze.detail.columns, "old_reason", *routed.columns])
+        judged = listed.selectExpr(*(f"`{name}`" for name in names))
         folders = {"SILVER": Dataset.RELEASED, "QUARANTINE": Dataset.STILL_HELD}
         written = update.write_split(judged, "layer", folders)
         metrics["RELEASED_ROWS"], metrics["HELD_ROWS"] = count_rows(*written.values())
@@ -162,7 +164,7 @@ def _one_per_id(current: DataFrame) -> DataFrame:
 
 
 def _route(detail: DataFrame, current: DataFrame, last_year: int) -> DataFrame:
-    return route_periods(detail, _one_per_id(current), last_year=last_year)
+    return route_periods(detail, _one_per_id(current), last_year=last_year, join=wide_lookup)
 
 
 def _checked_counts(master: DataFrame, periods: Iterable[DataFrame], bronze: Export) -> Metrics:
