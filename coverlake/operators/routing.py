@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.operators.cleaning import VALUE_FLAGS, clean_values, has_valid_values
-from coverlake.operators.joins import salted_lookup
+from coverlake.operators.joins import salted_lookup, wide_lookup
 from coverlake.operators.versions import current_versions
 from coverlake.schema import LAST_YEAR
 from coverlake.sources.export import Export
@@ -52,7 +52,7 @@ def route_periods(
 
 def route_cleaned(periods: DataFrame, current: DataFrame) -> DataFrame:
     """``route_periods`` for rows that have their flags already, such as those routed before."""
-    return _with_reason(attach_master(periods.drop("so_so_bhxh"), current))
+    return _with_reason(attach_master(periods.drop("so_so_bhxh"), current, join=wide_lookup))
 
 
 def _with_reason(periods: DataFrame) -> DataFrame:
