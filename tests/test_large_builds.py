@@ -1,5 +1,7 @@
 """Building Silver from large tables without sorting or shuffling whole rows."""
 
+from pyspark.sql import DataFrameWriter
+
 from coverlake.operators import joins
 from coverlake.operators.merge import upsert
 from coverlake.plans import silver
@@ -48,3 +50,18 @@ def test_the_last_of_overlapping_split_writes_restores_the_session(spark):
             first.__exit__(None, None, None)
             assert spark.conf.get(OPEN_FILES) == "4"
         assert spark.conf.get(OPEN_FILES) == "0"
+
+
+def test_a_split_write_keeps_a_file_open_per_folder_in_any_session(spark, lake, monkeypatch):
+    open_files, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *args, **options):
+        open_files.append(spark.conf.get(OPEN_FILES))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    rows = spark.range(4, numPartitions=1).selectExpr("id", "string(id % 2) AS side")
+    with settings(spark, {OPEN_FILES: "0"}), lake.update() as update:
+        update.write_split(rows, "side", {"0": "even", "1": "odd"})
+    assert open_files == ["4"]
+    assert rows_of(lake.read("odd"), "id") == [(1,), (3,)]
