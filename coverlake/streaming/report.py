@@ -18,6 +18,7 @@ from coverlake.operators.joins import lookup, stack
 from coverlake.operators.measures import MEASURES, counted_members, pay_sums, with_mean_salary
 from coverlake.operators.ordering import latest_per_key
 from coverlake.operators.routing import sound_periods
+from coverlake.operators.sieve import KeySieve
 from coverlake.operators.tally import tally_by_month
 from coverlake.operators.versions import current_versions, version_order
 from coverlake.plans.gold import stage_report
@@ -86,8 +87,10 @@ def _signed_periods(
     current = latest_per_key(candidates, ["sign", "so_so_bhxh"], version_order(candidates))
     current = materialise(current, "versions")
 
-    stored = periods.near(batch_id, new_periods, current.selectExpr("id AS master_id"))
-    listed = stack(new_periods.withColumn("is_new", F.lit(True)), stored)
+    ids = current.selectExpr("id AS master_id")
+    stored = periods.near(batch_id, new_periods, ids)
+    # Most periods in those ranges belong to superseded versions, and need no shuffle.
+    listed = KeySieve(ids).candidates(stack(new_periods.withColumn("is_new", F.lit(True)), stored))
     signed = sound_periods(listed, current, "sign", last_year=last_year)
     spans = with_span(signed.where("sign = 1 OR is_new IS NULL"))
     reported = spans.select("sign", "so_so_bhxh", "ma_don_vi", "start", "end", "muc_luong")
