@@ -13,6 +13,7 @@ from coverlake.operators.ordering import drop_copies
 from coverlake.operators.routing import NLD_ID_MISMATCH, attach_master
 from coverlake.sources.export import Export
 from coverlake.sources.lake import Lake
+from coverlake.sources.scratch import materialise
 from coverlake.streaming.batches import (
     BatchLog,
     StateLog,
@@ -47,13 +48,14 @@ def link_keys(export: Export) -> Export:
 
 def link_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     """Pair new periods with all versions so far, and periods that came early with new versions."""
-    master, detail = separate(batch)
-    masters = StateLog(lake, MASTERS, "id")
-    still_waiting = partial(_without_master, masters=masters.before(batch_id, master))
-    early = StateLog(lake, EARLY, "master_id", still_waiting)
-    ids = stack(master.select("id"), detail.selectExpr("master_id AS id"))
-
     with lake.update() as update:
+        # Every use of a batch would read both streams' files and parse their times again.
+        master, detail = separate(materialise(batch, "link-batch"))
+        masters = StateLog(lake, MASTERS, "id")
+        still_waiting = partial(_without_master, masters=masters.before(batch_id, master))
+        early = StateLog(lake, EARLY, "master_id", still_waiting)
+        ids = stack(master.select("id"), detail.selectExpr("master_id AS id"))
+
         known = masters.near(batch_id, master, ids)
         unknown = lookup(drop_copies(master), known.select("id"), ["id"], "anti")
         new_masters, new_details, waiting = side_by_side(
