@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from coverlake.actions import side_by_side, summary_frame
 from coverlake.errors import CheckFailed, LakeError
 from coverlake.functions.parsing import readable_day, readable_time
-from coverlake.operators.joins import filter_by_keys, salted_lookup, stack, stored_keys
+from coverlake.operators.joins import filter_by_keys, stack, stored_keys
 from coverlake.operators.versions import current_versions
 from coverlake.plans.run import mark_behind, require_built
 from coverlake.plans.run_log import Metrics, log, logged_stage
@@ -50,11 +50,9 @@ def archive_versions(lake: Lake, archive: Lake, cutoff: datetime) -> Metrics:
         old = materialise(_superseded(lake, cutoff), "superseded")
 
         def move(arrival: Update, dataset: Dataset) -> int:
-            version = ROW_KEYS[dataset][0]
-            months = old.withColumnRenamed("id", version)
-            patch = Patch(lake, dataset, months.select(version))
-            rows = salted_lookup(patch.taken_rows(), months, version)
-            arrived = _stage_in_archive(arrival, archive, dataset, rows)
+            months = old.withColumnRenamed("id", ROW_KEYS[dataset][0])
+            patch = Patch(lake, dataset, months, labels=[MONTH])
+            arrived = _stage_in_archive(arrival, archive, dataset, patch)
             left = lake.read(dataset).count() - patch.stage_removal(departure).count()
             if arrived != left:
                 raise CheckFailed(f"{left} rows would leave {dataset}, but {arrived} are archived")
@@ -124,10 +122,11 @@ def _has_current(restored: DataFrame, lake: Lake) -> bool:
     return not latest.select("id").subtract(silver.select("id")).isEmpty()
 
 
-def _stage_in_archive(update: Update, archive: Lake, dataset: Dataset, rows: DataFrame) -> int:
-    """Stage ``rows`` in place of any with the same keys, and count them in the written files."""
+def _stage_in_archive(update: Update, archive: Lake, dataset: Dataset, patch: Patch) -> int:
+    """Stage the taken rows in place of any with the same keys, and count them as written."""
     if not archive.exists(dataset):
-        return update.write(dataset, rows).count()
+        return update.write(dataset, *patch.taken_parts()).count()
+    rows = patch.taken_rows()
     keys = stored_keys(rows.select(ROW_KEYS[dataset]))
     if keys.isEmpty():
         return 0
