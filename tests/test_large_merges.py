@@ -1,6 +1,10 @@
 """Judging many stored periods again in a merge."""
 
+from coverlake.operators.merge import upsert
 from coverlake.operators.routing import route_cleaned, route_periods
+from coverlake.plans import silver
+from coverlake.sources.export import Export
+from coverlake.sources.lake import Dataset
 from tests.shuffles import NO_BROADCASTS, shuffled_rows
 from tests.support import export_of, period, rows_of, settings, version
 
@@ -13,3 +17,23 @@ def test_periods_of_superseded_versions_are_judged_again_without_a_shuffle(spark
         judged = route_cleaned(stored, current)
         assert shuffled_rows(judged, "muc_luong") < 50
     assert rows_of(judged, *stored.columns) == rows_of(route_periods(detail, current))
+
+
+def test_the_periods_beside_a_resent_one_are_not_judged_again(spark, lake, monkeypatch):
+    judged = []
+
+    def watched(periods, current):
+        judged.extend(rows_of(periods, "id"))
+        return route_cleaned(periods, current)
+
+    monkeypatch.setattr(silver, "route_cleaned", watched)
+    periods = [*(period(n, 1) for n in range(20)), period(20, 2)]
+    first = export_of(spark, [version(1, "P"), version(2, "Q")], periods)
+    arrivals = export_of(spark, [version(3, "Q")], [period(5, 1, salary="?"), period(21, 3)])
+    silver.build_silver(first, lake)
+    silver.merge_into_silver(Export(*map(upsert, first, arrivals)), arrivals, lake)
+    assert judged == [(5,), (20,), (21,)]
+    held = rows_of(lake.read(Dataset.QUARANTINE), "id", "quarantine_reason")
+    assert held == [(5, "INVALID_VALUE"), (20, "MASTER_NOT_CURRENT")]
+    valid = rows_of(lake.read(Dataset.SILVER_DETAIL), "id")
+    assert valid == [(n,) for n in range(22) if n not in (5, 20)]
