@@ -79,9 +79,9 @@ def refusing_malformed_csv() -> Iterator[None]:
         raise
 
 
-def write_text_csv(rows: DataFrame, path: str) -> None:
+def write_text_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write a new folder of CSV files that ``read_text_csv`` reads back exactly."""
-    rows.write.options(**DIALECT).csv(path, header=True)
+    rows.write.options(**DIALECT).csv(path, header=True, compression=compression)
 
 
 def _find_layout(lines: DataFrame, path: str) -> Layout:
